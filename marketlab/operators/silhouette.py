@@ -42,11 +42,11 @@ def point_silhouettes(assigned: DataFrame, keys: Sequence[str], features: Sequen
     xnorm = sum((F.col(f) * F.col(f) for f in features[1:]), F.col(features[0]) * F.col(features[0]))
 
     def dot(a, b):
-        return F.aggregate(F.arrays_zip(a, b), F.lit(0.0), lambda acc, z: acc + z["0"] * z["1"])
+        return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, t: acc + t)
 
     def euclid(a, b):
-        return F.sqrt(F.aggregate(F.arrays_zip(a, b), F.lit(0.0),
-                                  lambda acc, z: acc + (z["0"] - z["1"]) * (z["0"] - z["1"])))
+        diff2 = F.zip_with(a, b, lambda u, v: (u - v) * (u - v))
+        return F.sqrt(F.aggregate(diff2, F.lit(0.0), lambda acc, t: acc + t))
 
     withc = assigned.join(packed, keys, "inner").withColumn("__x", x).withColumn("__xn", xnorm)
     own = F.filter("__cl", lambda c: c["cluster"] == F.col("cluster"))[0]

@@ -144,7 +144,7 @@ def spoofing_screen(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Flag order events inside unusually dense cancellation bursts; stored by session_date."""
     messages, snapshots = _load(spark, tables_dir)
     screened = spoofing_screen_frame(messages, snapshots)
-    return store_table(screened, "spoofing_screen", ["session_date"], out_dir)
+    return store_table(screened, "spoofing_screen", ["session_date"], out_dir).select(*screened.columns)
 
 
 def spoofing_summary_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
