@@ -114,3 +114,6 @@ SELECT k.symbol, k.accession_no, k.filing_date,
 FROM kept k
 WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.symbol = k.symbol
                   AND c.date BETWEEN k.filing_date - INTERVAL 15 DAY AND k.filing_date - INTERVAL 1 DAY)"""
+
+# The streamed filing table ends equal to the batch filing table.
+FILING_STREAM_SQL = FILING_METADATA_SQL

@@ -29,3 +29,6 @@ NEWS_VOLUME_BY_DAY_SQL = "WITH " + HEADLINES_CTE + r"""
 SELECT query, date, count(*)::BIGINT AS n_headlines, count(DISTINCT payload_id)::BIGINT AS n_payloads,
        count(*) FILTER (WHERE regexp_replace(headline, '^\s+|\s+$', '', 'g') = '')::BIGINT AS n_empty
 FROM heads GROUP BY query, date"""
+
+# The streamed headline table ends equal to the batch headline table.
+NEWS_STREAM_HEADLINES_SQL = "WITH " + HEADLINES_CTE + "\nSELECT payload_id, article_index, date, headline FROM heads"

@@ -72,7 +72,8 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
     merged = merged.checkpoint(eager=True)
     path = table_path(spark, name, out_dir)
     if existing is None:
-        merged.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        # Nothing readable is stored yet (at most an empty folder from an empty batch).
+        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
     if emptied.limit(1).count() > 0:
