@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlab.session import checkpoint_dir
+from marketlab.session import cut_lineage
 
 
 @dataclass
@@ -74,11 +74,6 @@ def _wide_centers(long_centers: DataFrame, keys: Sequence[str], features: Sequen
     return long_centers.groupBy(*keys).agg(*aggs)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 3,
                    seed: int = 42, max_iter: int = 300, id_cols: Sequence[str] | None = None) -> KMeansResult:
     """Cluster ``points`` into up to ``k`` clusters separately within each group of ``keys``.
@@ -89,7 +84,7 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
     """
     keys, features = list(keys), list(features)
     id_cols = list(id_cols) if id_cols else list(points.columns)
-    pts = _cut(points)
+    pts = cut_lineage(points)
     fstruct = F.struct(*[F.col(f).alias(f) for f in features])
 
     # k-means++ seeding with mergeable aggregates.
@@ -108,7 +103,7 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
         centers = (centers.join(pick, keys, "left")
                    .select(*keys, *[_cname(j, f) for j in range(c) for f in features],
                            *[F.col("__p")[f].alias(_cname(c, f)) for f in features]))
-        centers = _cut(centers)
+        centers = cut_lineage(centers)
 
     previous = centers
     current = centers
@@ -117,21 +112,25 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
     prev_cols = {_cname(c, f): f"__p{c}_{f}" for c in range(k) for f in features}
     while iterations < max_iter:
         iterations += 1
-        renamed_prev = previous.select(*keys, *[F.col(a).alias(b) for a, b in prev_cols.items()])
-        joined = pts.join(current, keys, "inner").join(renamed_prev, keys, "inner")
-        a_cur = _nearest(features, k)
-        prev_expr = _nearest_prefixed(features, k)
-        step = (joined.select(*keys, *features, a_cur.alias("cluster"), prev_expr.alias("__prev"))
+        # Current and previous centres travel together: one small join per
+        # iteration, then one pass over the points decides both assignments.
+        both = current.join(previous.select(*keys, *[F.col(a).alias(b) for a, b in prev_cols.items()]),
+                            keys, "inner")
+        joined = pts.join(both, keys, "inner")
+        step = (joined.select(*keys, *features, _nearest(features, k).alias("cluster"),
+                              _nearest_prefixed(features, k).alias("__prev"))
                 .groupBy(*keys, "cluster")
                 .agg(*[F.avg(f).alias(f) for f in features],
-                     F.sum(F.when(F.col("cluster") != F.col("__prev"), 1).otherwise(0)).alias("__changed")))
-        step = _cut(step)
+                     F.count_if(F.col("cluster") != F.col("__prev")).alias("__changed")))
+        step = cut_lineage(step)
         changed = step.agg(F.coalesce(F.sum("__changed"), F.lit(0))).collect()[0][0]
         if changed == 0 and iterations > 1:
             converged = True
             break
         previous = current
-        current = _cut(_wide_centers(step, keys, features, k))
+        # ``step`` is already cut from its lineage, so the centres derived from
+        # it need no write of their own.
+        current = _wide_centers(step, keys, features, k)
 
     assigned = pts.join(current, keys, "inner").withColumn("cluster", _nearest(features, k))
     assigned = assigned.drop(*[_cname(c, f) for c in range(k) for f in features])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import flag, ratio_change, safe_ratio
-from marketlab.session import checkpoint_dir
+from marketlab.session import cut_lineage
 from marketlab.sources.sinks import merge_into, read_stored, store_table
 from marketlab.sources.tables import read_table
 
@@ -97,8 +97,7 @@ def merge_daily_bars(spark: SparkSession, batch: DataFrame, out_dir: str | None
     touched = raw_batch.select(*BAR_KEY).distinct()
     history = raw_batch if stored_raw is None else (
         stored_raw.select(*BAR_COLUMNS).join(touched, BAR_KEY, "left_semi").unionByName(raw_batch).distinct())
-    checkpoint_dir(spark)
-    history = history.checkpoint(eager=True)
+    history = cut_lineage(history)
     clean, conflicts = split_bars(history)
     merge_into(history, "daily_bars_raw", BAR_KEY, ["symbol"], out_dir)
     merge_into(conflicts.select(*BAR_COLUMNS), "daily_bars_quarantine", BAR_KEY, ["symbol"], out_dir)

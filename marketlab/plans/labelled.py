@@ -18,7 +18,7 @@ from marketlab.functions.columns import flag
 from marketlab.operators.metrics import classification_report
 from marketlab.operators.split import with_split
 from marketlab.operators.stats import standardize
-from marketlab.session import checkpoint_dir
+from marketlab.session import cut_lineage
 from marketlab.sources.sinks import store_table, table_path, with_reason
 from marketlab.sources.tables import read_table
 
@@ -82,11 +82,6 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 ZCOLS = ["z0", "z1", "z2", "z3"]
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fit_linear_classifier(rows: DataFrame, test_fraction: float = LOGIT_TEST_FRACTION, seed: int = SEED,
                           max_iter: int = 100):
     """Split, scale on the training part, fit a logistic regression by cross-entropy.
@@ -94,7 +89,7 @@ def fit_linear_classifier(rows: DataFrame, test_fraction: float = LOGIT_TEST_FRA
     Returns ``(model, train, test)``; ``train`` and ``test`` carry z-scored
     features ``z0..z3`` and a ``features`` vector.
     """
-    split = _cut(split_labelled_frame(rows, test_fraction, seed))
+    split = cut_lineage(split_labelled_frame(rows, test_fraction, seed))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     scaled_train = standardize(train, [], FEATURES, fit=train, suffix="__z")
@@ -146,7 +141,7 @@ def training_loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_forest(rows: DataFrame, test_fraction: float = FOREST_TEST_FRACTION, seed: int = SEED,
                trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH):
     """Split and train a random forest on the unscaled features; returns ``(model, test)``."""
-    split = _cut(split_labelled_frame(rows, test_fraction, seed))
+    split = cut_lineage(split_labelled_frame(rows, test_fraction, seed))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(split.where(F.col("split") == "train"))
     test = assembler.transform(split.where(F.col("split") == "test"))

@@ -24,7 +24,7 @@ from marketlab.functions.sentiment import (AFTER_BUT, BEFORE_BUT, NEGATION_FACTO
 from marketlab.operators.metrics import classification_report
 from marketlab.operators.split import with_split
 from marketlab.plans.bars import panic_days_frame
-from marketlab.session import checkpoint_dir
+from marketlab.session import cut_lineage
 from marketlab.sources.sinks import store_table
 from marketlab.sources.tables import read_table
 
@@ -190,8 +190,7 @@ def panic_news_model(spark: SparkSession, tables_dir: str, test_fraction: float
     daily = daily_news_sentiment(spark, tables_dir)
     rows = panic_news_features(read_table(spark, tables_dir, "daily_bars"), daily)
     rows = rows.withColumn("__id", F.concat_ws("|", F.col("symbol"), F.col("date").cast("string")))
-    checkpoint_dir(spark)
-    split = with_split(rows, "__id", test_fraction, seed).checkpoint(eager=True)
+    split = cut_lineage(with_split(rows, "__id", test_fraction, seed))
     assembler = VectorAssembler(inputCols=["ret", "volume_change"], outputCol="features")
     train = assembler.transform(split.where(F.col("split") == "train"))
     test = assembler.transform(split.where(F.col("split") == "test"))

@@ -30,6 +30,7 @@ from marketlab.operators.positional import DEFAULT_BUCKET, previous_value, rolli
 from marketlab.operators.quantiles import approx_quantiles, quantiles_from_histogram, value_histogram
 from marketlab.operators.silhouette import mean_silhouettes
 from marketlab.operators.stats import correlation_matrix, standardize
+from marketlab.session import cut_lineage
 from marketlab.sources.sinks import store_table, with_reason
 from marketlab.sources.tables import read_table
 
@@ -219,7 +220,10 @@ def fit_book_regimes(messages: DataFrame, snapshots: DataFrame, k: int = 3, seed
     Clusters are numbered by ascending centre of the z-scored cancellation count,
     so a higher number means a burstier regime.
     """
-    counted = with_cancellation_counts(align_events(messages, snapshots), rows, bucket_size=bucket_size)
+    # The counted rows feed the thresholds, the flags and the bid moves; they are
+    # materialised once so the alignment and windows are not recomputed per use.
+    counted = cut_lineage(with_cancellation_counts(align_events(messages, snapshots), rows,
+                                                   bucket_size=bucket_size))
     flagged = flag_bursts(counted, q)
     kept = with_bid_moves(kept_aligned_rows(flagged), bucket_size)
     base = kept.select(*EVENT_KEY, "time_s", "potential_spoofing", "large_price_movement",

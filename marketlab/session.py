@@ -65,3 +65,17 @@ def join_path(root: str, *parts: str) -> str:
     for p in parts:
         out += "/" + p.strip("/")
     return out
+
+
+def cut_lineage(df):
+    """Write ``df`` to the reliable checkpoint folder and return it read back.
+
+    The rows are kept in memory while the checkpoint is written, so they are
+    computed once rather than once for the action and again for the write.
+    A lost executor then costs a re-read, never a recomputation of the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut

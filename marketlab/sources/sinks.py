@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from marketlab.session import checkpoint_dir, join_path, output_root
+from marketlab.session import cut_lineage, join_path, output_root
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -68,8 +68,7 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         if deletes is not None:
             kept = kept.join(deletes.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(batch)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     path = table_path(spark, name, out_dir)
     if existing is None:
         # Nothing readable is stored yet (at most an empty folder from an empty batch).
@@ -80,7 +79,7 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         # A dynamic overwrite cannot clear a partition that has no rows left, so
         # this rare case rewrites the whole table.
         whole = existing.join(touched, partition_by, "left_anti").unionByName(merged)
-        whole = whole.checkpoint(eager=True)
+        whole = cut_lineage(whole)
         whole.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")

@@ -21,7 +21,7 @@ from marketlab.plans import bars as bars_plan
 from marketlab.plans import filings as filings_plan
 from marketlab.plans import news as news_plan
 from marketlab.plans import orderbook as book_plan
-from marketlab.session import checkpoint_dir, join_path
+from marketlab.session import checkpoint_dir, cut_lineage, join_path
 from marketlab.sources.sinks import merge_into, read_stored
 
 PAYLOAD_SCHEMA = ("payload_id bigint, query string, start_datetime string, end_datetime string, "
@@ -49,11 +49,6 @@ def _checkpoint_location(spark: SparkSession, name: str, checkpoint: str | None)
     return checkpoint or join_path(checkpoint_dir(spark), "streams", name)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # ---------------------------------------------------------------- news headlines
 
 def maintain_headlines(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -73,7 +68,7 @@ def maintain_headlines(spark: SparkSession, source_dir: str, out_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = news_plan.split_payloads(batch)
-        good = _cut(good.withColumn("bucket", F.pmod(F.col("payload_id"), F.lit(HEADLINE_BUCKETS))))
+        good = cut_lineage(good.withColumn("bucket", F.pmod(F.col("payload_id"), F.lit(HEADLINE_BUCKETS))))
         merge_into(good, "headlines_stream", ["bucket", *news_plan.HEADLINE_KEY], ["bucket"], out_dir)
         bad = bad.withColumn("bucket", F.pmod(F.col("payload_id"), F.lit(HEADLINE_BUCKETS)))
         merge_into(bad, "headlines_stream_quarantine", ["bucket", "payload_id"], ["bucket"], out_dir)
@@ -105,12 +100,12 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
     stream = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _cut(batch)
+        batch = cut_lineage(batch)
         touched = batch.select("symbol").distinct()
         bars_plan.merge_daily_bars(spark, batch, out_dir)
         clean = read_stored(spark, "daily_bars", out_dir)
         history = clean.join(F.broadcast(touched), "symbol", "left_semi") if clean is not None else None
-        fresh = _cut(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
+        fresh = cut_lineage(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
         stored = read_stored(spark, "panic_days_stream", out_dir)
         deletes = None
         if stored is not None:
@@ -147,7 +142,7 @@ def maintain_filings(spark: SparkSession, root: str, out_dir: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept, bad = filings_plan.split_filings(batch)
-        kept = _cut(kept)
+        kept = cut_lineage(kept)
         merge_into(kept, "filings_stream", filings_plan.FILING_KEY, ["symbol"], out_dir)
         merge_into(bad, "filings_stream_quarantine", ["symbol", "path"], ["symbol"], out_dir)
 
@@ -189,7 +184,7 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
                                         snap_struct.alias("snapshot")), allowMissingColumns=True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _cut(batch)
+        batch = cut_lineage(batch)
         new_events = (batch.where(F.col("kind") == "event")
                       .select(*book_plan.EVENT_KEY, "event.*").dropDuplicates(book_plan.EVENT_KEY))
         new_snaps = (batch.where(F.col("kind") == "snapshot")
@@ -203,7 +198,7 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
             return
         ev = stored_events.join(F.broadcast(touched), book_plan.SERIES, "left_semi")
         sn = stored_snaps.join(F.broadcast(touched), book_plan.SERIES, "left_semi")
-        summary = _cut(book_plan.spoofing_summary_frame(ev, sn))
+        summary = cut_lineage(book_plan.spoofing_summary_frame(ev, sn))
         merge_into(summary, "spoofing_summary_stream", book_plan.SERIES, ["session_date"], out_dir)
 
     run_until_caught_up(tagged, handle, _checkpoint_location(spark, "spoofing", checkpoint), "spoofing")
