@@ -34,6 +34,11 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture
 def out_dir():
     return tempfile.mkdtemp(prefix="marketlab-test-out-")

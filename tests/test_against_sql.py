@@ -1,4 +1,5 @@
-"""Every job with a plain-SQL statement gives the same rows as DuckDB on the sf0.01 tables."""
+"""Every job with a plain-SQL statement gives the same rows as DuckDB, on the sf0.01 tables and on
+the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -65,3 +66,15 @@ def test_job_matches_sql(spark, sf001, con, out_dir, job, sql):
     df = job(spark, sf001, out_dir=out_dir) if job.__name__ in WRITES else job(spark, sf001)
     problem = diff(spark_rows(df), sql_rows(con, sql))
     assert not problem, problem
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd, odd_con, out_dir, job, sql):
+    df = job(spark, odd, out_dir=out_dir) if job.__name__ in WRITES else job(spark, odd)
+    problem = diff(spark_rows(df), sql_rows(odd_con, sql))
+    assert not problem, problem
