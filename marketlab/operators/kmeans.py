@@ -67,13 +67,6 @@ def _uniform(seed: int, salt: int, id_cols: Sequence[str]) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def _wide_centers(long_centers: DataFrame, keys: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
-    """(keys, cluster, features) -> one row per group with a column per cluster and feature."""
-    aggs = [F.max(F.when(F.col("cluster") == c, F.col(f))).alias(_cname(c, f))
-            for c in range(k) for f in features]
-    return long_centers.groupBy(*keys).agg(*aggs)
-
-
 def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 3,
                    seed: int = 42, max_iter: int = 300, id_cols: Sequence[str] | None = None) -> KMeansResult:
     """Cluster ``points`` into up to ``k`` clusters separately within each group of ``keys``.
@@ -105,33 +98,38 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
                            *[F.col("__p")[f].alias(_cname(c, f)) for f in features]))
         centers = cut_lineage(centers)
 
-    previous = centers
-    current = centers
+    # The state holds one row per group: the centres to assign by and the
+    # previous ones.  Each iteration assigns every point under both in one
+    # pass, averages per (group, cluster) -- only partial aggregates are
+    # shuffled -- and stores the next state, so an iteration reads nothing
+    # but the points and the last stored state.
+    prev_of = {_cname(c, f): f"__p{c}_{f}" for c in range(k) for f in features}
+    state = centers.select(*keys, *prev_of, *[F.col(a).alias(b) for a, b in prev_of.items()])
     iterations = 0
     converged = False
-    prev_cols = {_cname(c, f): f"__p{c}_{f}" for c in range(k) for f in features}
     while iterations < max_iter:
         iterations += 1
-        # Current and previous centres travel together: one small join per
-        # iteration, then one pass over the points decides both assignments.
-        both = current.join(previous.select(*keys, *[F.col(a).alias(b) for a, b in prev_cols.items()]),
-                            keys, "inner")
-        joined = pts.join(both, keys, "inner")
-        step = (joined.select(*keys, *features, _nearest(features, k).alias("cluster"),
-                              _nearest_prefixed(features, k).alias("__prev"))
+        step = (pts.join(state, keys, "inner")
+                .select(*keys, *features, _nearest(features, k).alias("cluster"),
+                        _nearest_prefixed(features, k).alias("__prev"))
                 .groupBy(*keys, "cluster")
                 .agg(*[F.avg(f).alias(f) for f in features],
                      F.count_if(F.col("cluster") != F.col("__prev")).alias("__changed")))
-        step = cut_lineage(step)
-        changed = step.agg(F.coalesce(F.sum("__changed"), F.lit(0))).collect()[0][0]
+        wide = step.groupBy(*keys).agg(
+            *[F.max(F.when(F.col("cluster") == c, F.col(f))).alias(_cname(c, f)) for c in range(k) for f in features],
+            F.sum("__changed").alias("__changed"))
+        following = cut_lineage(wide.join(state.select(*keys, *[F.col(a).alias(b) for a, b in prev_of.items()]),
+                                          keys, "inner"))
+        changed = following.agg(F.coalesce(F.sum("__changed"), F.lit(0))).collect()[0][0]
+        # On the first pass the previous centres equal the current ones, so
+        # nothing can change; from the second on, no change means a fixed point
+        # and the centres assigned by are the means of their own clusters.
         if changed == 0 and iterations > 1:
             converged = True
             break
-        previous = current
-        # ``step`` is already cut from its lineage, so the centres derived from
-        # it need no write of their own.
-        current = _wide_centers(step, keys, features, k)
+        state = following.drop("__changed")
 
+    current = state.select(*keys, *prev_of)
     assigned = pts.join(current, keys, "inner").withColumn("cluster", _nearest(features, k))
     assigned = assigned.drop(*[_cname(c, f) for c in range(k) for f in features])
     return KMeansResult(assigned=assigned, centers=current, iterations=iterations, converged=converged)
