@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlab.functions.columns import flag
 from marketlab.operators.kmeans import grouped_kmeans, renumber_clusters
 from marketlab.operators.positional import DEFAULT_BUCKET, previous_value, rolling_sum, with_ordinal
-from marketlab.operators.quantiles import approx_quantiles, quantiles_from_histogram, value_histogram
+from marketlab.operators.quantiles import quantiles_from_histogram, value_histogram
 from marketlab.operators.silhouette import mean_silhouettes
 from marketlab.operators.stats import correlation_matrix, standardize
 from marketlab.session import cut_lineage
@@ -72,8 +72,13 @@ def align_events(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def with_cancellation_counts(aligned: DataFrame, rows: int = BURST_ROWS, codes: tuple[int, ...] = (FULL_CANCEL,),
                              bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Add ``is_cancellation``, ``ordinal`` and ``cancellation_count`` (over ``rows`` aligned rows)."""
-    flagged = aligned.withColumn("is_cancellation", flag(F.col("event_type").isin(*codes)))
+    """Add ``is_cancellation``, ``ordinal`` and ``cancellation_count`` (over ``rows`` aligned rows).
+
+    The aligned rows are stored once: numbering and the bucketed window read
+    them several times, and the alignment is a join of the two largest tables.
+    Callers project ``aligned`` to the columns they need first.
+    """
+    flagged = cut_lineage(aligned.withColumn("is_cancellation", flag(F.col("event_type").isin(*codes))))
     numbered = with_ordinal(flagged, SERIES, "seq", "ordinal", bucket_size)
     counted = rolling_sum(numbered, SERIES, "ordinal", "is_cancellation", rows, "cancellation_count", bucket_size)
     return counted.withColumn("cancellation_count", F.col("cancellation_count").cast("long"))
@@ -82,9 +87,10 @@ def with_cancellation_counts(aligned: DataFrame, rows: int = BURST_ROWS, codes:
 def burst_summary(counted: DataFrame, q: float = BURST_QUANTILE) -> DataFrame:
     """Per series: ``n_events``, interpolated ``threshold`` and ``n_flagged`` (count > threshold).
 
-    Works on the histogram of counts, which has at most ``rows + 1`` values per series.
+    Works on the histogram of counts, which has at most ``rows + 1`` values per series;
+    it is stored once because the threshold and the flag totals both read it.
     """
-    hist = value_histogram(counted, SERIES, "cancellation_count")
+    hist = cut_lineage(value_histogram(counted, SERIES, "cancellation_count"))
     thresholds = quantiles_from_histogram(hist, SERIES, {"threshold": q}).withColumnRenamed("n_values", "n_events")
     flagged = (hist.join(thresholds.select(*SERIES, "threshold"), SERIES, "inner")
                .where(F.col("value") > F.col("threshold"))
@@ -109,13 +115,41 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def with_completeness(aligned: DataFrame) -> DataFrame:
+    """Add ``complete``: true when every event and snapshot column is present.
+
+    Computing it before the wide snapshot columns are dropped lets the rows be
+    narrowed early and filtered later.
+    """
+    cond = None
+    for c in sorted(set(EVENT_COLUMNS) | set(SNAPSHOT_COLUMNS)):
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return aligned.withColumn("complete", cond)
+
+
 def kept_aligned_rows(counted: DataFrame) -> DataFrame:
     """Aligned rows with every event and snapshot column present."""
+    if "complete" in counted.columns:
+        return counted.where(F.col("complete")).drop("complete")
     return complete_rows(counted, sorted(set(EVENT_COLUMNS) | set(SNAPSHOT_COLUMNS)))
 
 
+# Columns the correlation and regime jobs need from an aligned row.
+FEATURE_INPUT = [*EVENT_KEY, "event_type", "time_s", "complete", *LEVEL1]
+
+
+def narrow_aligned(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Aligned rows reduced to the clustering inputs and the completeness flag."""
+    return with_completeness(align_events(messages, snapshots)).select(*FEATURE_INPUT)
+
+
 def with_bid_moves(kept: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Add ``bid_change``, ``bid_sd`` and ``large_price_movement`` over kept rows."""
+    """Add ``bid_change``, ``bid_sd`` and ``large_price_movement`` over kept rows.
+
+    The kept rows are stored once, as numbering, the previous-row window and
+    the deviation all read them; callers project them to the needed columns.
+    """
+    kept = cut_lineage(kept)
     numbered = with_ordinal(kept, SERIES, "seq", "kept_ordinal", bucket_size)
     moved = previous_value(numbered, SERIES, "kept_ordinal", "bid_price_1", "__prev_bid", bucket_size)
     sd = kept.groupBy(*SERIES).agg(F.stddev_samp(F.col("bid_price_1").cast("double")).alias("bid_sd"))
@@ -135,7 +169,8 @@ def _load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 def spoofing_screen_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
                           q: float = BURST_QUANTILE, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Per aligned row: cancellation flag, rolling count, series threshold and spoofing flag."""
-    counted = with_cancellation_counts(align_events(messages, snapshots), rows, bucket_size=bucket_size)
+    aligned = align_events(messages, snapshots).select(*EVENT_KEY, "event_type")
+    counted = cut_lineage(with_cancellation_counts(aligned, rows, bucket_size=bucket_size))
     return (flag_bursts(counted, q)
             .select(*EVENT_KEY, "event_type", "is_cancellation", "cancellation_count",
                     "spoofing_threshold", "potential_spoofing"))
@@ -151,7 +186,8 @@ def spoofing_screen(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def spoofing_summary_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
                            q: float = BURST_QUANTILE, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Per series: aligned events, burst threshold and the number of flagged events."""
-    counted = with_cancellation_counts(align_events(messages, snapshots), rows, bucket_size=bucket_size)
+    aligned = align_events(messages, snapshots).select(*EVENT_KEY, "event_type")
+    counted = with_cancellation_counts(aligned, rows, bucket_size=bucket_size)
     return burst_summary(counted, q)
 
 
@@ -163,10 +199,13 @@ def spoofing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def burst_threshold_approx_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
                                  q: float = BURST_QUANTILE, accuracy: int = 1000) -> DataFrame:
     """Per series: exact ``n_events`` and a sketch-based 0.95 quantile of the burst count."""
-    counted = with_cancellation_counts(align_events(messages, snapshots), rows)
-    approx = approx_quantiles(counted, SERIES, "cancellation_count", {"approx_threshold": q}, accuracy)
-    n = counted.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_events"))
-    return n.join(approx, SERIES, "inner").select(*SERIES, "n_events", "approx_threshold")
+    aligned = align_events(messages, snapshots).select(*EVENT_KEY, "event_type")
+    counted = with_cancellation_counts(aligned, rows)
+    # Counts are never null, so the sketch and the row count come from one aggregate.
+    return (counted.groupBy(*SERIES)
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.percentile_approx("cancellation_count", float(q), accuracy).cast("double")
+                 .alias("approx_threshold")))
 
 
 def burst_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +218,8 @@ def burst_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def large_price_moves_frame(messages: DataFrame, snapshots: DataFrame,
                             bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Kept aligned rows with the best-bid change, its series deviation and the large-move flag."""
-    kept = kept_aligned_rows(align_events(messages, snapshots))
+    kept = kept_aligned_rows(with_completeness(align_events(messages, snapshots)).select(
+        *EVENT_KEY, "complete", "bid_price_1")).select(*EVENT_KEY, "bid_price_1")
     return (with_bid_moves(kept, bucket_size)
             .select(*EVENT_KEY, "bid_price_1", "bid_change", "bid_sd", "large_price_movement"))
 
@@ -191,7 +231,7 @@ def large_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_feature_correlation_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS) -> DataFrame:
     """Pearson correlation of every pair of clustering features per series (25 rows each)."""
-    kept = kept_aligned_rows(with_cancellation_counts(align_events(messages, snapshots), rows))
+    kept = kept_aligned_rows(with_cancellation_counts(narrow_aligned(messages, snapshots), rows))
     feats = kept.select(*SERIES, *[F.col(f).cast("double").alias(f) for f in FEATURES])
     return correlation_matrix(feats, SERIES, FEATURES)
 
@@ -222,10 +262,11 @@ def fit_book_regimes(messages: DataFrame, snapshots: DataFrame, k: int = 3, seed
     """
     # The counted rows feed the thresholds, the flags and the bid moves; they are
     # materialised once so the alignment and windows are not recomputed per use.
-    counted = cut_lineage(with_cancellation_counts(align_events(messages, snapshots), rows,
+    counted = cut_lineage(with_cancellation_counts(narrow_aligned(messages, snapshots), rows,
                                                    bucket_size=bucket_size))
     flagged = flag_bursts(counted, q)
-    kept = with_bid_moves(kept_aligned_rows(flagged), bucket_size)
+    kept = with_bid_moves(kept_aligned_rows(flagged).select(*EVENT_KEY, "time_s", "potential_spoofing", *FEATURES),
+                          bucket_size)
     base = kept.select(*EVENT_KEY, "time_s", "potential_spoofing", "large_price_movement",
                        *[F.col(f).cast("double").alias(f) for f in FEATURES])
     zcols = [f"z_{f}" for f in FEATURES]
