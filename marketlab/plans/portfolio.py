@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlab.session import cut_lineage
 from marketlab.sources.sinks import store_table
 from marketlab.sources.tables import read_table
 
@@ -82,9 +83,15 @@ def valid_problems(assets: DataFrame, cov: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- cost matrix
 
-def cost_matrix(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
-    """``problem_id, i, j, q`` for every cell of every valid problem, q = lam*cov - diag(mu)."""
-    valid = valid_problems(assets, cov).select("problem_id")
+def cost_matrix(assets: DataFrame, cov: DataFrame, lam: float = 1.0, valid: DataFrame | None = None) -> DataFrame:
+    """``problem_id, i, j, q`` for every cell of every valid problem, q = lam*cov - diag(mu).
+
+    ``valid`` (from :func:`valid_problems`) is computed and stored here when not
+    given: both tables are filtered by it, and the checks read both tables.
+    """
+    if valid is None:
+        valid = cut_lineage(valid_problems(assets, cov))
+    valid = valid.select("problem_id")
     cells = cov.join(valid, "problem_id", "left_semi")
     mu = assets.join(valid, "problem_id", "left_semi").select("problem_id", "i", "mu")
     q = F.lit(float(lam)) * F.col("cov") - F.when(F.col("i") == F.col("j"), F.col("mu")).otherwise(F.lit(0.0))
@@ -164,10 +171,17 @@ def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: in
     return chunks.withColumn("mask", F.explode(F.sequence(lo, hi)))
 
 
-def scored_masks(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
+def packed_problems(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
+    """Per valid problem: ``n`` and packed ``terms``, stored once (one small row per problem)."""
+    valid = cut_lineage(valid_problems(assets, cov))
+    return cut_lineage(packed_terms(cost_matrix(assets, cov, lam, valid), valid))
+
+
+def scored_masks(assets: DataFrame, cov: DataFrame, lam: float = 1.0,
+                 packed: DataFrame | None = None) -> DataFrame:
     """``problem_id, n, __chunk, mask, cost`` for all masks of all valid problems."""
-    valid = valid_problems(assets, cov)
-    packed = packed_terms(cost_matrix(assets, cov, lam), valid)
+    if packed is None:
+        packed = packed_problems(assets, cov, lam)
     masks = enumerate_masks(packed)
     return masks.withColumn("cost", mask_cost(F.col("mask"), F.col("terms"))).drop("terms")
 
@@ -240,13 +254,12 @@ def outcome_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_quality_frame(samples: DataFrame, assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
     """Per valid problem with samples: top selection, its cost, the optimum and the optimal share."""
-    valid = valid_problems(assets, cov)
-    packed = packed_terms(cost_matrix(assets, cov, lam), valid)
+    packed = packed_problems(assets, cov, lam)
     counts = (valid_samples(samples).groupBy("problem_id", "bits").agg(F.count(F.lit(1)).alias("__count"))
               .join(packed, "problem_id", "inner")
               .where(F.length("bits") == F.col("n")))
     costed = counts.withColumn("cost", mask_cost(bits_mask(F.col("bits")), F.col("terms")))
-    best = (top_masks(scored_masks(assets, cov, lam), 1)
+    best = (top_masks(scored_masks(assets, cov, lam, packed), 1)
             .select("problem_id", F.col("cost").alias("best_cost")))
     per = (costed.join(best, "problem_id", "inner")
            .groupBy("problem_id", "best_cost")
