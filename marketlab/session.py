@@ -8,6 +8,7 @@ only a local-mode session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -68,14 +69,14 @@ def join_path(root: str, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Write ``df`` to the reliable checkpoint folder and return it read back.
+    """Write ``df`` as Parquet under the reliable checkpoint folder and return it read back.
 
-    The rows are kept in memory while the checkpoint is written, so they are
-    computed once rather than once for the action and again for the write.
-    A lost executor then costs a re-read, never a recomputation of the lineage.
+    One job computes and writes the rows; every later use reads the stored
+    columns it needs (Parquet prunes columns and pushes filters), so a long
+    lineage or an expensive join is never recomputed, and a lost executor
+    costs a re-read, never a recomputation.
     """
-    checkpoint_dir(df.sparkSession)
-    kept = df.persist()
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+    spark = df.sparkSession
+    path = join_path(checkpoint_dir(spark), "cuts", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
