@@ -176,7 +176,7 @@ def toxicity(text: Column, tagger: Tagger | None) -> Column:
                 emission += np.where(tagger.known[place] == hashes, tagger.weights[place], 0)
             marginal, _ = _forward_backward(emission, *_chains(first), tagger.moves if tagger else np.zeros((2, 2)))
             odds = tagger.scale * _evidence(marginal, first) + tagger.shift if tagger else np.full(len(first) - 1, -np.inf)
-            scores.append(1 / (1 + np.exp(-odds)))
+            scores.append(1 / (1 + np.exp(np.clip(-odds, -700, 700))))
             bad = np.flatnonzero(marginal > 0.5)
             owner = np.searchsorted(first, bad, "right") - 1
             counts.append(np.bincount(owner, minlength=len(first) - 1))
