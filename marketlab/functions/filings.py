@@ -26,8 +26,8 @@ REPLACEMENT_CHAR = "�"
 
 
 def path_part(path: Column, from_end: int) -> Column:
-    """The ``from_end``-th part of a '/'-separated path counted from the end (1 = file name)."""
-    return F.element_at(F.split(path, "/"), -from_end)
+    """The ``from_end``-th part of a '/'-separated path counted from the end (1 = file name); null in shorter paths."""
+    return F.try_element_at(F.split(path, "/"), F.lit(-from_end))
 
 
 def strip_replacement_chars(text: Column) -> Column:

@@ -64,7 +64,8 @@ def mixed_case(toks: Column) -> Column:
 
 
 def is_negation(lower_token: Column) -> Column:
-    return lower_token.isin(*NEGATIONS) | lower_token.endswith("n't")
+    straight = F.translate(lower_token, "\u2019", "'")
+    return straight.isin(*NEGATIONS) | straight.endswith("n't")
 
 
 def degree_scalar(token: Column, valence: Column, caps: Column) -> Column:

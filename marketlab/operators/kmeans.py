@@ -11,7 +11,7 @@ algorithm runs on all groups together:
   pick is a mergeable ``max_by`` aggregate: no group is ever gathered in one task.
 * **Lloyd iterations** join points to their group's centres, assign the nearest
   centre and average per (group, cluster).  Only the partial aggregates are
-  shuffled.  The loop stops when no point changes cluster, so every point is
+  shuffled.  A group leaves the loop when none of its points changes cluster, so every point is
   nearest to the mean of its own cluster.
 
 Ties go to the lowest cluster number.  A cluster that loses all its points is
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ class KMeansResult:
     assigned: DataFrame
     centers: DataFrame
     iterations: int
-    converged: bool
 
 
 def _cname(c: int, f: str) -> str:
@@ -68,7 +68,7 @@ def _uniform(seed: int, salt: int, id_cols: Sequence[str]) -> Column:
 
 
 def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 3,
-                   seed: int = 42, max_iter: int = 300, id_cols: Sequence[str] | None = None) -> KMeansResult:
+                   seed: int = 42, id_cols: Sequence[str] | None = None) -> KMeansResult:
     """Cluster ``points`` into up to ``k`` clusters separately within each group of ``keys``.
 
     ``features`` must be non-null doubles (already scaled as wanted).
@@ -106,8 +106,8 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
     prev_of = {_cname(c, f): f"__p{c}_{f}" for c in range(k) for f in features}
     state = centers.select(*keys, *prev_of, *[F.col(a).alias(b) for a, b in prev_of.items()])
     iterations = 0
-    converged = False
-    while iterations < max_iter:
+    finished = []
+    while True:
         iterations += 1
         step = (pts.join(state, keys, "inner")
                 .select(*keys, *features, _nearest(features, k).alias("cluster"),
@@ -120,19 +120,22 @@ def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[st
             F.sum("__changed").alias("__changed"))
         following = cut_lineage(wide.join(state.select(*keys, *[F.col(a).alias(b) for a, b in prev_of.items()]),
                                           keys, "inner"))
-        changed = following.agg(F.coalesce(F.sum("__changed"), F.lit(0))).collect()[0][0]
         # On the first pass the previous centres equal the current ones, so
         # nothing can change; from the second on, no change means a fixed point
-        # and the centres assigned by are the means of their own clusters.
-        if changed == 0 and iterations > 1:
-            converged = True
-            break
+        # and the centres assigned by are the means of their own clusters.  Such
+        # groups leave the loop, and later passes join the points of the others only.
+        if iterations > 1:
+            finished.append(following.where(F.col("__changed") == 0)
+                            .select(*keys, *[F.col(b).alias(a) for a, b in prev_of.items()]))
+            following = following.where(F.col("__changed") > 0)
         state = following.drop("__changed")
+        if state.isEmpty():
+            break
 
-    current = state.select(*keys, *prev_of)
+    current = cut_lineage(reduce(DataFrame.unionByName, finished)) if finished else state.select(*keys, *prev_of)
     assigned = pts.join(current, keys, "inner").withColumn("cluster", _nearest(features, k))
     assigned = assigned.drop(*[_cname(c, f) for c in range(k) for f in features])
-    return KMeansResult(assigned=assigned, centers=current, iterations=iterations, converged=converged)
+    return KMeansResult(assigned=assigned, centers=current, iterations=iterations)
 
 
 def _nearest_prefixed(features: Sequence[str], k: int) -> Column:

@@ -93,7 +93,7 @@ def merge_daily_bars(spark: SparkSession, batch: DataFrame, out_dir: str | None
     Only the symbol partitions the batch touches are rewritten.
     """
     raw_batch = batch.select(*BAR_COLUMNS).distinct()
-    stored_raw = read_stored(spark, "daily_bars_raw", out_dir)
+    stored_raw = read_stored(spark, "daily_bars_raw", out_dir, raw_batch.schema)
     touched = raw_batch.select(*BAR_KEY).distinct()
     history = raw_batch if stored_raw is None else (
         stored_raw.select(*BAR_COLUMNS).join(touched, BAR_KEY, "left_semi").unionByName(raw_batch).distinct())

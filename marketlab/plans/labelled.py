@@ -98,7 +98,7 @@ def fit_linear_classifier(rows: DataFrame, test_fraction: float = LOGIT_TEST_FRA
     train_v = assembler.transform(scaled_train)
     test_v = assembler.transform(scaled_test)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0,
-                            standardization=False, fitIntercept=True, family="binomial", tol=1e-9)
+                            standardization=False, fitIntercept=True, family="binomial", tol=1e-6)
     model = lr.fit(train_v.withColumn("label", F.col("label").cast("double")))
     return model, train_v, test_v
 

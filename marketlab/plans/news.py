@@ -34,6 +34,7 @@ HEADLINE_KEY = ["payload_id", "article_index"]
 HEADLINE_COLUMNS = ["payload_id", "article_index", "query", "date", "headline"]
 SEENDATE_PATTERN = r"^\d{8}T\d{6}Z$"
 NEGATIVE_DAY = -0.2
+FARTHEST = 1e300
 SEARCH_KEYWORD = "market"
 SEARCH_FROM = dt.date(2028, 1, 1)
 SEARCH_TO = dt.date(2031, 12, 31)
@@ -49,11 +50,14 @@ def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     payloads (same ``payload_id``) count once.
     """
     distinct = payloads.dropDuplicates(["payload_id"])
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    # Inside an array and inside an object, text after the body is a syntax error.
+    in_array = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
+    is_object = F.coalesce(F.json_object_keys(F.col("body")).isNotNull() & (in_array == 1) & (F.size(in_object) == 1), F.lit(False))
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(~is_object, F.lit("unparseable")))
     checked = distinct.withColumn("reason", reason)
-    bad = checked.where(F.col("reason").isNotNull()).select("payload_id", "query", "status", "fetched_at", "reason")
+    bad = checked.where(F.col("reason").isNotNull()).select("payload_id", "query", "status", "fetched_at", "body", "reason")
     good = checked.where(F.col("reason").isNull())
     return headlines_from_payloads(good), bad
 
@@ -63,10 +67,11 @@ def headlines_from_payloads(good: DataFrame) -> DataFrame:
     parsed = good.select("payload_id", "query", F.from_json("body", ARTICLE_SCHEMA)["articles"].alias("a"))
     articles = parsed.select("payload_id", "query", F.posexplode("a").alias("article_index", "art"))
     seen = F.col("art.seendate")
-    ok = seen.isNotNull() & seen.rlike(SEENDATE_PATTERN)
+    when = F.try_to_timestamp(F.when(seen.rlike(SEENDATE_PATTERN), seen), F.lit("yyyyMMdd'T'HHmmss'Z'"))
+    ok = when.isNotNull()
     return (articles.where(ok)
             .select("payload_id", F.col("article_index").cast("int"), "query",
-                    F.to_date(F.substring(seen, 1, 8), "yyyyMMdd").alias("date"),
+                    F.try_to_date(F.substring(seen, 1, 8), "yyyyMMdd").alias("date"),
                     F.coalesce(F.col("art.title"), F.lit("")).alias("headline")))
 
 
@@ -178,24 +183,36 @@ def daily_news_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- panic and news model
 
 def panic_news_features(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Panic-day rows (return, volume change) joined with that day's negative-news flag."""
-    flagged = panic_days_frame(bars).where(F.abs(F.col("ret")) != F.lit(float("inf")))
-    flagged = flagged.where(F.abs(F.col("volume_change")) != F.lit(float("inf")))
-    return flagged.join(daily.select("date", "negative_news"), "date", "inner")
+    """Panic-day rows (return, volume change) joined with that day's negative-news flag.
+
+    Changes from zero are infinite; trees only need an order, so they become ``FARTHEST``.
+    """
+    bounded = {c: F.least(F.greatest(F.col(c), F.lit(-FARTHEST)), F.lit(FARTHEST)) for c in ("ret", "volume_change")}
+    return panic_days_frame(bars).withColumns(bounded).join(daily.select("date", "negative_news"), "date", "inner")
+
+
+def returns_by_news_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each panic-day row beside the sentiment and negative-news flag of its date."""
+    daily = daily_news_sentiment(spark, tables_dir).select("date", "avg_sentiment", "negative_news")
+    return panic_days_frame(read_table(spark, tables_dir, "daily_bars")).join(daily, "date").select(
+        "symbol", "date", "ret", "volume_change", "panic_day", "avg_sentiment", "negative_news")
 
 
 def panic_news_model(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42,
-                     trees: int = 100, out_dir: str | None = None) -> DataFrame:
-    """Predict negative-news days from return and volume change; return the per-class report."""
+                     trees: int = 100, max_depth: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Predict negative-news days from return and volume change; return the per-class report.
+
+    Trees grow to ``max_depth`` levels.
+    """
     daily = daily_news_sentiment(spark, tables_dir)
     rows = panic_news_features(read_table(spark, tables_dir, "daily_bars"), daily)
     rows = rows.withColumn("__id", F.concat_ws("|", F.col("symbol"), F.col("date").cast("string")))
-    split = cut_lineage(with_split(rows, "__id", test_fraction, seed))
+    split = cut_lineage(with_split(cut_lineage(rows), "__id", test_fraction, seed))
     assembler = VectorAssembler(inputCols=["ret", "volume_change"], outputCol="features")
     train = assembler.transform(split.where(F.col("split") == "train"))
     test = assembler.transform(split.where(F.col("split") == "test"))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, seed=seed,
-                                    maxDepth=10, featureSubsetStrategy="sqrt")
+                                    maxDepth=max_depth, featureSubsetStrategy="sqrt")
     model = forest.fit(train.withColumn("label", F.col("negative_news").cast("double")))
     predictions = (model.transform(test)
                    .select("symbol", "date", F.col("negative_news").alias("label"),

@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import flag
 from marketlab.operators.kmeans import grouped_kmeans, renumber_clusters
 from marketlab.operators.positional import DEFAULT_BUCKET, previous_value, rolling_sum, with_ordinal
 from marketlab.operators.quantiles import quantiles_from_histogram, value_histogram
-from marketlab.operators.silhouette import mean_silhouettes
+from marketlab.operators.silhouette import euclidean_silhouettes
 from marketlab.operators.stats import correlation_matrix, standardize
 from marketlab.session import cut_lineage
 from marketlab.sources.sinks import store_table, with_reason
@@ -292,17 +292,52 @@ def cluster_flag_totals(regime_rows: DataFrame) -> DataFrame:
 
 
 def cluster_count_correlation(regime_rows: DataFrame) -> DataFrame:
-    """Per series: Pearson correlation of the regime number with the cancellation count."""
-    rows = regime_rows.select(*SERIES, F.col("cluster").cast("double").alias("cluster"),
-                              F.col("cancellation_count").cast("double").alias("cancellation_count"))
-    return (correlation_matrix(rows, SERIES, ["cluster", "cancellation_count"])
-            .where((F.col("col_a") == "cluster") & (F.col("col_b") == "cancellation_count"))
-            .select(*SERIES, F.col("r").alias("r_cluster_cancellations")))
+    """Per series: Pearson correlation of the regime's rank with the cancellation count.
+
+    Regimes are ranked by their mean cancellation count; equal means share a rank.
+    """
+    sums = regime_rows.groupBy(*SERIES, "cluster").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.avg("cancellation_count").alias("mean"),
+        F.sum(F.col("cancellation_count").cast("double") * F.col("cancellation_count")).alias("squares"))
+    rank = (F.dense_rank().over(Window.partitionBy(*SERIES).orderBy("mean")) - 1).cast("double")
+    n, x, y = F.col("n"), F.col("rank"), F.col("mean")
+    total = sums.withColumn("rank", rank).groupBy(*SERIES).agg(
+        F.sum(n).alias("n"), F.sum(n * x).alias("x"), F.sum(n * y).alias("y"), F.sum(n * x * x).alias("xx"),
+        F.sum("squares").alias("yy"), F.sum(n * x * y).alias("xy"))
+    spread = (F.col("n") * F.col("xx") - F.col("x") * F.col("x"), F.col("n") * F.col("yy") - F.col("y") * F.col("y"))
+    r = (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(spread[0] * spread[1])
+    return total.select(*SERIES, F.col("n").cast("long").alias("n_rows"),
+                        F.when((spread[0] > 0) & (spread[1] > 0), r).alias("r"))
+
+
+def book_cluster_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: whether the book regimes separate calm from cancel-heavy trading."""
+    return cluster_count_correlation(fit_book_regimes(*_load(spark, tables_dir)).rows)
+
+
+def quotes_by_cluster(regime_rows: DataFrame, bins: int = 10) -> DataFrame:
+    """Joint counts of best bid and ask per regime; all regimes of a series share its bins."""
+    prices = {"bid": F.col("bid_price_1"), "ask": F.col("ask_price_1")}
+    counts = regime_rows.groupBy(*SERIES, "cluster", *[p.cast("double").alias(c) for c, p in prices.items()]).agg(
+        F.count(F.lit(1)).alias("n"))
+    ranges = counts.groupBy(*SERIES).agg(*[f(c).alias(f"{c}_{k}") for c in prices for k, f in (("min", F.min), ("max", F.max))])
+    out = counts.join(ranges, SERIES)
+    for c in prices:
+        low, width = F.col(f"{c}_min"), F.col(f"{c}_max") - F.col(f"{c}_min")
+        place = F.floor(F.lit(bins) * (F.col(c) - low) / width)
+        out = out.withColumn(f"bin_{c}", F.when(width == 0, F.lit(0)).otherwise(F.least(place, F.lit(bins - 1))).cast("int"))
+        out = out.withColumn(f"{c}_from", low + F.col(f"bin_{c}") * width / F.lit(bins))
+    return out.groupBy(*SERIES, "cluster", "bin_bid", "bin_ask", "bid_from", "ask_from").agg(F.sum("n").alias("n"))
+
+
+def book_quotes_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binned best quotes within each book regime per session."""
+    return quotes_by_cluster(fit_book_regimes(*_load(spark, tables_dir)).rows)
 
 
 def regime_silhouettes(regime_rows: DataFrame) -> DataFrame:
     """Per series: mean silhouette of the regimes on the z-scored features."""
-    return mean_silhouettes(regime_rows, SERIES, [f"z_{f}" for f in FEATURES])
+    return euclidean_silhouettes(regime_rows, SERIES, [f"z_{f}" for f in FEATURES])
 
 
 def regime_timeline(regime_rows: DataFrame, bucket_seconds: float = 300.0) -> DataFrame:

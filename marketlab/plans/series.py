@@ -185,8 +185,13 @@ def series_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kernel_density(long, ["workbook", "column_name"], "value")
 
 
-def pair_distribution(complete: DataFrame, keys: list[str], bins: int = PAIR_BINS) -> DataFrame:
-    """Binned joint counts of each series pair per group: the numbers behind a scatter plot."""
+def pair_distribution(complete: DataFrame, keys: list[str], bins: int = PAIR_BINS,
+                      within: list[str] | None = None) -> DataFrame:
+    """Binned joint counts of each series pair per group: the numbers behind a scatter plot.
+
+    With ``within`` columns, counts are split by them while all share the group's bins.
+    """
+    within = within or []
     stats = complete.groupBy(*keys).agg(*[F.min(c).alias(f"__min_{c}") for c in VALUES],
                                         *[F.max(c).alias(f"__max_{c}") for c in VALUES])
     withs = complete.join(stats, keys, "inner")
@@ -198,8 +203,8 @@ def pair_distribution(complete: DataFrame, keys: list[str], bins: int = PAIR_BIN
 
     parts = [F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"),
                       bin_of(x).alias("bin_x"), bin_of(y).alias("bin_y")) for x, y in PAIRS]
-    return (withs.select(*keys, F.explode(F.array(*parts)).alias("__p"))
-            .groupBy(*keys, "__p.col_x", "__p.col_y", "__p.bin_x", "__p.bin_y")
+    return (withs.select(*keys, *within, F.explode(F.array(*parts)).alias("__p"))
+            .groupBy(*keys, *within, "__p.col_x", "__p.col_y", "__p.bin_x", "__p.bin_y")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -208,6 +213,13 @@ def series_pair_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_distribution(complete_rows(_aligned(spark, tables_dir)), ["workbook"])
 
 
+def series_pairs_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same counts within each regime; all regimes of a workbook share its bins."""
+    assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))
+    return pair_distribution(assigned.select(*ALIGNED, "cluster"), ["workbook"], within=["cluster"]).select(
+        "workbook", "col_x", "col_y", "cluster", "bin_x", "bin_y", "n")
+
+
 def series_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each series across workbooks per month."""
     long = _long(complete_rows(_aligned(spark, tables_dir)), ["workbook", "date"])

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from marketlab.session import cut_lineage, join_path, output_root
@@ -25,17 +26,24 @@ def store_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = N
     """Overwrite table ``name`` with ``df`` and return the stored table."""
     spark = df.sparkSession
     path = table_path(spark, name, out_dir)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+        # Rows of a partition are gathered into few files; large partitions are split again.
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    # With its schema, an empty table can be read, and texts of digits stay texts.
+    return spark.read.schema(df.schema).parquet(path)
+
 
+def read_stored(spark: SparkSession, name: str, out_dir: str | None = None,
+                schema: StructType | str | None = None) -> DataFrame | None:
+    """The stored table ``name``, or None when it does not exist yet.
 
-def read_stored(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame | None:
-    """The stored table ``name``, or None when it does not exist yet."""
+    Without a ``schema``, partition values of digits are read as numbers.
+    """
     try:
-        return spark.read.parquet(table_path(spark, name, out_dir))
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(table_path(spark, name, out_dir))
     except AnalysisException:
         return None
 
@@ -53,7 +61,7 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
     keys, partition_by = list(keys), list(partition_by)
     if not set(partition_by) <= set(keys):
         raise ValueError("partition columns must be part of the merge key")
-    existing = read_stored(spark, name, out_dir)
+    existing = read_stored(spark, name, out_dir, batch.schema)
     touched = batch.select(*partition_by)
     if deletes is not None:
         touched = touched.unionByName(deletes.select(*partition_by))
@@ -82,12 +90,7 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         whole = cut_lineage(whole)
         whole.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def with_reason(df: DataFrame, reasons: Sequence[tuple[str, object]]) -> DataFrame:

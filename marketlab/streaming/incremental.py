@@ -31,6 +31,8 @@ EVENT_SCHEMA = ("symbol string, session_date date, seq bigint, time_s double, ev
                 "size bigint, price bigint, direction int, recv_ts timestamp")
 SNAPSHOT_SCHEMA = ", ".join(["symbol string", "session_date date", "seq bigint"]
                             + [f"{c} bigint" for c in book_plan.SNAPSHOT_COLUMNS[3:]])
+PANIC_SCHEMA = "symbol string, date date, ret double, volume_change double, panic_day int"
+FILING_SCHEMA = "symbol string, accession_no string, filing_date date, form_type string, eps double"
 HEADLINE_BUCKETS = 64
 
 
@@ -103,20 +105,20 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
         batch = cut_lineage(batch)
         touched = batch.select("symbol").distinct()
         bars_plan.merge_daily_bars(spark, batch, out_dir)
-        clean = read_stored(spark, "daily_bars", out_dir)
-        history = clean.join(F.broadcast(touched), "symbol", "left_semi") if clean is not None else None
+        clean = read_stored(spark, "daily_bars", out_dir, BAR_SCHEMA)
+        history = clean.join(touched, "symbol", "left_semi")
         fresh = cut_lineage(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
-        stored = read_stored(spark, "panic_days_stream", out_dir)
+        stored = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA)
         deletes = None
         if stored is not None:
-            deletes = (stored.join(F.broadcast(touched), "symbol", "left_semi").select("symbol", "date")
+            deletes = (stored.join(touched, "symbol", "left_semi").select("symbol", "date")
                        .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti"))
         merge_into(fresh, "panic_days_stream", ["symbol", "date"], ["symbol"], out_dir, deletes=deletes)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "panic_days", checkpoint), "panic_days")
-    table = read_stored(spark, "panic_days_stream", out_dir)
+    table = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA)
     if table is None:
-        return spark.createDataFrame([], "symbol string, date date, ret double, volume_change double, panic_day int")
+        return spark.createDataFrame([], PANIC_SCHEMA)
     return table.select(*PANIC_COLUMNS)
 
 
@@ -142,15 +144,15 @@ def maintain_filings(spark: SparkSession, root: str, out_dir: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept, bad = filings_plan.split_filings(batch)
-        kept = cut_lineage(kept)
+        # A submission may land in several folders of one batch.
+        kept = cut_lineage(kept.dropDuplicates(filings_plan.FILING_KEY))
         merge_into(kept, "filings_stream", filings_plan.FILING_KEY, ["symbol"], out_dir)
         merge_into(bad, "filings_stream_quarantine", ["symbol", "path"], ["symbol"], out_dir)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "filings", checkpoint), "filings")
-    table = read_stored(spark, "filings_stream", out_dir)
+    table = read_stored(spark, "filings_stream", out_dir, FILING_SCHEMA)
     if table is None:
-        return spark.createDataFrame([], "symbol string, accession_no string, filing_date date, form_type string, "
-                                         "eps double")
+        return spark.createDataFrame([], FILING_SCHEMA)
     return table.select(*filings_plan.FILING_COLUMNS)
 
 
@@ -196,8 +198,8 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
         stored_snaps = read_stored(spark, "book_snapshots_stream", out_dir)
         if stored_events is None or stored_snaps is None:
             return
-        ev = stored_events.join(F.broadcast(touched), book_plan.SERIES, "left_semi")
-        sn = stored_snaps.join(F.broadcast(touched), book_plan.SERIES, "left_semi")
+        ev = stored_events.join(touched, book_plan.SERIES, "left_semi")
+        sn = stored_snaps.join(touched, book_plan.SERIES, "left_semi")
         summary = cut_lineage(book_plan.spoofing_summary_frame(ev, sn))
         merge_into(summary, "spoofing_summary_stream", book_plan.SERIES, ["session_date"], out_dir)
 
