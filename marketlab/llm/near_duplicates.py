@@ -11,8 +11,11 @@ How frequent a shingle is comes from counters over all texts, of a fixed number
 shingles share only worsens the order, not the result.
 
 Texts with equal shingle sets count as one.  So that a large group of similar texts doesn't
-bring all its pairs, each shingle's list is first linked to one pivot; then only texts that
-are not yet connected are paired, and never two of the component that holds most of a list.
+bring all its pairs, each shingle's list is first compared with one pivot.  A text with more
+shingles outside the pivot than it may have outside a similar text must share one of them with
+it.  Such pairs are left out of the list and searched by prefixes of the shingles outside the
+pivot instead, which edited copies of one text rarely share.  Texts that are already connected
+are not paired.
 
 Defined results for odd input: a null text counts as empty; a text without words has no
 shingles and no links; one with fewer words than a shingle is one shingle; rows that repeat
@@ -69,15 +72,15 @@ def _required(size: np.ndarray | int, percent: int):
     return (percent * size + 99) // 100
 
 
-def _prefix(found: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray]:
-    """``m`` and the first shingles of a set in the global order."""
+def _prefix(found: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray, int]:
+    """``m``, the first shingles of a set in the global order, and how many of the set are rare."""
     load = counts[(found & np.uint64(COUNTERS - 1)).astype("i8")]
     order = np.lexsort((found, load))
     spare = len(found) - _required(len(found), percent)
     shared = np.arange(1, min(MOST_SHARED, len(found) - spare) + 1)
     read = np.cumsum(np.maximum(load[order[:spare + shared[-1]]] - usual, 1))[spare + shared - 1]
     best = int(np.argmin(read + VERIFY_COST * read / shared))
-    return int(shared[best]), found[order[:spare + shared[best]]]
+    return int(shared[best]), found[order[:spare + shared[best]]], int((load <= usual + 4 * usual ** 0.5 + 4).sum())
 
 
 def _signatures(n_words: int, percent: int, table):
@@ -86,26 +89,31 @@ def _signatures(n_words: int, percent: int, table):
         usual = float(np.median(counts))
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                sizes, one, two, shared, prefixes = [], [], [], [], []
+                sizes, one, two, shared, prefixes, rare = [], [], [], [], [], []
                 for found in shingle_sets(rows.column(1), n_words):
                     sizes.append(len(found))
                     one.append(found.sum(dtype="u8"))
                     two.append(mix(found).sum(dtype="u8"))
-                    m, prefix = _prefix(found, counts, usual, percent) if len(found) else (0, found)
+                    m, prefix, own = _prefix(found, counts, usual, percent) if len(found) else (0, found, 0)
                     shared.append(m)
+                    rare.append(own)
                     prefixes.append(prefix)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, "u8").view("i8")),
-                     pa.array(np.array(two, "u8").view("i8")), pa.array(shared, pa.int64()), list_array(prefixes)],
-                    ["id", "size", "sum1", "sum2", "shared", "prefix"])
+                     pa.array(np.array(two, "u8").view("i8")), pa.array(shared, pa.int64()), list_array(prefixes), pa.array(rare, pa.int64())],
+                    ["id", "size", "sum1", "sum2", "shared", "prefix", "rare"])
     return run
 
 
-def _sets(n_words: int):
+def _sets(n_words: int, table):
+    """Whole shingle sets in the global order."""
+    def ordered(found: np.ndarray) -> np.ndarray:
+        return found[np.lexsort((found, table.value[(found & np.uint64(COUNTERS - 1)).astype("i8")]))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                yield pa.RecordBatch.from_arrays([rows.column(0), list_array(list(shingle_sets(rows.column(1), n_words)))],
+                yield pa.RecordBatch.from_arrays([rows.column(0), list_array([ordered(found) for found in shingle_sets(rows.column(1), n_words)])],
                                                  ["id", "found"])
     return run
 
@@ -114,15 +122,44 @@ def _similar_sizes(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, table) -> DataFrame:
+    """The pairs ``(a, b)`` with ``linked``, ``n_beyond`` and ``beyond``.
+
+    These are the number of shingles of ``b`` outside ``a`` and the first of them: any text
+    that shares some of them with ``b`` and is similar to it shares one of those.
+    """
     pairs = cut_lineage(pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets(n_words), "id long, found array<long>"))
+    sets = cut_lineage(texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets(n_words, table), "id long, found array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a"))
-    common = F.size(F.array_intersect("found_a", "found_b"))
-    return cut_lineage(both.where(common * 100 >= (F.size("found_a") + F.size("found_b") - common) * percent).select("a", "b"))
+            .join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
+            .withColumn("more", F.array_except("found_b", "found_a")))
+    n_beyond, size_a, size_b = F.size("more"), F.size("found_a"), F.size("found_b")
+    common = size_b - n_beyond
+    spare = F.floor(size_b * (100 - percent) / 100).cast("int")
+    return cut_lineage(both.select("a", "b", (common * 100 >= (size_a + size_b - common) * percent).alias("linked"),
+                                   n_beyond.alias("n_beyond"), F.slice("more", 1, spare + 1).alias("beyond")))
+
+
+def _apart(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts on a list that are not yet connected and share as many lists as asked for.
+
+    ``entries`` has ``list, id, size, shared, component, n_beyond``; the last is null if the text
+    was not compared with the list's pivot.  Pairs that must share a shingle outside the pivot
+    are left out.  Texts of the component that holds most of a list are not paired with each other.
+    """
+    main = (entries.groupBy("list", "component").agg(F.count("*").alias("n"))
+            .groupBy("list").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    rows = cut_lineage(entries.join(main.select("list", "main"), "list").withColumn("other", F.col("component") != F.col("main")))
+    columns = ["id", "size", "shared", "component", "n_beyond", "other"]
+    left, right = (rows.select("list", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x in "ab")
+    outside = " or ".join(f"n_beyond_{x} * {100 + percent} > size_{x} * 100 - size_{y} * {percent}" for x, y in ("ab", "ba"))
+    elsewhere = F.expr(f"n_beyond_a is not null and n_beyond_b is not null and ({outside})")
+    return (left.where("other_a").join(right, "list")
+            .where((F.col("component_a") != F.col("component_b")) & _similar_sizes("size_a", "size_b", percent)
+                   & F.expr("not other_b or id_a < id_b") & ~elsewhere)
+            .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+            .agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("asked")).where("n >= asked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
@@ -135,35 +172,39 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, n_words))
     rows = cut_lineage(texts.mapInArrow(_signatures(n_words, percent, table),
-                                        "id long, size long, sum1 long, sum2 long, shared long, prefix array<long>"))
+                                        "id long, size long, sum1 long, sum2 long, shared long, prefix array<long>, rare long"))
     filled = rows.where("size > 0")
     classes = filled.groupBy("size", "sum1", "sum2").agg(F.min("id").alias("first"))
     firsts = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
-    # The lists of all prefix shingles that at least two texts have, each with a pivot.
-    entries = firsts.select("id", "size", "shared", F.explode("prefix").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
+    # The lists of all prefix shingles that at least two texts have, each with a pivot: the
+    # text with the fewest shingles of its own, which in a group of edited copies is nearest
+    # to what they were copied from.  Equal ones are told apart by their id.
+    rank = F.col("rare") * (1 << 40) + F.pmod("id", F.lit(1 << 40))
+    entries = firsts.select("id", "size", "shared", rank.alias("rank"), F.explode("prefix").alias("shingle"))
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min_by("id", "rank").alias("pivot")).where("n > 1")
     entries = cut_lineage(entries.join(lists.select("shingle", "pivot"), "shingle"))
-    sizes = firsts.select(F.col("id").alias("a"), F.col("size").alias("size_a"))
-    stars = (entries.where("id != pivot").groupBy(F.col("pivot").alias("a"), F.col("id").alias("b")).agg(F.first("size").alias("size_b"))
-             .join(sizes, "a").where(_similar_sizes("size_a", "size_b", percent)).select("a", "b"))
-    links = _verified(stars, texts, n_words, percent)
-
-    # Then pairs of texts that are still apart.  On each list the largest component is paired
-    # with the others only.
+    one, other = (firsts.select(*[F.col(c).alias(f"{c}_{x}") for c in ("size", "shared", "prefix")], F.col("id").alias(x)) for x in "ab")
+    stars = (entries.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+             .join(other, "b").join(one, "a").where(_similar_sizes("size_a", "size_b", percent))
+             .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("shared_a", "shared_b")).select("a", "b"))
+    compared = _compared(stars, texts, n_words, percent, table)
+    links = compared.where("linked").select("a", "b")
+
+    # Then pairs of texts that are still apart: on the same lists, and on lists of the
+    # shingles outside a pivot that both were compared with.
     known = components(links)
-    entries = (entries.join(known, "id", "left").select("shingle", "id", "size", "shared", F.coalesce("component", "id").alias("component")))
-    main = (entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-            .groupBy("shingle").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = cut_lineage(entries.join(main.select("shingle", "main"), "shingle"))
-    left = apart.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "shared", "component")])
-    right = apart.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "shared", "component")])
-    pairs = (left.join(right, "shingle")
-             .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
-                    & _similar_sizes("size_a", "size_b", percent))
-             .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("asked")).where("n >= asked").select("a", "b"))
-    links = links.union(_verified(pairs, texts, n_words, percent))
+    outside = compared.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "n_beyond")
+    named = lambda rows: rows.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    entries = named(entries.join(outside, ["pivot", "id"], "left")).select(
+        F.col("shingle").alias("list"), "id", "size", "shared", "component",
+        F.when(F.col("id") == F.col("pivot"), 0).otherwise(F.col("n_beyond")).alias("n_beyond"))
+    beyond = (compared.select(F.col("b").alias("id"), F.col("a").alias("pivot"), F.explode("beyond").alias("shingle"))
+              .join(firsts.select("id", "size"), "id"))
+    beyond = named(beyond).select(F.xxhash64("pivot", "shingle").alias("list"), "id", "size", F.lit(1).cast("long").alias("shared"),
+                                  "component", F.lit(None).cast("int").alias("n_beyond"))
+    pairs = _apart(entries, percent).union(_apart(beyond, percent)).distinct()
+    links = links.union(_compared(pairs, texts, n_words, percent, table).where("linked").select("a", "b"))
 
     named = classes.join(components(links).withColumnRenamed("id", "first"), "first", "left")
     return (rows.select("id", "size", "sum1", "sum2").join(named, ["size", "sum1", "sum2"], "left")
