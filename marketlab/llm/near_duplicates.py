@@ -11,11 +11,14 @@ How frequent a shingle is comes from counters over all texts, of a fixed number
 shingles share only worsens the order, not the result.
 
 Texts with equal shingle sets count as one.  So that a large group of similar texts doesn't
-bring all its pairs, each shingle's list is first compared with one pivot.  A text with more
-shingles outside the pivot than it may have outside a similar text must share one of them with
-it.  Such pairs are left out of the list and searched by prefixes of the shingles outside the
-pivot instead, which edited copies of one text rarely share.  Texts that are already connected
-are not paired.
+bring all its pairs, each shingle's list has a pivot, and texts that share as many of a pivot's
+lists as asked for are first compared with it.  A text with more shingles outside the pivot than
+it may have outside a similar text must share one of them with it.  Such pairs are left out of
+the list and searched by prefixes of the shingles outside the pivot instead, which edited copies
+of one text rarely share.  Texts that are already connected are not paired.
+
+Texts stay where they are: a table of ``MARKS`` bits tells the tasks which ones to verify, and
+only the shingle sets of those are shuffled.
 
 Defined results for odd input: a null text counts as empty; a text without words has no
 shingles and no links; one with fewer words than a shingle is one shingle; rows that repeat
@@ -41,6 +44,8 @@ COUNTERS, WIDTH = 1 << 20, 64
 #: The largest number of shared prefix shingles that a text may ask for, and the cost of
 #: verifying a pair beside that of reading one entry of a list.
 MOST_SHARED, VERIFY_COST = 8, 20
+#: Bits of the table that marks the texts to verify.
+MARKS = 1 << 26
 
 
 def _count_shingles(n_words: int):
@@ -105,13 +110,27 @@ def _signatures(n_words: int, percent: int, table):
     return run
 
 
-def _sets(n_words: int, table):
-    """Whole shingle sets in the global order."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, those of ``ids`` set.  Ids that share a bit are only read in vain."""
+    word, bit = F.expr(f"shiftright(id & {MARKS - 1}, 6)"), F.expr("shiftleft(1L, cast(id & 63 as int))")
+    found = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(MARKS // 64, "i8")
+    words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return words
+
+
+def _sets(n_words: int, table, marks):
+    """Whole shingle sets, in the global order, of the marked texts."""
+    def marked(ids: pa.Array) -> pa.Array:
+        at = ids.to_numpy(zero_copy_only=False) & (MARKS - 1)
+        return pa.array((marks.value[at >> 6] >> (at & 63)) & 1 == 1)
+
     def ordered(found: np.ndarray) -> np.ndarray:
         return found[np.lexsort((found, table.value[(found & np.uint64(COUNTERS - 1)).astype("i8")]))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(marked(batch.column(0)))
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 yield pa.RecordBatch.from_arrays([rows.column(0), list_array([ordered(found) for found in shingle_sets(rows.column(1), n_words)])],
                                                  ["id", "found"])
@@ -129,8 +148,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, ta
     that shares some of them with ``b`` and is similar to it shares one of those.
     """
     pairs = cut_lineage(pairs)
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_sets(n_words, table), "id long, found array<long>"))
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(pairs.select(F.col("a").alias("id")).union(pairs.select("b"))))
+    sets = cut_lineage(texts.where("id is not null").mapInArrow(_sets(n_words, table, marks), "id long, found array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
             .withColumn("more", F.array_except("found_b", "found_a")))
@@ -181,13 +200,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     # text with the fewest shingles of its own, which in a group of edited copies is nearest
     # to what they were copied from.  Equal ones are told apart by their id.
     rank = F.col("rare") * (1 << 40) + F.pmod("id", F.lit(1 << 40))
-    entries = firsts.select("id", "size", "shared", rank.alias("rank"), F.explode("prefix").alias("shingle"))
+    entries = firsts.select("id", rank.alias("rank"), F.explode("prefix").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min_by("id", "rank").alias("pivot")).where("n > 1")
-    entries = cut_lineage(entries.join(lists.select("shingle", "pivot"), "shingle"))
-    one, other = (firsts.select(*[F.col(c).alias(f"{c}_{x}") for c in ("size", "shared", "prefix")], F.col("id").alias(x)) for x in "ab")
-    stars = (entries.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-             .join(other, "b").join(one, "a").where(_similar_sizes("size_a", "size_b", percent))
-             .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("shared_a", "shared_b")).select("a", "b"))
+    entries = cut_lineage(entries.select("id", "shingle").join(lists.select("shingle", "pivot"), "shingle"))
+    asks = firsts.select("id", "size", "shared")
+    one, other = (asks.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("shared").alias(f"shared_{x}")) for x in "ab")
+    stars = (entries.where("id != pivot").groupBy(F.col("pivot").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("n"))
+             .join(other, "b").join(one, "a")
+             .where(_similar_sizes("size_a", "size_b", percent) & F.expr("n >= least(shared_a, shared_b)")).select("a", "b"))
     compared = _compared(stars, texts, n_words, percent, table)
     links = compared.where("linked").select("a", "b")
 
@@ -196,7 +216,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     known = components(links)
     outside = compared.select(F.col("a").alias("pivot"), F.col("b").alias("id"), "n_beyond")
     named = lambda rows: rows.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    entries = named(entries.join(outside, ["pivot", "id"], "left")).select(
+    entries = named(entries.join(outside, ["pivot", "id"], "left").join(asks, "id")).select(
         F.col("shingle").alias("list"), "id", "size", "shared", "component",
         F.when(F.col("id") == F.col("pivot"), 0).otherwise(F.col("n_beyond")).alias("n_beyond"))
     beyond = (compared.select(F.col("b").alias("id"), F.col("a").alias("pivot"), F.explode("beyond").alias("shingle"))
