@@ -36,16 +36,24 @@ def store_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = N
 
 
 def read_stored(spark: SparkSession, name: str, out_dir: str | None = None,
-                schema: StructType | str | None = None) -> DataFrame | None:
+                schema: StructType | str | None = None,
+                partition_by: Sequence[str] | None = None) -> DataFrame | None:
     """The stored table ``name``, or None when it does not exist yet.
 
-    Without a ``schema``, partition values of digits are read as numbers.
+    Without a ``schema``, partition values of digits are read as numbers.  Give the
+    ``partition_by`` of a table that is merged with deletes: it leaves out the rows that
+    mark emptied partitions.
     """
     try:
         reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(table_path(spark, name, out_dir))
+        table = reader.parquet(table_path(spark, name, out_dir))
     except AnalysisException:
         return None
+    return _without_markers(table, partition_by) if partition_by else table
+
+
+def _without_markers(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return table.na.drop("all", subset=[c for c in table.columns if c not in partition_by])
 
 
 def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
@@ -56,12 +64,14 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
     ``deletes`` are removed.  Only partitions touched by the batch (or the
     deletes) are rewritten, through dynamic partition overwrite.  The
     partition columns must be part of the key, so a key lives in one partition.
+    A partition that loses its last row keeps one without any other value, so a stop
+    at any time leaves all other partitions as they were.
     """
     spark = batch.sparkSession
     keys, partition_by = list(keys), list(partition_by)
     if not set(partition_by) <= set(keys):
         raise ValueError("partition columns must be part of the merge key")
-    existing = read_stored(spark, name, out_dir, batch.schema)
+    existing = read_stored(spark, name, out_dir, batch.schema, partition_by if deletes is not None else None)
     touched = batch.select(*partition_by)
     if deletes is not None:
         touched = touched.unionByName(deletes.select(*partition_by))
@@ -82,14 +92,10 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         # Nothing readable is stored yet (at most an empty folder from an empty batch).
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
-    if emptied.limit(1).count() > 0:
-        # A dynamic overwrite cannot clear a partition that has no rows left, so
-        # this rare case rewrites the whole table.
-        whole = existing.join(touched, partition_by, "left_anti").unionByName(merged)
-        whole = cut_lineage(whole)
-        whole.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        return
+    if deletes is not None:
+        # A dynamic overwrite only replaces partitions that it has rows for.
+        emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
+        merged = merged.unionByName(emptied, allowMissingColumns=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

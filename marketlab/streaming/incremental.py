@@ -105,10 +105,10 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
         batch = cut_lineage(batch)
         touched = batch.select("symbol").distinct()
         bars_plan.merge_daily_bars(spark, batch, out_dir)
-        clean = read_stored(spark, "daily_bars", out_dir, BAR_SCHEMA)
+        clean = read_stored(spark, "daily_bars", out_dir, BAR_SCHEMA, ["symbol"])
         history = clean.join(touched, "symbol", "left_semi")
         fresh = cut_lineage(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
-        stored = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA)
+        stored = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["symbol"])
         deletes = None
         if stored is not None:
             deletes = (stored.join(touched, "symbol", "left_semi").select("symbol", "date")
@@ -116,7 +116,7 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
         merge_into(fresh, "panic_days_stream", ["symbol", "date"], ["symbol"], out_dir, deletes=deletes)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "panic_days", checkpoint), "panic_days")
-    table = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA)
+    table = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["symbol"])
     if table is None:
         return spark.createDataFrame([], PANIC_SCHEMA)
     return table.select(*PANIC_COLUMNS)
