@@ -201,6 +201,25 @@ def pre_move_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("net_move_pct").alias("mean_move_pct")))
 
 
+def eps_change_after_move_frame(moves: DataFrame) -> DataFrame:
+    """Each filing's EPS against the symbol's previous one, and whether the price move foresaw it."""
+    in_order = Window.partitionBy("symbol").orderBy("filing_date", "accession_no")
+    eps, previous, direction = F.col("eps"), F.col("previous_eps"), F.col("direction")
+    foreseen = F.when(direction.isNotNull() & (eps != previous), ((direction == "up") == (eps > previous)).cast("int"))
+    return (moves.where(F.col("eps_diluted").isNotNull()).withColumnRenamed("eps_diluted", "eps")
+            .withColumn("previous_eps", F.lag("eps").over(in_order))
+            .where(previous.isNotNull())
+            .select(*FILING_KEY, "filing_date", "eps", "previous_eps", (eps - previous).alias("eps_change"),
+                    "net_move_pct", "direction", foreseen.alias("foreseen")))
+
+
+def eps_change_after_move(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the price move before each quarterly filing foresaw its change in EPS."""
+    return eps_change_after_move_frame(
+        pre_event_move_frame(kept_filings(read_table(spark, tables_dir, "filing_docs")),
+                             read_table(spark, tables_dir, "daily_bars")))
+
+
 def filings_without_prices_frame(filings: DataFrame, raw_bars: DataFrame,
                                  days_before: int = MOVE_WINDOW_DAYS) -> DataFrame:
     """Kept filings with no clean bar in the window, and whether the symbol has any bar at all."""

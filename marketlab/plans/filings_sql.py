@@ -108,6 +108,18 @@ SELECT symbol,
        avg(net_move_pct) AS mean_move_pct
 FROM moves GROUP BY 1, 2"""
 
+EPS_CHANGE_AFTER_MOVE_SQL = PRE_EVENT_MOVE_BODY + r""",
+following AS (
+  SELECT *, lag(eps_diluted) OVER (PARTITION BY symbol ORDER BY filing_date, accession_no) AS previous_eps
+  FROM moves WHERE eps_diluted IS NOT NULL
+)
+SELECT symbol, accession_no, filing_date, eps_diluted AS eps, previous_eps, eps_diluted - previous_eps AS eps_change,
+       net_move_pct, direction,
+       CASE WHEN direction IS NULL OR eps_diluted = previous_eps THEN NULL
+            WHEN direction = 'up' AND eps_diluted > previous_eps THEN 1
+            WHEN direction = 'down' AND eps_diluted < previous_eps THEN 1 ELSE 0 END AS foreseen
+FROM following WHERE previous_eps IS NOT NULL"""
+
 FILINGS_WITHOUT_PRICES_SQL = "WITH " + PARSED_SUBMISSIONS_CTE + "," + CLEAN_BARS_CTE + r"""
 SELECT k.symbol, k.accession_no, k.filing_date,
        EXISTS (SELECT 1 FROM clean c WHERE c.symbol = k.symbol) AS has_any_bars

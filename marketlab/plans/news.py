@@ -154,10 +154,8 @@ def score_headlines(heads: DataFrame, lexicon: DataFrame) -> DataFrame:
     v = v * (F.when(but < 0, F.lit(1.0)).when(F.col("pos") < but, F.lit(BEFORE_BUT))
              .when(F.col("pos") > but, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)))
     sums = (joined.select(*HEADLINE_KEY, "query", "date", "headline", "__excl", v.alias("__val"))
-            .groupBy(*HEADLINE_KEY)
-            .agg(F.first("query").alias("query"), F.first("date").alias("date"),
-                 F.first("headline").alias("headline"),
-                 F.coalesce(F.sum("__val"), F.lit(0.0)).alias("__s"), F.first("__excl").alias("__excl")))
+            .groupBy(*HEADLINE_COLUMNS, "__excl")
+            .agg(F.coalesce(F.sum("__val"), F.lit(0.0)).alias("__s")))
     s = F.col("__s")
     total = (F.when(s > 0, s + F.col("__excl")).when(s < 0, s - F.col("__excl")).otherwise(s))
     return sums.select(*HEADLINE_COLUMNS, normalise(total).alias("sentiment"))
@@ -198,6 +196,24 @@ def returns_by_news_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "date", "ret", "volume_change", "panic_day", "avg_sentiment", "negative_news")
 
 
+def market_days(stock_days: DataFrame, news_days: DataFrame) -> DataFrame:
+    """Per date with stock days: how many fell in panic, the mean finite return, and the day's news."""
+    infinite = F.abs("ret") == F.lit(float("inf"))
+    days = stock_days.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.sum("panic_day").cast("long").alias("n_panic"),
+        F.avg(F.when(~infinite & ~F.isnan("ret"), F.col("ret"))).alias("mean_ret"))
+    return days.join(news_days, "date", "left").select(
+        "date", "n_symbols", "n_panic", (F.col("n_panic") / F.col("n_symbols")).alias("panic_share"), "mean_ret",
+        F.coalesce("n_headlines", F.lit(0)).cast("long").alias("n_headlines"), "avg_sentiment", "negative_news")
+
+
+def market_news_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per trading day: how widely stocks sold off in panic and how negative the news was."""
+    days = market_days(panic_days_frame(read_table(spark, tables_dir, "daily_bars")),
+                       daily_news_sentiment(spark, tables_dir))
+    return store_table(days, "market_news_days", None, out_dir)
+
+
 def panic_news_model(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42,
                      trees: int = 100, max_depth: int = 10, out_dir: str | None = None) -> DataFrame:
     """Predict negative-news days from return and volume change; return the per-class report.

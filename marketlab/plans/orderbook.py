@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import flag
@@ -49,6 +49,9 @@ FEATURES = ["bid_price_1", "ask_price_1", "bid_size_1", "ask_size_1", "cancellat
 # 4 visible execution, 5 hidden execution, 6 cross trade, 7 trading halt.
 FULL_CANCEL = 3
 HALT = 7
+NEW_ORDER, PARTIAL_CANCEL, EXECUTION = 1, 2, 4
+# An empty book level has this price, negative on the bid side.
+EMPTY_PRICE = 9999999999
 BURST_ROWS = 50
 BURST_QUANTILE = 0.95
 
@@ -196,6 +199,38 @@ def spoofing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spoofing_summary_frame(*_load(spark, tables_dir))
 
 
+def spoofing_episodes_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
+                            q: float = BURST_QUANTILE, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Unbroken runs of flagged aligned rows, one row per run, numbered from 1 within a series.
+
+    Within a run, the position among all aligned rows less the position among the flagged
+    ones stays the same; it names the run, so no window spans a whole series.
+    """
+    aligned = align_events(messages, snapshots).select(
+        *EVENT_KEY, "event_type", "time_s", "direction", "ask_price_1", "bid_price_1")
+    counted = cut_lineage(with_cancellation_counts(aligned, rows, bucket_size=bucket_size))
+    flagged = cut_lineage(flag_bursts(counted, q).where(F.col("potential_spoofing") == 1))
+    empty = (F.abs("ask_price_1") == EMPTY_PRICE) | (F.abs("bid_price_1") == EMPTY_PRICE)
+    mid = F.when(~empty, (F.col("ask_price_1") + F.col("bid_price_1")) / F.lit(2.0))
+    cancels = {name: (F.col("is_cancellation") == 1) & (F.col("direction") == side)
+               for name, side in (("n_buy_cancels", 1), ("n_sell_cancels", -1))}
+    runs = (with_ordinal(flagged, SERIES, "ordinal", "flagged_ordinal", bucket_size)
+            .groupBy(*SERIES, (F.col("ordinal") - F.col("flagged_ordinal")).alias("run"))
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                 F.min_by("time_s", "seq").alias("start_time_s"), F.max_by("time_s", "seq").alias("end_time_s"),
+                 F.count(F.lit(1)).alias("n_events"), *[F.count_if(c).alias(name) for name, c in cancels.items()],
+                 (F.max_by(mid, "seq") - F.min_by(mid, "seq")).alias("mid_change")))
+    return (with_ordinal(cut_lineage(runs), SERIES, "first_seq", "episode", bucket_size)
+            .select(*SERIES, (F.col("episode") + 1).cast("int").alias("episode"), "first_seq", "last_seq",
+                    "start_time_s", "end_time_s", "n_events", *cancels, "mid_change"))
+
+
+def spoofing_episodes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every burst of suspected spoofing with its time span, cancelling side and price move."""
+    episodes = spoofing_episodes_frame(*_load(spark, tables_dir))
+    return store_table(episodes, "spoofing_episodes", ["session_date"], out_dir).select(*episodes.columns)
+
+
 def burst_threshold_approx_frame(messages: DataFrame, snapshots: DataFrame, rows: int = BURST_ROWS,
                                  q: float = BURST_QUANTILE, accuracy: int = 1000) -> DataFrame:
     """Per series: exact ``n_events`` and a sketch-based 0.95 quantile of the burst count."""
@@ -381,6 +416,39 @@ def cluster_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regime_timeline(fit_book_regimes(*_load(spark, tables_dir)).rows)
 
 
+# ---------------------------------------------------------------- order outcomes
+
+def order_outcomes_frame(messages: DataFrame) -> DataFrame:
+    """One row per order: sizes entered, cancelled and executed, its lifetime and how it ended.
+
+    An order entered before the first message of its session has no entry time.
+    """
+    kinds = (NEW_ORDER, PARTIAL_CANCEL, FULL_CANCEL, EXECUTION)
+    events = distinct_events(messages.where(F.col("event_type").isin(*kinds))
+                             .select(*EVENT_KEY, "order_id", "event_type", "time_s", "size"))
+    kind = F.col("event_type")
+
+    def total(*codes: int) -> Column:
+        return F.coalesce(F.sum(F.when(kind.isin(*codes), F.col("size"))), F.lit(0)).cast("long")
+
+    entered = kind == NEW_ORDER
+    outcome = (F.when(F.count_if(kind == EXECUTION) > 0, F.lit("executed"))
+               .when(F.count_if(kind == FULL_CANCEL) > 0, F.lit("cancelled")).otherwise(F.lit("open")))
+    orders = events.groupBy(*SERIES, "order_id").agg(
+        total(NEW_ORDER).alias("entered_size"), total(PARTIAL_CANCEL, FULL_CANCEL).alias("cancelled_size"),
+        total(EXECUTION).alias("executed_size"),
+        F.min_by(F.when(entered, F.col("time_s")), F.when(entered, F.col("seq"))).alias("entry_time_s"),
+        F.max_by("time_s", "seq").alias("last_time_s"), outcome.alias("outcome"))
+    return orders.select(*SERIES, "order_id", "entered_size", "cancelled_size", "executed_size", "entry_time_s",
+                         (F.col("last_time_s") - F.col("entry_time_s")).alias("lifetime_s"), "outcome")
+
+
+def order_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow every order of a session from entry to execution or cancellation."""
+    orders = order_outcomes_frame(read_table(spark, tables_dir, "order_messages"))
+    return store_table(orders, "order_outcomes", ["session_date"], out_dir).select(*orders.columns)
+
+
 # ---------------------------------------------------------------- ingest
 
 def message_validity(messages: DataFrame) -> DataFrame:

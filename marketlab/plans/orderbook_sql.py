@@ -36,6 +36,43 @@ SELECT symbol, session_date, seq, event_type, is_cancellation, cancellation_coun
        CASE WHEN cancellation_count > threshold THEN 1 ELSE 0 END AS potential_spoofing
 FROM counted JOIN thresholds USING (symbol, session_date)"""
 
+SPOOFING_EPISODES_SQL = "WITH " + COUNTED_CTE + r""",
+numbered AS (
+  SELECT c.*, row_number() OVER (PARTITION BY symbol, session_date ORDER BY seq) AS position,
+         c.cancellation_count > t.threshold AS flagged
+  FROM counted c JOIN thresholds t USING (symbol, session_date)
+),
+runs AS (
+  SELECT *, position - row_number() OVER (PARTITION BY symbol, session_date ORDER BY seq) AS run,
+         CASE WHEN abs(ask_price_1) <> 9999999999 AND abs(bid_price_1) <> 9999999999
+              THEN (ask_price_1 + bid_price_1) / 2 END AS mid
+  FROM numbered WHERE flagged
+)
+SELECT symbol, session_date, row_number() OVER (PARTITION BY symbol, session_date ORDER BY min(seq))::INT AS episode,
+       min(seq) AS first_seq, max(seq) AS last_seq, arg_min(time_s, seq) AS start_time_s,
+       arg_max(time_s, seq) AS end_time_s, count(*) AS n_events,
+       count(*) FILTER (WHERE is_cancellation = 1 AND direction = 1) AS n_buy_cancels,
+       count(*) FILTER (WHERE is_cancellation = 1 AND direction = -1) AS n_sell_cancels,
+       arg_max_null(mid, seq) - arg_min_null(mid, seq) AS mid_change
+FROM runs GROUP BY symbol, session_date, run"""
+
+ORDER_OUTCOMES_SQL = r"""
+WITH events AS (SELECT DISTINCT * FROM order_messages WHERE event_type IN (1, 2, 3, 4)),
+orders AS (
+  SELECT symbol, session_date, order_id,
+         coalesce(sum(size) FILTER (WHERE event_type = 1), 0)::BIGINT AS entered_size,
+         coalesce(sum(size) FILTER (WHERE event_type IN (2, 3)), 0)::BIGINT AS cancelled_size,
+         coalesce(sum(size) FILTER (WHERE event_type = 4), 0)::BIGINT AS executed_size,
+         arg_min(time_s, seq) FILTER (WHERE event_type = 1) AS entry_time_s,
+         arg_max(time_s, seq) AS last_time_s,
+         CASE WHEN bool_or(event_type = 4) THEN 'executed' WHEN bool_or(event_type = 3) THEN 'cancelled'
+              ELSE 'open' END AS outcome
+  FROM events GROUP BY ALL
+)
+SELECT symbol, session_date, order_id, entered_size, cancelled_size, executed_size, entry_time_s,
+       last_time_s - entry_time_s AS lifetime_s, outcome
+FROM orders"""
+
 LARGE_PRICE_MOVES_SQL = "WITH " + COUNTED_CTE + r""",
 kept AS (SELECT * FROM aligned WHERE """ + _ALL_PRESENT + r"""),
 moved AS (

@@ -88,6 +88,17 @@ def test_timeline_gives_each_regime_its_share_of_a_bucket(spark):
         (0.0, 0, 3, 0.75), (0.0, 1, 1, 0.25), (300.0, 1, 1, 1.0)]
 
 
+def test_market_days_keep_days_without_news(spark):
+    one, two, three = (dt.date(2030, 1, d) for d in (1, 2, 3))
+    stocks = spark.createDataFrame([("AAAA", one, -0.03, 1), ("BBBB", one, math.inf, 0), ("CCCC", one, 0.01, 0),
+                                    ("AAAA", two, -math.inf, 1)], "symbol string, date date, ret double, panic_day int")
+    daily = spark.createDataFrame([(one, 5, -0.4, 1), (three, 2, 0.1, 0)],
+                                  "date date, n_headlines long, avg_sentiment double, negative_news int")
+    got = {r.date: tuple(r)[1:] for r in news.market_days(stocks, daily).collect()}
+    assert got == {one: (3, 1, pytest.approx(1 / 3), pytest.approx(-0.01), 5, -0.4, 1),
+                   two: (1, 1, 1.0, None, 0, None, None)}
+
+
 def test_news_model_keeps_changes_from_zero_volume(spark):
     days = [dt.date(2030, 1, d) for d in (1, 2, 3)]
     columns = "symbol string, date date, open double, high double, low double, close double, adj_close double, volume long"
