@@ -10,11 +10,13 @@ algorithm runs on all groups together:
   uses weighted sampling keys ``ln(u) / d2`` (Efraimidis and Spirakis), so every
   pick is a mergeable ``max_by`` aggregate: no group is ever gathered in one task.
 * **Lloyd iterations** join points to their group's centres, assign the nearest
-  centre and average per (group, cluster).  Only the partial aggregates are
-  shuffled.  A group leaves the loop when none of its points changes cluster, so every point is
-  nearest to the mean of its own cluster.
+  centre and average per (group, cluster).  A group leaves the loop when none of its
+  points changes cluster, so every point is nearest to the mean of its own cluster.
 
-Ties go to the lowest cluster number.  A cluster that loses all its points is
+A group may hold a large share of all points, so its points are dealt into parts of about
+``PART_ROWS`` rows, and its centres are joined to each part: no task reads a whole group.
+
+Ties go to the cluster found first.  A cluster that loses all its points is
 dropped, so a group with fewer than ``k`` distinct points gets fewer clusters.
 """
 
@@ -24,10 +26,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, temporary_cuts
+
+PART_ROWS = 1 << 20
 
 
 @dataclass
@@ -39,138 +43,111 @@ class KMeansResult:
     iterations: int
 
 
-def _cname(c: int, f: str) -> str:
-    return f"__c{c}_{f}"
+def _centre(c: int, f: str, of: str = "c") -> str:
+    return f"__{of}{c}_{f}"
 
 
-def _sq_dist(features: Sequence[str], c: int) -> Column:
-    total = None
-    for f in features:
-        term = (F.col(f) - F.col(_cname(c, f))) * (F.col(f) - F.col(_cname(c, f)))
-        total = term if total is None else total + term
-    return total
+def _sq_dist(features: Sequence[str], c: int, of: str = "c") -> Column:
+    gaps = [F.col(f) - F.col(_centre(c, f, of)) for f in features]
+    return reduce(Column.__add__, [g * g for g in gaps])
 
 
-def _nearest(features: Sequence[str], k: int) -> Column:
+def _nearest_sq_dist(features: Sequence[str], k: int) -> Column:
     d = [_sq_dist(features, c) for c in range(k)]
+    return F.least(*d) if k > 1 else d[0]
+
+
+def _nearest(features: Sequence[str], k: int, of: str = "c") -> Column:
+    d = [_sq_dist(features, c, of) for c in range(k)]
     best = F.least(*d) if k > 1 else d[0]
-    out = None
-    for c in range(k - 1, -1, -1):
-        cond = d[c] == best
-        out = F.when(cond, F.lit(c)) if out is None else F.when(cond, F.lit(c)).otherwise(out)
-    return out
+    return F.coalesce(*[F.when(d[c] == best, F.lit(c)) for c in range(k)])
 
 
-def _uniform(seed: int, salt: int, id_cols: Sequence[str]) -> Column:
-    """A seeded pseudo-random number in (0, 1) computed from the row's identity."""
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in id_cols])
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+def _for_each_part(centers: DataFrame) -> DataFrame:
+    """The centres of a group once for each part of its points."""
+    return centers.withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))).drop("__parts")
+
+
+def _in_order(features: Sequence[str], k: int, order_by: Sequence[str]) -> Column:
+    """The clusters that have points, in ascending order of their centres' ``order_by``."""
+    centres = F.array(*[F.struct(*[F.col(_centre(c, f)).alias(f) for f in order_by], F.lit(c).alias("c"),
+                                 F.col(_centre(c, features[0])).isNotNull().alias("used")) for c in range(k)])
+    return F.transform(F.array_sort(F.filter(centres, lambda x: x["used"])), lambda x: x["c"])
 
 
 def grouped_kmeans(points: DataFrame, keys: Sequence[str], features: Sequence[str], k: int = 3,
-                   seed: int = 42, id_cols: Sequence[str] | None = None) -> KMeansResult:
+                   seed: int = 42, id_cols: Sequence[str] | None = None, order_by: Sequence[str] = (),
+                   part_rows: int = PART_ROWS) -> KMeansResult:
     """Cluster ``points`` into up to ``k`` clusters separately within each group of ``keys``.
 
     ``features`` must be non-null doubles (already scaled as wanted).
     ``id_cols`` identify a row for the seeded draws (default: every column), so
-    the result does not depend on partitioning.
+    the result does not depend on partitioning.  Clusters are numbered from 0 in
+    ascending order of their centres' ``order_by`` features.
     """
     keys, features = list(keys), list(features)
     id_cols = list(id_cols) if id_cols else list(points.columns)
-    pts = cut_lineage(points)
-    fstruct = F.struct(*[F.col(f).alias(f) for f in features])
-
-    # k-means++ seeding with mergeable aggregates.
-    first = (pts.groupBy(*keys)
-             .agg(F.min_by(fstruct, F.xxhash64(F.lit(seed), F.lit(0), *[F.col(c) for c in id_cols])).alias("__p")))
-    centers = first.select(*keys, *[F.col("__p")[f].alias(_cname(0, f)) for f in features])
-    for c in range(1, k):
-        for later in range(c, k):
-            for f in features:
-                centers = centers.withColumn(_cname(later, f), F.lit(None).cast("double"))
-        joined = pts.join(centers, keys, "inner")
-        d2 = F.least(*[_sq_dist(features, j) for j in range(c)]) if c > 1 else _sq_dist(features, 0)
-        key = F.when(d2 > 0, F.log(_uniform(seed, c, id_cols)) / d2)
-        pick = joined.groupBy(*keys).agg(F.max_by(fstruct, key).alias("__p"))
-        centers = centers.drop(*[_cname(j, f) for j in range(c, k) for f in features])
-        centers = (centers.join(pick, keys, "left")
-                   .select(*keys, *[_cname(j, f) for j in range(c) for f in features],
-                           *[F.col("__p")[f].alias(_cname(c, f)) for f in features]))
-        centers = cut_lineage(centers)
-
-    # The state holds one row per group: the centres to assign by and the
-    # previous ones.  Each iteration assigns every point under both in one
-    # pass, averages per (group, cluster) -- only partial aggregates are
-    # shuffled -- and stores the next state, so an iteration reads nothing
-    # but the points and the last stored state.
-    prev_of = {_cname(c, f): f"__p{c}_{f}" for c in range(k) for f in features}
-    state = centers.select(*keys, *prev_of, *[F.col(a).alias(b) for a, b in prev_of.items()])
-    iterations = 0
-    finished = []
-    while True:
-        iterations += 1
-        step = (pts.join(state, keys, "inner")
-                .select(*keys, *features, _nearest(features, k).alias("cluster"),
-                        _nearest_prefixed(features, k).alias("__prev"))
-                .groupBy(*keys, "cluster")
-                .agg(*[F.avg(f).alias(f) for f in features],
-                     F.count_if(F.col("cluster") != F.col("__prev")).alias("__changed")))
-        wide = step.groupBy(*keys).agg(
-            *[F.max(F.when(F.col("cluster") == c, F.col(f))).alias(_cname(c, f)) for c in range(k) for f in features],
-            F.sum("__changed").alias("__changed"))
-        following = cut_lineage(wide.join(state.select(*keys, *[F.col(a).alias(b) for a, b in prev_of.items()]),
-                                          keys, "inner"))
-        # On the first pass the previous centres equal the current ones, so
-        # nothing can change; from the second on, no change means a fixed point
-        # and the centres assigned by are the means of their own clusters.  Such
-        # groups leave the loop, and later passes join the points of the others only.
-        if iterations > 1:
-            finished.append(following.where(F.col("__changed") == 0)
-                            .select(*keys, *[F.col(b).alias(a) for a, b in prev_of.items()]))
-            following = following.where(F.col("__changed") > 0)
-        state = following.drop("__changed")
-        if state.isEmpty():
-            break
-
-    current = cut_lineage(reduce(DataFrame.unionByName, finished)) if finished else state.select(*keys, *prev_of)
-    assigned = pts.join(current, keys, "inner").withColumn("cluster", _nearest(features, k))
-    assigned = assigned.drop(*[_cname(c, f) for c in range(k) for f in features])
-    return KMeansResult(assigned=assigned, centers=current, iterations=iterations)
-
-
-def _nearest_prefixed(features: Sequence[str], k: int) -> Column:
-    def dist(c: int) -> Column:
-        total = None
-        for f in features:
-            p = F.col(f"__p{c}_{f}")
-            term = (F.col(f) - p) * (F.col(f) - p)
-            total = term if total is None else total + term
-        return total
-    d = [dist(c) for c in range(k)]
-    best = F.least(*d) if k > 1 else d[0]
-    out = None
-    for c in range(k - 1, -1, -1):
-        cond = d[c] == best
-        out = F.when(cond, F.lit(c)) if out is None else F.when(cond, F.lit(c)).otherwise(out)
-    return out
-
-
-def long_centers(centers: DataFrame, keys: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
-    """Wide centres -> rows ``(keys, cluster, features)``, leaving out dropped clusters."""
-    parts = [F.struct(F.lit(c).alias("cluster"), *[F.col(_cname(c, f)).alias(f) for f in features])
-             for c in range(k)]
-    out = centers.select(*keys, F.explode(F.array(*parts)).alias("__c")).select(*keys, "__c.*")
-    return out.where(F.col(features[0]).isNotNull())
-
-
-def renumber_clusters(assigned: DataFrame, centers: DataFrame, keys: Sequence[str],
-                      features: Sequence[str], k: int, order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Renumber clusters 0.. per group in ascending order of the centre's ``order_by`` features."""
-    keys = list(keys)
-    lc = long_centers(centers, keys, features, k)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order_by], "cluster")
-    mapping = lc.withColumn("__new", (F.row_number().over(w) - 1).cast("int"))
-    out = (assigned.join(mapping.select(*keys, "cluster", "__new"), [*keys, "cluster"], "inner")
-           .withColumn("cluster", F.col("__new")).drop("__new"))
-    new_centers = mapping.withColumn("cluster", F.col("__new")).drop("__new")
-    return out, new_centers
+    by_part = [*keys, "__part"]
+
+    def row_hash(salt: int) -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(salt), *id_cols)
+
+    def uniform(salt: int) -> Column:
+        return (F.pmod(row_hash(salt), F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+    with temporary_cuts() as keep:
+        given = cut_lineage(points)
+        centers = cut_lineage(given.groupBy(*keys).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(part_rows)).cast("int").alias("__parts"),
+            *[F.min_by(f, row_hash(0)).alias(_centre(0, f)) for f in features]))
+        pts = keep(given.join(centers.select(*keys, "__parts"), keys)
+                   .withColumn("__part", F.pmod(row_hash(k), F.col("__parts")).cast("int")).drop("__parts"))
+
+        # k-means++ seeding with mergeable aggregates.
+        for c in range(1, k):
+            away = _nearest_sq_dist(features, c)
+            draw = F.when(away > 0, F.log(uniform(c)) / away)
+            pick = (pts.join(_for_each_part(centers), by_part).groupBy(*keys)
+                    .agg(*[F.max_by(f, draw).alias(_centre(c, f)) for f in features]))
+            centers = cut_lineage(centers.join(pick, keys, "left"))
+
+        # The state holds one row per group: the centres to assign by and the
+        # previous ones.  Each iteration assigns every point under both in one
+        # pass and stores the next state, so it reads nothing but the points and
+        # the last state.
+        names = [(_centre(c, f), _centre(c, f, "p")) for c in range(k) for f in features]
+        as_previous = [F.col(now).alias(before) for now, before in names]
+        state = centers.select("*", *as_previous)
+        iterations = 0
+        finished = []
+        while True:
+            iterations += 1
+            means = (pts.join(_for_each_part(state), by_part)
+                     .select(*keys, *features, _nearest(features, k).alias("cluster"),
+                             _nearest(features, k, "p").alias("__before"))
+                     .groupBy(*keys, "cluster")
+                     .agg(*[F.avg(f).alias(f) for f in features],
+                          F.count_if(F.col("cluster") != F.col("__before")).alias("__changed")))
+            following = means.groupBy(*keys).agg(
+                *[F.max(F.when(F.col("cluster") == c, F.col(f))).alias(_centre(c, f)) for c in range(k) for f in features],
+                F.sum("__changed").alias("__changed"))
+            following = cut_lineage(following.join(state.select(*keys, "__parts", *as_previous), keys))
+            # On the first pass the previous centres equal the current ones, so
+            # nothing can change; from the second on, no change means a fixed point
+            # and the centres assigned by are the means of their own clusters.  Such
+            # groups leave the loop, and later passes join the points of the others only.
+            if iterations > 1:
+                finished.append(following.where(F.col("__changed") == 0)
+                                .select(*keys, "__parts", *[F.col(before).alias(now) for now, before in names]))
+                following = following.where(F.col("__changed") > 0)
+            state = following.drop("__changed")
+            if state.isEmpty():
+                break
+
+        found = reduce(DataFrame.unionByName, finished) if finished else state.select(*centers.columns)
+        found = keep(found.withColumn("__order", _in_order(features, k, order_by)))
+
+    place = F.array_position("__order", _nearest(features, k)) - 1
+    assigned = (pts.join(_for_each_part(found), by_part).withColumn("cluster", place.cast("int"))
+                .drop("__part", "__order", *[now for now, _ in names]))
+    return KMeansResult(assigned=assigned, centers=found.drop("__parts", "__order"), iterations=iterations)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import flag, ratio_change, safe_ratio
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, temporary_cuts
 from marketlab.sources.sinks import merge_into, read_stored, store_table
 from marketlab.sources.tables import read_table
 
@@ -83,6 +83,7 @@ def load_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return store_table(clean.select(*BAR_COLUMNS), "daily_bars", ["symbol"], out_dir).select(*BAR_COLUMNS)
 
 
+@temporary_cuts()
 def merge_daily_bars(spark: SparkSession, batch: DataFrame, out_dir: str | None = None) -> None:
     """Merge a new batch of raw bars into the stored tables by (symbol, date).
 

@@ -18,7 +18,7 @@ from marketlab.functions.columns import flag
 from marketlab.operators.metrics import classification_report
 from marketlab.operators.split import with_split
 from marketlab.operators.stats import standardize
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, temporary_cuts
 from marketlab.sources.sinks import store_table, table_path, with_reason
 from marketlab.sources.tables import read_table
 
@@ -111,6 +111,7 @@ def predict_linear(model, scored: DataFrame) -> DataFrame:
                       flag(p1 >= F.lit(0.5)).alias("prediction"))
 
 
+@temporary_cuts()
 def binary_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the linear classifier, store the model, loss curve and test accuracy; predict test rows."""
     model, _, test = fit_linear_classifier(_training(spark, tables_dir))
@@ -151,6 +152,7 @@ def fit_forest(rows: DataFrame, test_fraction: float = FOREST_TEST_FRACTION, see
     return model, test
 
 
+@temporary_cuts()
 def forest_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a 100-tree forest, store its per-class report and predict the held-out rows."""
     model, test = fit_forest(_training(spark, tables_dir))

@@ -24,7 +24,7 @@ from marketlab.functions.sentiment import (AFTER_BUT, BEFORE_BUT, NEGATION_FACTO
 from marketlab.operators.metrics import classification_report
 from marketlab.operators.split import with_split
 from marketlab.plans.bars import panic_days_frame
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, temporary_cuts
 from marketlab.sources.sinks import store_table
 from marketlab.sources.tables import read_table
 
@@ -214,6 +214,7 @@ def market_news_days(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return store_table(days, "market_news_days", None, out_dir)
 
 
+@temporary_cuts()
 def panic_news_model(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42,
                      trees: int = 100, max_depth: int = 10, out_dir: str | None = None) -> DataFrame:
     """Predict negative-news days from return and volume change; return the per-class report.

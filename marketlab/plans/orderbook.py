@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import flag
-from marketlab.operators.kmeans import grouped_kmeans, renumber_clusters
+from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.operators.positional import DEFAULT_BUCKET, previous_value, rolling_sum, with_ordinal
 from marketlab.operators.quantiles import quantiles_from_histogram, value_histogram
 from marketlab.operators.silhouette import euclidean_silhouettes
 from marketlab.operators.stats import correlation_matrix, standardize
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, stored_result, temporary_cuts
 from marketlab.sources.sinks import store_table, with_reason
 from marketlab.sources.tables import read_table
 
@@ -179,6 +179,7 @@ def spoofing_screen_frame(messages: DataFrame, snapshots: DataFrame, rows: int =
                     "spoofing_threshold", "potential_spoofing"))
 
 
+@temporary_cuts()
 def spoofing_screen(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag order events inside unusually dense cancellation bursts; stored by session_date."""
     messages, snapshots = _load(spark, tables_dir)
@@ -194,6 +195,7 @@ def spoofing_summary_frame(messages: DataFrame, snapshots: DataFrame, rows: int
     return burst_summary(counted, q)
 
 
+@stored_result
 def spoofing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and session: aligned events, burst threshold and flagged events."""
     return spoofing_summary_frame(*_load(spark, tables_dir))
@@ -225,6 +227,7 @@ def spoofing_episodes_frame(messages: DataFrame, snapshots: DataFrame, rows: int
                     "start_time_s", "end_time_s", "n_events", *cancels, "mid_change"))
 
 
+@temporary_cuts()
 def spoofing_episodes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every burst of suspected spoofing with its time span, cancelling side and price move."""
     episodes = spoofing_episodes_frame(*_load(spark, tables_dir))
@@ -243,6 +246,7 @@ def burst_threshold_approx_frame(messages: DataFrame, snapshots: DataFrame, rows
                  .alias("approx_threshold")))
 
 
+@stored_result
 def burst_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate burst thresholds per session for feeds too large for exact quantiles."""
     return burst_threshold_approx_frame(*_load(spark, tables_dir))
@@ -271,6 +275,7 @@ def book_feature_correlation_frame(messages: DataFrame, snapshots: DataFrame, ro
     return correlation_matrix(feats, SERIES, FEATURES)
 
 
+@stored_result
 def book_feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation between the order-book clustering features, per session."""
     return book_feature_correlation_frame(*_load(spark, tables_dir))
@@ -308,11 +313,10 @@ def fit_book_regimes(messages: DataFrame, snapshots: DataFrame, k: int = 3, seed
     scaled = standardize(base, SERIES, FEATURES, suffix="__z")
     for f in FEATURES:
         scaled = scaled.withColumnRenamed(f + "__z", f"z_{f}")
-    fit = grouped_kmeans(scaled, SERIES, zcols, k=k, seed=seed, id_cols=EVENT_KEY)
-    assigned, centers = renumber_clusters(fit.assigned, fit.centers, SERIES, zcols, k,
-                                          order_by=["z_cancellation_count", *zcols])
-    out = assigned.withColumn("cancellation_count", F.col("cancellation_count").cast("long"))
-    return BookRegimes(rows=out, centers=centers, iterations=fit.iterations)
+    fit = grouped_kmeans(scaled, SERIES, zcols, k=k, seed=seed, id_cols=EVENT_KEY,
+                         order_by=["z_cancellation_count", "z_bid_price_1", "z_ask_price_1", "z_bid_size_1", "z_ask_size_1"])
+    out = fit.assigned.withColumn("cancellation_count", F.col("cancellation_count").cast("long"))
+    return BookRegimes(rows=out, centers=fit.centers, iterations=fit.iterations)
 
 
 REGIME_COLUMNS = [*EVENT_KEY, "cancellation_count", "potential_spoofing", "large_price_movement", "cluster"]
@@ -345,6 +349,7 @@ def cluster_count_correlation(regime_rows: DataFrame) -> DataFrame:
                         F.when((spread[0] > 0) & (spread[1] > 0), r).alias("r"))
 
 
+@stored_result
 def book_cluster_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session: whether the book regimes separate calm from cancel-heavy trading."""
     return cluster_count_correlation(fit_book_regimes(*_load(spark, tables_dir)).rows)
@@ -365,6 +370,7 @@ def quotes_by_cluster(regime_rows: DataFrame, bins: int = 10) -> DataFrame:
     return out.groupBy(*SERIES, "cluster", "bin_bid", "bin_ask", "bid_from", "ask_from").agg(F.sum("n").alias("n"))
 
 
+@stored_result
 def book_quotes_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned best quotes within each book regime per session."""
     return quotes_by_cluster(fit_book_regimes(*_load(spark, tables_dir)).rows)
@@ -386,6 +392,7 @@ def regime_timeline(regime_rows: DataFrame, bucket_seconds: float = 300.0) -> Da
             .drop("__total"))
 
 
+@temporary_cuts()
 def book_regimes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster each session's book rows into regimes and store the rows and their reports.
 
@@ -401,16 +408,19 @@ def book_regimes(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return stored.select(*REGIME_COLUMNS)
 
 
+@stored_result
 def book_cluster_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session and regime: totals of potential-spoofing and large bid-move flags."""
     return cluster_flag_totals(fit_book_regimes(*_load(spark, tables_dir)).rows)
 
 
+@stored_result
 def book_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session: how well the three book regimes separate (silhouette scores)."""
     return regime_silhouettes(fit_book_regimes(*_load(spark, tables_dir)).rows)
 
 
+@stored_result
 def cluster_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presence of each book regime per five-minute bucket of session time."""
     return regime_timeline(fit_book_regimes(*_load(spark, tables_dir)).rows)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, temporary_cuts
 from marketlab.sources.sinks import store_table
 from marketlab.sources.tables import read_table
 
@@ -214,6 +214,7 @@ def best_portfolios(spark: SparkSession, tables_dir: str, k: int = BEST_K) -> Da
                                        mask_bits(F.col("mask"), F.col("n")).alias("bits"), "cost")
 
 
+@temporary_cuts()
 def portfolio_selection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick the cheapest subset of every valid problem; quarantine invalid problems; store choices."""
     assets = read_table(spark, tables_dir, "portfolio_assets")

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import nan_to_null
-from marketlab.operators.kmeans import grouped_kmeans, renumber_clusters
+from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.operators.quantiles import value_histogram
 from marketlab.operators.stats import correlation_matrix, describe_columns, missing_counts, pearson, standardize
+from marketlab.session import stored_result, temporary_cuts
 from marketlab.sources.sinks import store_table
 from marketlab.sources.tables import read_table
 
@@ -213,6 +214,7 @@ def series_pair_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_distribution(complete_rows(_aligned(spark, tables_dir)), ["workbook"])
 
 
+@stored_result
 def series_pairs_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same counts within each regime; all regimes of a workbook share its bins."""
     assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))
@@ -240,12 +242,12 @@ def fit_series_regimes(aligned: DataFrame, k: int = 3, seed: int = 42):
     zcols = [f"z_{c}" for c in VALUES]
     for c in VALUES:
         scaled = scaled.withColumnRenamed(c + "__z", f"z_{c}")
-    fit = grouped_kmeans(scaled, ["workbook"], zcols, k=k, seed=seed, id_cols=[*ALIGNED])
-    assigned, centers = renumber_clusters(fit.assigned, fit.centers, ["workbook"], zcols, k,
-                                          order_by=["z_price", "z_oni_change", "z_cons"])
-    return assigned, centers
+    fit = grouped_kmeans(scaled, ["workbook"], zcols, k=k, seed=seed, id_cols=[*ALIGNED],
+                         order_by=["z_price", "z_oni_change", "z_cons"])
+    return fit.assigned, fit.centers
 
 
+@temporary_cuts()
 def series_regimes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster every workbook's complete rows into three regimes; store per-regime density and trend."""
     assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))
@@ -281,12 +283,14 @@ def trend_by_cluster(regimes: DataFrame, x: str = "oni_change", y: str = "price"
                         se_slope.alias("se_slope"), se_intercept.alias("se_intercept"))
 
 
+@stored_result
 def series_trend_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend of price on index change within each regime of each workbook."""
     assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))
     return trend_by_cluster(assigned)
 
 
+@stored_result
 def series_density_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kernel density of each series within each regime of each workbook."""
     assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))

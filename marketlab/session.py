@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "marketlab.output.dir"
 
@@ -68,7 +72,11 @@ def join_path(root: str, *parts: str) -> str:
     return out
 
 
-def cut_lineage(df):
+# Where the innermost open ``temporary_cuts`` block notes the folders made inside it.
+_made: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made", default=None)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the reliable checkpoint folder and return it read back.
 
     One job computes and writes the rows; every later use reads the stored
@@ -78,5 +86,43 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = join_path(checkpoint_dir(spark), "cuts", uuid.uuid4().hex)
+    made = _made.get()
+    if made is not None:
+        made.append((spark, path))
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_cuts() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what ``cut_lineage`` stores inside the block, or decorated function, when it ends.
+
+    Nothing lazy that reads those rows may leave the block, but for what the given
+    function stores: it is ``cut_lineage`` for the block around this one.
+    """
+    outer, made = _made.get(), []
+
+    def keep(df: DataFrame) -> DataFrame:
+        _made.set(outer)
+        try:
+            return cut_lineage(df)
+        finally:
+            _made.set(made)
+
+    _made.set(made)
+    try:
+        yield keep
+    finally:
+        _made.set(outer)
+        for spark, path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs with a small result: store it, and delete the intermediates it was made from."""
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        with temporary_cuts() as keep:
+            return keep(job(*args, **kwargs))
+    return run

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from marketlab.session import cut_lineage, join_path, output_root
+from marketlab.session import cut_lineage, join_path, output_root, temporary_cuts
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -56,6 +56,7 @@ def _without_markers(table: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return table.na.drop("all", subset=[c for c in table.columns if c not in partition_by])
 
 
+@temporary_cuts()
 def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
                out_dir: str | None = None, deletes: DataFrame | None = None) -> None:
     """Upsert ``batch`` into stored table ``name`` by ``keys``.

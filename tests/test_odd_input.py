@@ -123,6 +123,15 @@ def test_groups_need_different_numbers_of_passes(spark):
         assert all(abs(r.x - means[r.cluster]) <= min(abs(r.x - m) for m in means.values()) + 1e-12 for r in found if r.g == g)
 
 
+def test_dealing_a_group_into_parts_changes_no_cluster(spark):
+    random.seed(4)
+    points = spark.createDataFrame([("g", i, random.random(), random.random()) for i in range(300)],
+                                   "g string, id long, x double, y double")
+    whole, parts = ({r.id: r.cluster for r in grouped_kmeans(points, ["g"], ["x", "y"], id_cols=["id"], order_by=["x", "y"],
+                                                             part_rows=n).assigned.collect()} for n in (1000, 7))
+    assert len(whole) == 300 and whole == parts
+
+
 def test_regime_correlation_and_quotes(spark):
     rows = [("S", dt.date(2031, 1, 1), c, n, bid, 10) for c, n, bid in ((2, 1, 0), (2, 1, 5), (0, 4, 10), (1, 9, 10))]
     frame = spark.createDataFrame(rows, "symbol string, session_date date, cluster int, cancellation_count long, bid_price_1 long, ask_price_1 long")
