@@ -77,10 +77,10 @@ def panic_flags(returns: DataFrame, ret_below: float = PANIC_RETURN,
 # ---------------------------------------------------------------- jobs
 
 def load_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest raw bars: store clean bars by symbol and quarantine restated pairs."""
-    clean, conflicts = split_bars(read_table(spark, tables_dir, "daily_bars"))
-    store_table(conflicts, "daily_bars_quarantine", ["symbol"], out_dir)
-    return store_table(clean.select(*BAR_COLUMNS), "daily_bars", ["symbol"], out_dir).select(*BAR_COLUMNS)
+    """Merge raw bars into the stored tables by (symbol, date); return the clean bars among them."""
+    raw = read_table(spark, tables_dir, "daily_bars")
+    merge_daily_bars(spark, raw, out_dir)
+    return clean_bars(raw).select(*BAR_COLUMNS)
 
 
 @temporary_cuts()

@@ -21,19 +21,12 @@ from marketlab.plans import bars as bars_plan
 from marketlab.plans import filings as filings_plan
 from marketlab.plans import news as news_plan
 from marketlab.plans import orderbook as book_plan
-from marketlab.session import checkpoint_dir, cut_lineage, join_path
+from marketlab.session import checkpoint_dir, cut_lineage, join_path, temporary_cuts
 from marketlab.sources.sinks import merge_into, read_stored
+from marketlab.sources.tables import SCHEMAS
 
-PAYLOAD_SCHEMA = ("payload_id bigint, query string, start_datetime string, end_datetime string, "
-                  "fetched_at timestamp, status int, body string")
-BAR_SCHEMA = "symbol string, date date, close double, adj_close double, volume bigint"
-EVENT_SCHEMA = ("symbol string, session_date date, seq bigint, time_s double, event_type int, order_id bigint, "
-                "size bigint, price bigint, direction int, recv_ts timestamp")
-SNAPSHOT_SCHEMA = ", ".join(["symbol string", "session_date date", "seq bigint"]
-                            + [f"{c} bigint" for c in book_plan.SNAPSHOT_COLUMNS[3:]])
 PANIC_SCHEMA = "symbol string, date date, ret double, volume_change double, panic_day int"
 FILING_SCHEMA = "symbol string, accession_no string, filing_date date, form_type string, eps double"
-HEADLINE_BUCKETS = 64
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -61,19 +54,21 @@ def maintain_headlines(spark: SparkSession, source_dir: str, out_dir: str | None
     parsed into headline rows that are upserted by (payload_id,
     article_index); failed or unparseable responses are upserted into the
     quarantine by payload_id.  No day is ever closed: a response fetched weeks
-    late simply adds its headlines.
+    late simply adds its headlines.  Both tables are partitioned by month, so a
+    batch rewrites the months it has news of and no others.
     """
-    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
+    reader = spark.readStream.schema(SCHEMAS["news_payloads"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
 
+    @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = news_plan.split_payloads(batch)
-        good = cut_lineage(good.withColumn("bucket", F.pmod(F.col("payload_id"), F.lit(HEADLINE_BUCKETS))))
-        merge_into(good, "headlines_stream", ["bucket", *news_plan.HEADLINE_KEY], ["bucket"], out_dir)
-        bad = bad.withColumn("bucket", F.pmod(F.col("payload_id"), F.lit(HEADLINE_BUCKETS)))
-        merge_into(bad, "headlines_stream_quarantine", ["bucket", "payload_id"], ["bucket"], out_dir)
+        good = cut_lineage(good.withColumn("month", F.date_format("date", "yyyyMM").cast("int")))
+        merge_into(good, "headlines_stream", ["month", *news_plan.HEADLINE_KEY], ["month"], out_dir)
+        bad = bad.withColumn("month", F.date_format("fetched_at", "yyyyMM").cast("int"))
+        merge_into(bad, "headlines_stream_quarantine", ["month", "payload_id"], ["month"], out_dir)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "headlines", checkpoint), "headlines")
     table = read_stored(spark, "headlines_stream", out_dir)
@@ -96,16 +91,17 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
     batch touched are re-derived from its clean history and upserted, so a late
     bar also fixes the flag of the bar after it.
     """
-    reader = spark.readStream.schema(BAR_SCHEMA)
+    reader = spark.readStream.schema(SCHEMAS["daily_bars"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
 
+    @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
         touched = batch.select("symbol").distinct()
         bars_plan.merge_daily_bars(spark, batch, out_dir)
-        clean = read_stored(spark, "daily_bars", out_dir, BAR_SCHEMA, ["symbol"])
+        clean = read_stored(spark, "daily_bars", out_dir, SCHEMAS["daily_bars"], ["symbol"])
         history = clean.join(touched, "symbol", "left_semi")
         fresh = cut_lineage(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
         stored = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["symbol"])
@@ -142,6 +138,7 @@ def maintain_filings(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     stream = read_submission_stream(spark, root, files_per_batch)
 
+    @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept, bad = filings_plan.split_filings(batch)
         # A submission may land in several folders of one batch.
@@ -177,14 +174,15 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
             r = r.option("maxFilesPerTrigger", files_per_batch)
         return r.parquet(path)
 
-    events = reader(EVENT_SCHEMA, events_dir)
-    snaps = reader(SNAPSHOT_SCHEMA, snapshots_dir)
+    events = reader(SCHEMAS["order_messages"], events_dir)
+    snaps = reader(SCHEMAS["book_snapshots"], snapshots_dir)
     event_struct = F.struct(*book_plan.EVENT_COLUMNS[3:])
     snap_struct = F.struct(*book_plan.SNAPSHOT_COLUMNS[3:])
     tagged = (events.select(F.lit("event").alias("kind"), *book_plan.EVENT_KEY, event_struct.alias("event"))
               .unionByName(snaps.select(F.lit("snapshot").alias("kind"), *book_plan.EVENT_KEY,
                                         snap_struct.alias("snapshot")), allowMissingColumns=True))
 
+    @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
         new_events = (batch.where(F.col("kind") == "event")

@@ -6,8 +6,9 @@ import math
 import numpy as np
 import pytest
 
-from marketlab.plans import labelled, news, orderbook, series
+from marketlab.plans import bars, labelled, news, orderbook, series
 from marketlab.sources.sinks import read_stored
+from marketlab.sources.tables import SCHEMAS, read_table
 
 
 def test_linear_classifier_beats_the_usual_label(spark, sf001, out_dir):
@@ -102,12 +103,30 @@ def test_market_days_keep_days_without_news(spark):
 def test_news_model_keeps_changes_from_zero_volume(spark):
     days = [dt.date(2030, 1, d) for d in (1, 2, 3)]
     columns = "symbol string, date date, open double, high double, low double, close double, adj_close double, volume long"
-    bars = spark.createDataFrame([("AAAA", d, 9.0, 9.0, 9.0, 9.0 + i, 9.0 + i, v) for i, (d, v) in enumerate(zip(days, (5, 0, 7)))], columns)
+    raw = spark.createDataFrame([("AAAA", d, 9.0, 9.0, 9.0, 9.0 + i, 9.0 + i, v) for i, (d, v) in enumerate(zip(days, (5, 0, 7)))], columns)
     daily = spark.createDataFrame([(d, 1) for d in days], "date date, negative_news int")
-    changes = {r.date: r.volume_change for r in news.panic_news_features(bars, daily).collect()}
+    changes = {r.date: r.volume_change for r in news.panic_news_features(raw, daily).collect()}
     assert changes[days[1]] == -1.0 and math.isfinite(changes[days[2]]) and changes[days[2]] > 1e6
 
 
+def test_news_model_reports_on_every_held_out_row(spark, odd, out_dir):
+    daily = news.daily_news_sentiment(spark, odd)
+    n = news.panic_news_features(read_table(spark, odd, "daily_bars"), daily).count()
+    report = {r.metric_row: r for r in news.panic_news_model(spark, odd, trees=5, out_dir=out_dir).collect()}
+    rows = read_stored(spark, "panic_news_predictions", out_dir).toPandas()
+    assert len(rows) == report["accuracy"].support == math.ceil(0.2 * n)
+    assert report["accuracy"].f1 == pytest.approx((rows.prediction == rows.label).mean())
+    assert report["1"].support == rows.label.sum()
+    found = ((rows.prediction == 1) & (rows.label == 1)).sum()
+    assert report["1"].recall == pytest.approx(found / max(rows.label.sum(), 1))
+
+
+def test_ingested_bars_are_the_same_when_run_again(spark, odd, out_dir):
+    once, again = (sorted(map(str, bars.load_daily_bars(spark, odd, out_dir).collect())) for _ in range(2))
+    stored = read_stored(spark, "daily_bars", out_dir, SCHEMAS["daily_bars"], ["symbol"])
+    assert once == again == sorted(map(str, stored.select(*bars.BAR_COLUMNS).collect()))
+
+
 def test_sketched_summary_is_near_the_exact_one(spark, sf001):
     exact, sketched = (sorted(map(tuple, f(spark, sf001).collect()), key=lambda r: r[:2])
                        for f in (series.series_summary, series.series_summary_approx))
