@@ -16,9 +16,6 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run in local mode, where a private folder is shared storage enough.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlab-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
