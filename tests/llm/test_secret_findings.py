@@ -49,6 +49,22 @@ def test_masked_texts_keep_everything_else(spark):
             assert r.text == before
 
 
+def test_whole_secrets_of_every_kind_are_masked(spark):
+    # Made up for the test: values, key forms and key blocks that were never in use.
+    body = "\n".join("MIIEabcd+/" * 6 for _ in range(3))
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\nQm9n==\n-----END RSA PRIVATE KEY-----"
+    secret = {1: ('password = "', "correcthorsebattery", '"'), 2: ("password=", "hunter2", ""), 3: ("password=", "Tr0ub4dor&3x", ","),
+              4: ("use ", "ghp_" + "aB3" * 12, ""), 5: ("use ", "sk_live_" + "aB3" * 8, "."), 6: ("", block, ""),
+              7: ('{"db1_password":"', "it's a long; way", '"}'), 8: ("PWD: ", "48151623", ""), 9: ("", block[:150], "")}
+    plain = {20: "the secret: be kind to all", 21: "password = get_password() here", 22: "token = None here", 23: "tokens: 12000000 in all",
+             24: "password=[SECRET] here", 25: "api_key: ${API_KEY} here"}
+    rows = [(i, f"Ünder {a}{v}{b}" + (" and more" if i != 9 else ""), None) for i, (a, v, b) in secret.items()] + [(i, t, None) for i, t in plain.items()]
+    rows += [(i + 1000, t, None) for i, t, _ in made_up(600)] + [(30, "pwd=a1 data1 a1", None), (31, "pwd=hunter2 then hunter2", None)]
+    got = {r.doc_id: r.text for r in mask_secrets(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 1000").collect()}
+    expected = {i: f"Ünder {a}[SECRET]{b}" + (" and more" if i != 9 else "") for i, (a, _, b) in secret.items()}
+    assert got == {**expected, **plain, 30: "pwd=[SECRET] data1 a1", 31: "pwd=[SECRET] then [SECRET]"}
+
+
 def test_nothing_to_find(spark):
     assert secrets(spark.createDataFrame([], SCHEMA)).count() == 0
     assert secrets(spark.createDataFrame([(1, "plain", None)], SCHEMA)).count() == 0
