@@ -14,12 +14,12 @@ Defined results for odd input: a null text or role counts as empty; turns with e
 null numbers are ordered by number (null first), role and text; repeated rows are repeated
 turns; a single turn above the budget has a window to itself; an empty table gives no rows.
 A conversation of more than ``block_turns`` turn numbers is split into blocks of that many,
-so that no task has to hold an endless one; blocks share the system turn only.
+so that no task has to hold an endless one; history reaches back over the start of a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Control strings that a text must not contain as they are, without their first character.
@@ -41,6 +41,29 @@ def estimated_tokens(text: Column) -> Column:
     return (F.octet_length(text) / F.lit(3)).cast("long") + F.lit(3)
 
 
+def _earlier_turns(blocks: DataFrame, history_budget: int) -> DataFrame:
+    """``conv_id, block, earlier``: the last turns before each block, as far as the history budget reaches.
+
+    ``left`` is the number of tokens from a turn to the start of the block.  Only these few
+    turns of every block meet in a conversation's windows, never its whole text.
+    """
+    none = F.struct(F.lit(0).cast("long").alias("total"), F.expr("filter(transform(turns, t -> struct(0L as left, t as turn)), e -> false)").alias("tail"))
+
+    def back(state, turn):
+        total = state["total"] + turn["tokens"]
+        return F.struct(total.alias("total"), F.when(total <= history_budget, F.concat(F.array(F.struct(total.alias("left"), turn.alias("turn"))), state["tail"]))
+                        .otherwise(state["tail"]).alias("tail"))
+
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    near = Window.partitionBy("conv_id").orderBy("end").rangeBetween(-int(history_budget), 0)
+    tails = (blocks.select("conv_id", "block", F.aggregate(F.reverse("turns"), none, back).alias("b")).select("conv_id", "block", "b.*")
+             .withColumn("end", F.sum("total").over(in_order))
+             .withColumn("near", F.array_sort(F.collect_list(F.struct("block", "end", "tail")).over(near))))
+    reached = F.expr(f"""filter(flatten(transform(filter(near, n -> n.block <= block),
+        n -> transform(n.tail, e -> struct(end - n.end + e.left as left, e.turn as turn)))), e -> e.left <= {int(history_budget)})""")
+    return tails.select("conv_id", "block", F.lag(reached).over(in_order).alias("earlier"))
+
+
 def format_chats(turns: DataFrame, budget: int = 1024, history_budget: int = 256, block_turns: int = 512,
                  tokens=estimated_tokens) -> DataFrame:
     """Windows of the conversations in ``turns`` (``conv_id, turn, role, text``).
@@ -51,8 +74,9 @@ def format_chats(turns: DataFrame, budget: int = 1024, history_budget: int = 256
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     rows = turns.select("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / block_turns).alias("block"),
-                        F.struct("turn", role.alias("role"), text.alias("text"), tokens(text).alias("tokens")).alias("t"))
+                        F.struct("turn", role.alias("role"), text.alias("text"), tokens(text).cast("long").alias("tokens")).alias("t"))
     blocks = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    blocks = blocks.join(_earlier_turns(blocks, history_budget), ["conv_id", "block"], "left")
     # A later block starts with the system turn of the conversation's first block.
     opening = (turns.where(role == "system").groupBy("conv_id")
                .agg(F.min_by(text, F.coalesce("turn", F.lit(0))).alias("system_text"), F.min("turn").alias("system_turn")))
@@ -79,7 +103,8 @@ def format_chats(turns: DataFrame, budget: int = 1024, history_budget: int = 256
                .withColumn("new_turns", F.expr("filter(turns, (t, i) -> places[i].window = window)"))
                # Everything before the first new turn that lies within the history budget.
                .withColumn("history", F.expr(
-                   f"filter(turns, (t, i) -> i < first - 1 and places[first - 1].before - places[i].before <= {int(history_budget)})"))
+                   f"concat(transform(filter(coalesce(earlier, array()), e -> e.left + places[first - 1].before <= {int(history_budget)}), e -> e.turn), "
+                   f"filter(turns, (t, i) -> i < first - 1 and places[first - 1].before - places[i].before <= {int(history_budget)}))"))
                .withColumn("has_system", F.expr(
                    "system_text is not null and (window > 0 or block > 0) and "
                    "not exists(concat(history, new_turns), t -> t.role = 'system' and t.turn <=> system_turn)")))

@@ -48,6 +48,22 @@ def test_windows_keep_to_the_budget_and_repeat_context(spark):
         assert all(w.formatted[s.start:s.end] == "w" * 90 for s in w.loss_spans)
 
 
+def test_history_reaches_over_the_start_of_a_block(spark):
+    # Made-up turns of 10 tokens each; numbers have gaps, so that some blocks hold one turn only.
+    numbers = [*range(20), 23, 31, 39, *range(48, 60)]
+    turns = [(1, t, "assistant" if i % 2 else "user", f"turn {t:03d} of x", None) for i, t in enumerate(numbers)]
+    windows = format_chats(spark.createDataFrame(turns, SCHEMA), budget=80, history_budget=35, block_turns=8,
+                           tokens=lambda text: F.lit(10)).orderBy("block", "window").collect()
+    seen = 0
+    for w in windows:
+        got = [int(part[5:8]) for part in w.formatted.split("\n")[1:]]
+        before = min(3, seen)
+        assert w.repeated_turns == before and got == numbers[seen - before:seen - before + len(got)]
+        seen += len(got) - before
+        assert len(w.loss_spans) == sum(numbers.index(t) % 2 for t in got[before:])
+    assert seen == len(numbers) and len({w.block for w in windows}) > 6
+
+
 def test_escape_hides_control_strings_and_is_undone(spark):
     df = spark.createDataFrame([(t,) for t in ODD if t is not None], "t string")
     for r in df.select("t", escape(F.col("t")).alias("e"), unescape(escape(F.col("t"))).alias("u")).collect():
