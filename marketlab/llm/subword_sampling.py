@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 import math
 import random
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,10 @@ def sample_paths(text: str, k: int, model: Unigram, smoothing: float, key: str)
     return out
 
 
+def _text_samples(text: str | None, k: int, model: Unigram, smoothing: float, key: str) -> list[tuple[list[int], float, float]]:
+    return sample_paths(SPACE + text.replace(" ", SPACE), k, model, smoothing, key) if text else [([], 0.0, 0.0)]
+
+
 def sampled_segmentations(text: Column, key: Column, model_file: str, k: int = 4, smoothing: float = 0.5) -> Column:
     """An array of up to ``k`` segmentations, in the order in which they were sampled."""
     @F.arrow_udf(SAMPLES)
@@ -103,8 +108,7 @@ def sampled_segmentations(text: Column, key: Column, model_file: str, k: int = 4
         model = load(model_file)
         rows = []
         for t, one in zip(texts, keys):
-            t = t.as_py()
-            paths = sample_paths(SPACE + t.replace(" ", SPACE), k, model, smoothing, str(one.as_py())) if t else [([], 0.0, 0.0)]
+            paths = _text_samples(t.as_py(), k, model, smoothing, str(one.as_py()))
             rows.append([{"ids": ids, "log_probability": p, "inclusion": q} for ids, p, q in paths])
         return pa.array(rows, pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())])))
     return sample(text, key)
@@ -119,9 +123,23 @@ def decoded(ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
-def turn_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four sampled segmentations of every conversation turn, for training with varied subwords."""
-    turns = read_table(spark, tables_dir, "conversations")
-    samples = sampled_segmentations(F.col("text"), F.concat_ws(":", "conv_id", "turn"), default_file())
-    return (turns.select("conv_id", "turn", F.posexplode(samples).alias("nth", "s"))
-            .select("conv_id", "turn", (F.col("nth") + 1).alias("sample"), "s.*"))
+def _encode_and_decode(model_file: str, k: int, smoothing: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load(model_file)
+        for batch in batches:
+            # Few texts at a time, as each brings k lists as long as itself.
+            for rows in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
+                out = [(key, nth, ids, p, q, model.decode(ids)) for key, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())
+                       for nth, (ids, p, q) in enumerate(_text_samples(text, k, model, smoothing, str(key)), 1)]
+                kinds = [rows.column(0).type, pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.string()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
+                                                 ["doc_id", "sample", "ids", "log_probability", "inclusion", "decoded"])
+    return run
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four sampled segmentations of every whole text in ``documents``, each with the text it decodes to."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.mapInArrow(_encode_and_decode(default_file(), 4, 0.5),
+                           f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, sample int, ids array<int>, "
+                           "log_probability double, inclusion double, decoded string")

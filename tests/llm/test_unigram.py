@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from marketlab.llm import token_counts
-from marketlab.llm.subword_sampling import decoded, sample_paths, sampled_segmentations
+from marketlab.llm.subword_sampling import decoded, document_segmentations, sample_paths, sampled_segmentations
 from marketlab.llm.unigram import SPACE, Unigram
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -71,3 +71,12 @@ def test_samples_decode_to_their_text_and_repeat_with_their_key(spark):
     assert all(r.back == (r.text or "") for r in rows) and {r.id for r in rows} == set(range(len(TEXTS) + 2))
     assert {(r.id, tuple(r.s.ids)) for r in samples.repartition(5).collect()} == {(r.id, tuple(r.s.ids)) for r in rows}
     assert samples.where("false").count() == 0
+
+
+def test_whole_documents_are_encoded_and_decoded(spark, out_dir):
+    texts = dict(enumerate([*TEXTS, "", None, "whole text to its end " * 500]))
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    rows = document_segmentations(spark, out_dir).collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.decoded == (texts[r.doc_id] or "") for r in rows)
+    whole = [r for r in rows if r.doc_id == len(texts) - 1]
+    assert sorted(r.sample for r in whole) == [1, 2, 3, 4] and len({tuple(r.ids) for r in whole}) == 4
