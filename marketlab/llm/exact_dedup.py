@@ -11,8 +11,9 @@ Of equal texts the row with the most code points in its original text stays, the
 one with the smallest id.
 
 Defined results for odd input: a null text counts as the empty text; an empty table gives
-no rows; rows that repeat an id and text stand or fall together; a null id is kept as a
-value of its own and loses against any other id of equal length.
+no rows; rows that repeat an id and text are marked alike, and one of them stays when copies
+are dropped; a null id is kept as a value of its own and loses against any other id of equal
+length.
 """
 
 from __future__ import annotations
@@ -64,9 +65,19 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts; all columns stay as they are."""
-    dropped = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts; all columns stay as they are.
+
+    Rows go by id and text, so another text with the same id stays.  Of rows that repeat
+    both, one with the longest original text stays.
+    """
+    marked = (exact_copies(docs, id_col, text_col).groupBy(F.col("id").alias("__id"), F.col("digest").alias("__digest"))
+              .agg(F.first("kept").alias("__kept"), F.count("*").alias("__n")).where("not __kept or __n > 1"))
+    marked = cut_lineage(marked)
+    digest = text_digest(F.col(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
+    repeated = (docs.join(marked.where("__kept"), same, "left_semi").groupBy(F.col(id_col).alias("__id"), digest.alias("__digest"))
+                .agg(F.max_by(F.struct(*docs.columns), F.char_length(F.coalesce(text_col, F.lit("")))).alias("__row")).select("__row.*"))
+    return docs.join(marked, same, "left_anti").select(*docs.columns).unionByName(repeated)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

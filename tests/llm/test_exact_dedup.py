@@ -34,5 +34,12 @@ def test_one_row_of_each_group_stays_with_all_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, v in expected(ROWS).items() if v[2]}
 
 
+def test_rows_are_dropped_by_id_and_text(spark):
+    # Made-up rows: one repeated with id and text, and ids shared by different texts.
+    rows = [(1, "same", "x"), (1, "same", "x"), (1, "sa me", "x"), (2, "same", "x"), (2, "only here", "x"), (3, None, "x"), (3, None, "x"), (None, "same", "x")]
+    kept = drop_exact_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, "sa me"), (2, "only here"), (3, "")]
+
+
 def test_empty_table(spark):
     assert exact_copies(spark.createDataFrame([], SCHEMA)).count() == 0
