@@ -72,14 +72,14 @@ class Network:
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts with some blank space after each: bytes, where steps begin, and where each text's chunks begin.
+    """Texts with blank space before each, so that no filter sees two: bytes, where steps begin, and where each text's chunks begin.
 
     A text of n steps has n - 1 chunks; every text has two steps at least.
     """
     steps = np.maximum(2, -(-(np.diff(offsets) + WIDTH - 1) // STEP))
     first = np.concatenate([[0], np.cumsum(steps)])
     out = np.full(first[-1] * STEP + WIDTH - 1, 32, "u1")
-    out[np.arange(len(data)) + np.repeat(first[:-1] * STEP - offsets[:-1], np.diff(offsets))] = data
+    out[np.arange(len(data)) + np.repeat(first[:-1] * STEP + WIDTH - 1 - offsets[:-1], np.diff(offsets))] = data
     return out, first
 
 
