@@ -17,6 +17,11 @@ it may have outside a similar text must share one of them with it.  Such pairs a
 the list and searched by prefixes of the shingles outside the pivot instead, which edited copies
 of one text rarely share.  Texts that are already connected are not paired.
 
+Different texts that quote the same passage share its lists too.  To tell them apart before they
+are paired, each text has the counts of its shingles by ``SPREAD`` parts of the hash range.  What
+one text has more of in any part, the other lacks, so the counts bound the number of common
+shingles from above, and no similar pair is lost.
+
 Texts stay where they are: a table of ``MARKS`` bits tells the tasks which ones to verify, and
 only the shingle sets of those are shuffled.
 
@@ -46,6 +51,8 @@ COUNTERS, WIDTH = 1 << 20, 64
 MOST_SHARED, VERIFY_COST = 8, 20
 #: Bits of the table that marks the texts to verify.
 MARKS = 1 << 26
+#: Parts of the hash range in which the shingles of a text are counted, each up to 127.
+SPREAD = 128
 
 
 def _count_shingles(n_words: int):
@@ -94,7 +101,7 @@ def _signatures(n_words: int, percent: int, table):
         usual = float(np.median(counts))
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                sizes, one, two, shared, prefixes, rare = [], [], [], [], [], []
+                sizes, one, two, shared, prefixes, rare, spread = [], [], [], [], [], [], []
                 for found in shingle_sets(rows.column(1), n_words):
                     sizes.append(len(found))
                     one.append(found.sum(dtype="u8"))
@@ -103,10 +110,12 @@ def _signatures(n_words: int, percent: int, table):
                     shared.append(m)
                     rare.append(own)
                     prefixes.append(prefix)
+                    spread.append(np.minimum(np.bincount((found >> np.uint64(57)).astype("i8"), minlength=SPREAD), 127))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, "u8").view("i8")),
-                     pa.array(np.array(two, "u8").view("i8")), pa.array(shared, pa.int64()), list_array(prefixes), pa.array(rare, pa.int64())],
-                    ["id", "size", "sum1", "sum2", "shared", "prefix", "rare"])
+                     pa.array(np.array(two, "u8").view("i8")), pa.array(shared, pa.int64()), list_array(prefixes), pa.array(rare, pa.int64()),
+                     pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(spread).astype("i1")), SPREAD).cast(pa.list_(pa.int8()))],
+                    ["id", "size", "sum1", "sum2", "shared", "prefix", "rare", "spread"])
     return run
 
 
@@ -141,6 +150,12 @@ def _similar_sizes(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _may_overlap(percent: int):
+    """Whether two texts may be similar by what ``a`` has more of than ``b`` in the parts of the hash range."""
+    return F.expr(f"""(size_a - aggregate(zip_with(spread_a, spread_b, (x, y) -> greatest(x - y, 0)), 0, (sum, more) -> sum + more)) * {100 + percent}
+                      >= (size_a + size_b) * {percent}""")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, table) -> DataFrame:
     """The pairs ``(a, b)`` with ``linked``, ``n_beyond`` and ``beyond``.
 
@@ -150,6 +165,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, ta
     pairs = cut_lineage(pairs)
     marks = texts.sparkSession.sparkContext.broadcast(_marks(pairs.select(F.col("a").alias("id")).union(pairs.select("b"))))
     sets = cut_lineage(texts.where("id is not null").mapInArrow(_sets(n_words, table, marks), "id long, found array<long>"))
+    marks.destroy()
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
             .withColumn("more", F.array_except("found_b", "found_a")))
@@ -160,7 +176,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, ta
                                    n_beyond.alias("n_beyond"), F.slice("more", 1, spare + 1).alias("beyond")))
 
 
-def _apart(entries: DataFrame, percent: int) -> DataFrame:
+def _apart(entries: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts on a list that are not yet connected and share as many lists as asked for.
 
     ``entries`` has ``list, id, size, shared, component, n_beyond``; the last is null if the text
@@ -169,14 +185,14 @@ def _apart(entries: DataFrame, percent: int) -> DataFrame:
     """
     main = (entries.groupBy("list", "component").agg(F.count("*").alias("n"))
             .groupBy("list").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    rows = cut_lineage(entries.join(main.select("list", "main"), "list").withColumn("other", F.col("component") != F.col("main")))
-    columns = ["id", "size", "shared", "component", "n_beyond", "other"]
+    rows = cut_lineage(entries.join(main.select("list", "main"), "list").join(spreads, "id").withColumn("other", F.col("component") != F.col("main")))
+    columns = ["id", "size", "shared", "component", "n_beyond", "other", "spread"]
     left, right = (rows.select("list", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x in "ab")
     outside = " or ".join(f"n_beyond_{x} * {100 + percent} > size_{x} * 100 - size_{y} * {percent}" for x, y in ("ab", "ba"))
     elsewhere = F.expr(f"n_beyond_a is not null and n_beyond_b is not null and ({outside})")
     return (left.where("other_a").join(right, "list")
             .where((F.col("component_a") != F.col("component_b")) & _similar_sizes("size_a", "size_b", percent)
-                   & F.expr("not other_b or id_a < id_b") & ~elsewhere)
+                   & F.expr("not other_b or id_a < id_b") & ~elsewhere & _may_overlap(percent))
             .groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
             .agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("asked")).where("n >= asked").select("a", "b"))
 
@@ -191,7 +207,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, n_words))
     rows = cut_lineage(texts.mapInArrow(_signatures(n_words, percent, table),
-                                        "id long, size long, sum1 long, sum2 long, shared long, prefix array<long>, rare long"))
+                                        "id long, size long, sum1 long, sum2 long, shared long, prefix array<long>, rare long, spread array<tinyint>"))
     filled = rows.where("size > 0")
     classes = filled.groupBy("size", "sum1", "sum2").agg(F.min("id").alias("first"))
     firsts = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
@@ -223,8 +239,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
               .join(firsts.select("id", "size"), "id"))
     beyond = named(beyond).select(F.xxhash64("pivot", "shingle").alias("list"), "id", "size", F.lit(1).cast("long").alias("shared"),
                                   "component", F.lit(None).cast("int").alias("n_beyond"))
-    pairs = _apart(entries, percent).union(_apart(beyond, percent)).distinct()
+    spreads = firsts.select("id", "spread")
+    pairs = _apart(entries, spreads, percent).union(_apart(beyond, spreads, percent)).distinct()
     links = links.union(_compared(pairs, texts, n_words, percent, table).where("linked").select("a", "b"))
+    table.destroy()
 
     named = classes.join(components(links).withColumnRenamed("id", "first"), "first", "left")
     return (rows.select("id", "size", "sum1", "sum2").join(named, ["size", "sum1", "sum2"], "left")
