@@ -20,6 +20,7 @@ rows that repeat an id are documents of their own; an empty table gives no rows.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from marketlab.session import cut_lineage
 from marketlab.sources.tables import read_table
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, VOCABULARY_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -54,12 +55,15 @@ class Encoder(dict):
 
         with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(tokenizer_dir, VOCABULARY_FILE), encoding="utf-8") as f:
+            control = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in control.values()}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=control)
         self.white_run = regex.compile(r"\s\s|^\s|\s$")
         self.most_words = most_words
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most_words:

@@ -3,14 +3,13 @@ r"""Secrets in texts: candidate strings, filtered by a random forest.
 A candidate is a private key block, the whole value after a credential name, a key in the
 form that a known service issues, or a run of letters, digits and ``+ / _ -`` with a digit in
 it.  The forest sees its length, how often the kind of character changes, how much of it
-dictionary words cover, whether it is part of a path, the words beside it and whether rules
-know it as a secret, and removes false positives.
+dictionary words cover, whether it is part of a path and what stands beside it, and removes
+false positives.
 
-The forest learns from labelled findings: any table of ``features`` columns and ``label``.
-Where nobody has labelled findings yet, ``rule_labels`` gives first labels: key blocks, issued
-keys and values assigned to a credential name are secrets, unless such a value is a placeholder,
-code or the next word of a sentence.  The sample that the forest is fitted on is bounded
-(``sample`` findings, chosen by hash, up to half of them secrets so that rare ones are seen).
+The forest learns from labelled findings: any table of ``FEATURES`` columns and ``label``.
+Where nobody has labelled findings yet, it starts from made-up ones (``finding_examples``).
+The sample that it is fitted on is bounded (``sample`` findings, chosen by hash, up to half of
+them secrets so that rare ones are seen).
 
 Defined results for odd input: null and empty texts have no findings; rows repeated with id
 and text are reported once; if the labels hold one class only, all findings get that class;
@@ -25,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlab.llm.finding_examples import made_up_texts
 from marketlab.session import cut_lineage
 from marketlab.sources.tables import read_table
 
@@ -58,7 +58,8 @@ DICTIONARY = ("access account admin app archive backup build cache client code c
               "download error example file group home image index item key lib list local log mail main name network "
               "node number order page path phone private project public release report request root sample server "
               "service session source src static store system table temp test text time update upload user value version web").split()
-FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "in_path", "assigned", "credential", "placeholder", "known"]
+FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "in_path", "assigned", "credential", "placeholder",
+            "named", "password", "issued", "stand_in", "sentence"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,16 +89,9 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 (value.contains("/") | F.col("before").rlike(r"[/.\\]$") | F.col("after").rlike(r"^[/\\.@]\w")),
                 F.col("before").rlike(r"[=:]\s*[\"']?$"), F.col("before").rlike(CREDENTIAL),
                 F.concat("before", "value", "after").rlike("(?i)(example|sample|dummy|placeholder|xxxx|your)"),
-                rule_labels(parts)))]))
-
-
-def rule_labels(found: DataFrame) -> Column:
-    """First labels for findings that nobody has looked at."""
-    before, value = F.col("before"), F.col("value")
-    assigned = before.rlike(ASSIGNED) & value.rlike(r"\p{L}") | before.rlike(PASSWORD)
-    # "The secret: be kind" goes on after the value.
-    sentence = before.rlike(r":\s+$") & value.rlike(r"^\p{L}{1,7}$") & F.col("after").rlike(r"^[.,;]?\s+\p{L}")
-    return (assigned & ~value.rlike(STAND_IN) & ~sentence | value.rlike(ISSUED) | value.startswith("-----BEGIN ")).cast("double")
+                F.col("before").rlike(ASSIGNED), F.col("before").rlike(PASSWORD), value.rlike(ISSUED) | value.startswith("-----BEGIN "), value.rlike(STAND_IN),
+                # "The secret: be kind" goes on after the value.
+                F.col("before").rlike(r":\s+$") & value.rlike(r"^\p{L}{1,7}$") & F.col("after").rlike(r"^[.,;]?\s+\p{L}")))]))
 
 
 def fit_forest(labelled: DataFrame, sample: int = 20_000, trees: int = 30, depth: int = 6, seed: int = 7):
@@ -114,9 +108,14 @@ def fit_forest(labelled: DataFrame, sample: int = 20_000, trees: int = 30, depth
     return lambda found: model.transform(assembler.transform(found)).withColumn("probability", vector_to_array("chances")[1])
 
 
+def labelled_candidates(texts: DataFrame) -> DataFrame:
+    """The candidates of texts with a ``label`` (``id, text, label``), each with the label of its text."""
+    return candidates(texts, "id").join(texts.select("id", "label"), "id")
+
+
 def _judged(docs: DataFrame, labelled: DataFrame | None, id_col: str, text_col: str) -> DataFrame:
     found = cut_lineage(candidates(docs, id_col, text_col))
-    judge = fit_forest(labelled if labelled is not None else found.withColumn("label", F.col("known")))
+    judge = fit_forest(labelled if labelled is not None else labelled_candidates(docs.sparkSession.createDataFrame(*made_up_texts())))
     return judge(found).withColumn("is_secret", F.col("probability") >= 0.5)
 
 

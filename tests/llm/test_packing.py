@@ -12,7 +12,7 @@ from marketlab.llm.packing import Encoder, pack, plan, sequences
 DIR = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, piece string"
 # Made-up texts with white space of every kind, control strings and long runs.
-ODD = ["", "a", " a", "a ", "a  b", "a\n b", "a \nb", "a\n\nb c", "it's 's x's", "<|endoftext|> x", "é ü 12 3,4 !?", " x  y", "a　 b",
+ODD = ["", "a", " a", "a ", "a  b", "a\n b", "a \nb", "a\n\nb c", "it's 's x's", "<|endoftext|> x", "a <|endoftext|>b<|endoftext|> c d", "é ü 12 3,4 !?", " x  y", "a　 b",
        "tab\tand space", "x" * 9000, "z " * 5000, " \n \n ", "don 't", "a\x0bb \x0c c", "\r\n q", "日本 語"]
 
 
@@ -24,7 +24,6 @@ def documents():
 
 
 TOKENIZER = Tokenizer.from_file(os.path.join(DIR, "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 
 
 def reference_ids(text):

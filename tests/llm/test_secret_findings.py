@@ -3,7 +3,8 @@
 import random
 import re
 
-from marketlab.llm.secret_findings import CANDIDATE, candidates, mask_secrets, secrets
+from marketlab.llm.finding_examples import made_up_texts
+from marketlab.llm.secret_findings import CANDIDATE, candidates, fit_forest, labelled_candidates, mask_secrets, secrets
 
 SCHEMA = "doc_id long, text string, value string"
 
@@ -28,6 +29,21 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert {r.id for r in found if r.is_secret} == {i for i in texts if i % 6 in (0, 1, 5)}
 
 
+def test_forest_removes_what_rules_keep(spark):
+    known, held_out = (labelled_candidates(spark.createDataFrame(*made_up_texts(n, seed))) for n, seed in ((4000, 1), (1000, 2)))
+    found = fit_forest(known)(held_out).selectExpr("label", "probability >= 0.5 as secret", "issued = 1 or named = 1 and stand_in = 0 and sentence = 0 as rule").collect()
+    wrong_by_rule = sum(r.rule and not r.label for r in found)
+    assert wrong_by_rule > 50 and sum(r.secret and not r.label for r in found) < wrong_by_rule / 4
+    assert sum(r.secret == r.label for r in found) > 0.95 * len(found)
+
+
+def test_other_labels_give_other_verdicts(spark):
+    texts = spark.createDataFrame(*made_up_texts(2000))
+    docs = spark.createDataFrame(made_up(60), SCHEMA)
+    found = secrets(docs, labelled_candidates(texts.withColumn("label", 1 - texts["label"]))).collect()
+    assert {r.id for r in found if r.is_secret} == {i for i in range(60) if i % 6 in (2, 3, 4)}
+
+
 def test_candidates_in_odd_texts(spark):
     rows = [(1, None, None), (2, "", None), (3, "x" * 100000, None), (4, "a1b2c3d4 " * 3000, None), (5, "k=abcdefg1", None), (5, "k=abcdefg1", None)]
     found = candidates(spark.createDataFrame(rows, SCHEMA)).select("id", "start", "value").collect()
