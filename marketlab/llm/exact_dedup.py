@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlab.llm.marked_rows import split_by_key
 from marketlab.session import cut_lineage
 from marketlab.sources.tables import read_table
 
@@ -73,11 +74,12 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marked = (exact_copies(docs, id_col, text_col).groupBy(F.col("id").alias("__id"), F.col("digest").alias("__digest"))
               .agg(F.first("kept").alias("__kept"), F.count("*").alias("__n")).where("not __kept or __n > 1"))
     marked = cut_lineage(marked)
+    docs, others = split_by_key(docs, id_col, marked.select("__id"))
     digest = text_digest(F.col(text_col))
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
     repeated = (docs.join(marked.where("__kept"), same, "left_semi").groupBy(F.col(id_col).alias("__id"), digest.alias("__digest"))
                 .agg(F.max_by(F.struct(*docs.columns), F.char_length(F.coalesce(text_col, F.lit("")))).alias("__row")).select("__row.*"))
-    return docs.join(marked, same, "left_anti").select(*docs.columns).unionByName(repeated)
+    return docs.join(marked, same, "left_anti").select(*docs.columns).unionByName(repeated).unionByName(others)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

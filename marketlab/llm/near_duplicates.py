@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.llm.components import components
+from marketlab.llm.marked_rows import split_by_key
 from marketlab.llm.text_arrays import list_array, mix, shingle_sets
 from marketlab.session import cut_lineage
 from marketlab.sources.tables import read_table
@@ -251,8 +252,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the smallest id of each group of near duplicates; all columns stay as they are."""
-    dropped = near_duplicates(docs, n_words, percent).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = cut_lineage(near_duplicates(docs, n_words, percent).where("id != component")
+                          .select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id")))
+    docs, others = split_by_key(docs, "doc_id", dropped)
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).unionByName(others)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

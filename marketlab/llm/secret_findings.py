@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.llm.finding_examples import made_up_texts
+from marketlab.llm.marked_rows import split_by_key
 from marketlab.session import cut_lineage
 from marketlab.sources.tables import read_table
 
@@ -133,13 +134,16 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     found = (_judged(docs, None, "doc_id", "text").groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
              .agg(F.array_sort(F.collect_list(F.struct("start", "is_secret"))).alias("__found"), F.reverse(F.array_sort(F.collect_set(lasting))).alias("__lasting"))
              .where(F.exists("__found", lambda f: f["is_secret"])))
+    found = cut_lineage(found)
+    docs, others = split_by_key(docs, "doc_id", found.select("__id"))
     # The text's findings and what lies between them, in turn.
     values, gaps = F.regexp_extract_all("text", F.lit(FINDING), F.lit(0)), F.split("text", FINDING, -1)
     parts = F.zip_with(gaps, F.arrays_zip(values.alias("value"), F.col("__found.is_secret").alias("is_secret")), lambda gap, f: F.concat(
         gap, F.when(f["is_secret"], F.lit(mask)).otherwise(F.coalesce(f["value"], F.lit("")))))
     masked = F.aggregate(F.col("__lasting.v"), F.array_join(parts, ""), lambda text, value: F.replace(text, value, F.lit(mask)))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
-    return docs.join(found, same, "left").withColumn("text", F.when(F.col("__found").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    return docs.join(found, same, "left").withColumn("text", F.when(F.col("__found").isNull(), F.col("text")).otherwise(masked)).select(
+        *docs.columns).unionByName(others)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
