@@ -289,7 +289,7 @@ class BookRegimes:
 
     rows: DataFrame
     centers: DataFrame
-    iterations: int
+    passes: int
 
 
 def fit_book_regimes(messages: DataFrame, snapshots: DataFrame, k: int = 3, seed: int = 42,
@@ -316,7 +316,7 @@ def fit_book_regimes(messages: DataFrame, snapshots: DataFrame, k: int = 3, seed
     fit = grouped_kmeans(scaled, SERIES, zcols, k=k, seed=seed, id_cols=EVENT_KEY,
                          order_by=["z_cancellation_count", "z_bid_price_1", "z_ask_price_1", "z_bid_size_1", "z_ask_size_1"])
     out = fit.assigned.withColumn("cancellation_count", F.col("cancellation_count").cast("long"))
-    return BookRegimes(rows=out, centers=fit.centers, iterations=fit.iterations)
+    return BookRegimes(rows=out, centers=fit.centers, passes=fit.passes)
 
 
 REGIME_COLUMNS = [*EVENT_KEY, "cancellation_count", "potential_spoofing", "large_price_movement", "cluster"]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import nan_to_null
+from marketlab.operators.bootstrap import trend_band
 from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.operators.quantiles import value_histogram
 from marketlab.operators.stats import correlation_matrix, describe_columns, missing_counts, pearson, standardize
@@ -290,6 +291,13 @@ def series_trend_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend_by_cluster(assigned)
 
 
+@stored_result
+def series_trend_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 95% band around each of these trend lines, on a grid over the regime's index changes."""
+    assigned, _ = fit_series_regimes(_aligned(spark, tables_dir))
+    return trend_band(assigned, ["workbook", "cluster"], "oni_change", "price")
+
+
 @stored_result
 def series_density_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kernel density of each series within each regime of each workbook."""

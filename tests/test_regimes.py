@@ -6,6 +6,7 @@ Checked by brute force in pandas over the small tables with nulls, repeated rows
 import numpy as np
 import pandas as pd
 
+from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.plans import orderbook, series
 from marketlab.sources.tables import read_table
 
@@ -43,3 +44,17 @@ def test_book_regimes_reach_a_fixed_point(spark, odd):
                                      read_table(spark, odd, "book_snapshots"))
     pdf = fit.rows.select(*orderbook.SERIES, "cluster", *[f"z_{f}" for f in orderbook.FEATURES]).toPandas()
     _assert_fixed_point(pdf, orderbook.SERIES, [f"z_{f}" for f in orderbook.FEATURES])
+
+
+def test_coresets_leave_few_passes_over_all_points(spark):
+    some = np.random.default_rng(2)
+    groups = {"near": some.normal(0, 0.5, (6000, 2)) + np.array([(0, 0), (3, 3), (0, 4)])[np.arange(6000) % 3],
+              "far": some.normal(0, 0.5, (6000, 2)) + np.where(np.arange(6000)[:, None] % 300, (0, 0), (90, 90)),
+              "same": np.ones((50, 2)), "one": np.zeros((1, 2))}
+    rows = [(name, i, float(x), float(y)) for name, values in groups.items() for i, (x, y) in enumerate(values)]
+    points = spark.createDataFrame(rows, "g string, id long, x double, y double")
+    fit = grouped_kmeans(points, ["g"], ["x", "y"], id_cols=["id"], order_by=["x", "y"], coreset_rows=300, border_rows=600)
+    got = fit.assigned.toPandas()
+    assert len(got) == len(rows) and fit.passes <= 6
+    _assert_fixed_point(got, ["g"], ["x", "y"])
+    assert got[got["g"].isin(["same", "one"])]["cluster"].eq(0).all()
