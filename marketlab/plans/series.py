@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from marketlab.functions.columns import nan_to_null
 from marketlab.operators.bootstrap import trend_band
 from marketlab.operators.kmeans import grouped_kmeans
-from marketlab.operators.quantiles import value_histogram
 from marketlab.operators.stats import correlation_matrix, describe_columns, missing_counts, pearson, standardize
 from marketlab.session import stored_result, temporary_cuts
 from marketlab.sources.sinks import store_table
@@ -32,6 +31,8 @@ ALIGNED = ["workbook", "date", *VALUES]
 PAIRS = [("oni_change", "price"), ("cons", "price"), ("oni_change", "cons")]
 GRID_POINTS = 200
 PAIR_BINS = 10
+# Moments per box of values, and bandwidths within which a box counts, in kernel densities.
+KERNEL_TERMS, KERNEL_REACH = 20, 9.0
 
 
 # ---------------------------------------------------------------- cells and alignment
@@ -155,26 +156,40 @@ def kernel_density(values: DataFrame, keys: list[str], value_col: str, points: i
 
     Bandwidth h = sd * n^(-1/5) (sample deviation); the grid runs from
     min - 3h to max + 3h.  Groups with fewer than two values or zero spread give
-    no rows.  Repeated values are first collapsed into (value, count), so the
-    grid join costs distinct values x points per group.
+    no rows.
+
+    The sum over all values is a fast Gauss transform.  Values are put in boxes of
+    width h, and a box is described by ``KERNEL_TERMS`` moments around its middle,
+    which merge map-side.  A power series in these gives the box's part in the density
+    at every grid point within ``KERNEL_REACH`` bandwidths; beyond, the kernel is under
+    1e-17.  So the work grows with rows plus grid points, not with their product.
     """
     stats = (values.where(F.col(value_col).isNotNull()).groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("__n"), F.stddev_samp(value_col).alias("__sd"),
                   F.min(value_col).alias("__min"), F.max(value_col).alias("__max"))
              .where((F.col("__n") >= 2) & (F.col("__sd") > 0))
-             .withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))))
-    lo = F.col("__min") - F.lit(3.0) * F.col("__h")
-    hi = F.col("__max") + F.lit(3.0) * F.col("__h")
-    grid = (stats.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("grid_value", lo + (hi - lo) * F.col("grid_index") / F.lit(float(points - 1))))
-    hist = value_histogram(values, keys, value_col)
-    u = (F.col("grid_value") - F.col("value")) / F.col("__h")
-    kernel = F.exp(-u * u / F.lit(2.0)) * F.col("n")
-    norm = F.col("__h") * F.lit(math.sqrt(2.0 * math.pi)) * F.col("__n")
-    return (grid.join(hist, keys, "inner")
-            .groupBy(*keys, "grid_index", "grid_value", "__h", "__n")
-            .agg(F.sum(kernel).alias("__k"))
-            .select(*keys, F.col("grid_index").cast("int"), "grid_value", (F.col("__k") / norm).alias("density")))
+             .withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
+             .withColumn("__lo", F.col("__min") - F.lit(3.0) * F.col("__h"))
+             .withColumn("__width", F.col("__max") + F.lit(3.0) * F.col("__h") - F.col("__lo")))
+    group = [*keys, "__n", "__h", "__lo", "__width"]
+    h, lo, width = F.col("__h"), F.col("__lo"), F.col("__width")
+    box = F.floor((F.col(value_col) - lo) / h)
+    off = F.col("__off")
+    boxes = (values.where(F.col(value_col).isNotNull()).join(stats, keys).select(*group, box.alias("__box"), ((F.col(value_col) - lo) / h - box - 0.5).alias("__off"))
+             .groupBy(*group, "__box").agg(*[F.sum(F.pow(off, F.lit(float(p))) * F.exp(-off * off / 2)).alias(f"__m{p}") for p in range(KERNEL_TERMS)]))
+    middle, step = F.col("__box") + 0.5, width / h / F.lit(float(points - 1))
+    first = F.greatest(F.ceil((middle - KERNEL_REACH) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((middle + KERNEL_REACH) / step), F.lit(points - 1)).cast("int")
+    away = F.col("grid_index") * step - middle
+    series = F.lit(0.0)
+    for p in reversed(range(KERNEL_TERMS)):
+        series = series * away + F.col(f"__m{p}") / F.lit(float(math.factorial(p)))
+    near = (boxes.withColumn("grid_index", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .select(*group, "grid_index", (series * F.exp(-away * away / 2)).alias("__k")))
+    grid = stats.select(*group, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"), F.lit(0.0).alias("__k"))
+    return (grid.unionByName(near).groupBy(*group, "grid_index").agg(F.sum("__k").alias("__k"))
+            .select(*keys, "grid_index", (lo + width * F.col("grid_index") / F.lit(float(points - 1))).alias("grid_value"),
+                    (F.greatest("__k", F.lit(0.0)) / (h * F.lit(math.sqrt(2.0 * math.pi)) * F.col("__n"))).alias("density")))
 
 
 def _long(df: DataFrame, keys: list[str]) -> DataFrame:
