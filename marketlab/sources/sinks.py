@@ -58,7 +58,7 @@ def _without_markers(table: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
 @temporary_cuts()
 def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
-               out_dir: str | None = None, deletes: DataFrame | None = None) -> None:
+               out_dir: str | None = None, deletes: DataFrame | None = None, order: Sequence[str] = ()) -> None:
     """Upsert ``batch`` into stored table ``name`` by ``keys``.
 
     Rows of ``batch`` replace stored rows with the same key; keys listed in
@@ -66,7 +66,8 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
     deletes) are rewritten, through dynamic partition overwrite.  The
     partition columns must be part of the key, so a key lives in one partition.
     A partition that loses its last row keeps one without any other value, so a stop
-    at any time leaves all other partitions as they were.
+    at any time leaves all other partitions as they were.  With ``order``, files are
+    sorted by these columns, so that filters on them skip most of a file.
     """
     spark = batch.sparkSession
     keys, partition_by = list(keys), list(partition_by)
@@ -89,15 +90,19 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         merged = kept.unionByName(batch)
     merged = cut_lineage(merged)
     path = table_path(spark, name, out_dir)
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *[F.col(c) for c in partition_by]).sortWithinPartitions(*partition_by, *order) if order else rows
+
     if existing is None:
         # Nothing readable is stored yet (at most an empty folder from an empty batch).
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        arranged(merged).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     if deletes is not None:
         # A dynamic overwrite only replaces partitions that it has rows for.
         emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
         merged = merged.unionByName(emptied, allowMissingColumns=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    arranged(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def with_reason(df: DataFrame, reasons: Sequence[tuple[str, object]]) -> DataFrame:
