@@ -158,13 +158,11 @@ def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: in
     """
     spark = problems.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n"))
+    refused = F.raise_error(F.lit(f"problem has more than {MAX_ASSETS} assets")).cast("long")
+    total = F.when(F.col("n") > MAX_ASSETS, refused).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n")))
     n_chunks = F.greatest(F.lit(1).cast("long"), (total + F.lit(chunk - 1)) / F.lit(chunk)).cast("long")
     chunks = (problems
-              .withColumn("__guard", F.when(F.col("n") > MAX_ASSETS,
-                                            F.raise_error(F.lit(f"problem has more than {MAX_ASSETS} assets"))))
               .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-              .drop("__guard")
               .repartition(parts, "problem_id", "__chunk"))
     lo = F.col("__chunk") * F.lit(chunk)
     hi = F.least(lo + F.lit(chunk - 1), total - 1)
