@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; all but the last
 return the columns of ``docs``.  ``run`` stores each stage's result before the next reads it.
+
+Null and empty texts are in no language, so the first stage drops them.  All stages take an
+empty table, repeated rows and further columns, which they leave as they are.
 """
 
 from __future__ import annotations
@@ -32,9 +35,11 @@ def one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Credentials in texts are masked; no document goes."""
+    """Credentials in texts are masked; no document goes.  A column ``n_chars`` is kept right."""
     masked = secret_findings.mask_secrets(docs)
-    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
