@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlab.functions.columns import nan_to_null
+from marketlab.functions.columns import flag, nan_to_null
 from marketlab.operators.bootstrap import trend_band
 from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.operators.stats import correlation_matrix, describe_columns, missing_counts, pearson, standardize
@@ -238,6 +238,28 @@ def series_pairs_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
         "workbook", "col_x", "col_y", "cluster", "bin_x", "bin_y", "n")
 
 
+def lead_lag(rows: DataFrame, most: int = 12) -> DataFrame:
+    """Correlation of each month's index change with the other series 0 to ``most`` months later.
+
+    A month needs only the two cells that are compared; repeated months give every combination.
+    ``peak`` marks the lag of the largest correlation by size, the shortest of equals.
+    """
+    cells = load_workbooks_frame(rows).withColumn("month", F.year("date") * 12 + F.month("date"))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most)))
+    index = cells.where("sheet = 'ONI'").select("workbook", "month", F.col("value").alias("x"), lags.alias("lag")).withColumn("month", F.col("month") + F.col("lag"))
+    names = F.when(F.col("sheet") == "CONSUMPTION", "cons").when(F.col("sheet") == "PRICES", "price")
+    later = cells.select("workbook", "month", names.alias("column_name"), F.col("value").alias("y")).where("column_name is not null")
+    found = index.join(later, ["workbook", "month"]).groupBy("workbook", "column_name", "lag").agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
+    series = Window.partitionBy("workbook", "column_name")
+    near = F.when(F.abs("r") >= F.max(F.abs("r")).over(series) - 1e-9, F.col("lag"))
+    return found.withColumn("__near", near).select("workbook", "column_name", "lag", "n", "r", flag(F.col("lag") == F.min("__near").over(series)).alias("peak"))
+
+
+def series_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each workbook's climate index takes to show in consumption and price."""
+    return lead_lag(read_table(spark, tables_dir, "workbook_rows"))
+
+
 def series_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each series across workbooks per month."""
     long = _long(complete_rows(_aligned(spark, tables_dir)), ["workbook", "date"])

@@ -62,6 +62,19 @@ SELECT workbook, p.a AS col_a, p.b AS col_b,
        regr_sxy(p.y, p.x) / NULLIF(sqrt(regr_sxx(p.y, p.x) * regr_syy(p.y, p.x)), 0) AS r
 FROM w GROUP BY workbook, p.a, p.b"""
 
+SERIES_LEAD_LAG_SQL = r"""
+WITH cells AS (SELECT DISTINCT workbook, sheet, date, value, year(date) * 12 + month(date) AS m
+               FROM workbook_rows WHERE date IS NOT NULL AND isfinite(value)),
+r AS (
+  SELECT a.workbook, CASE b.sheet WHEN 'PRICES' THEN 'price' ELSE 'cons' END AS column_name, (b.m - a.m)::INT AS lag, count(*)::BIGINT AS n,
+         regr_sxy(b.value, a.value) / NULLIF(sqrt(regr_sxx(b.value, a.value) * regr_syy(b.value, a.value)), 0) AS r
+  FROM cells a JOIN cells b ON a.workbook = b.workbook AND b.m BETWEEN a.m AND a.m + 12
+  WHERE a.sheet = 'ONI' AND b.sheet IN ('PRICES', 'CONSUMPTION') GROUP BY ALL),
+t AS (SELECT *, max(abs(r)) OVER (PARTITION BY workbook, column_name) AS top FROM r)
+SELECT workbook, column_name, lag, n, r,
+       coalesce(lag = min(CASE WHEN abs(r) >= top - 1e-9 THEN lag END) OVER (PARTITION BY workbook, column_name), false)::INT AS peak
+FROM t"""
+
 SERIES_PROFILE_SQL = "WITH " + ALIGNED_CTE + r""",
 c AS (
   SELECT workbook, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS n_complete,

@@ -24,6 +24,7 @@ CASES = [
     (series.series_missing_counts, series_sql.SERIES_MISSING_COUNTS_SQL),
     (series.series_summary, series_sql.SERIES_SUMMARY_SQL),
     (series.series_correlation, series_sql.SERIES_CORRELATION_SQL),
+    (series.series_lead_lag, series_sql.SERIES_LEAD_LAG_SQL),
     (series.series_profile, series_sql.SERIES_PROFILE_SQL),
     (series.series_density, series_sql.SERIES_DENSITY_SQL),
     (series.series_pair_distribution, series_sql.SERIES_PAIR_DISTRIBUTION_SQL),

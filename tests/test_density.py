@@ -1,8 +1,10 @@
-"""Kernel densities against the plain sum over all values, and binned pairs per regime on hand-worked rows."""
+"""Kernel densities against the plain sum over all values; binned pairs and lags on hand-worked rows."""
+
+import datetime as dt
 
 import numpy as np
 
-from marketlab.plans.series import kernel_density, pair_distribution
+from marketlab.plans.series import kernel_density, lead_lag, pair_distribution
 
 
 def test_density_equals_the_plain_sum(spark):
@@ -26,3 +28,13 @@ def test_regimes_share_the_bins_of_their_workbook(spark):
     frame = spark.createDataFrame(rows, "workbook string, cluster int, oni_change double, cons double, price double")
     got = {(r.cluster, r.bin_x, r.bin_y): r.n for r in pair_distribution(frame, ["workbook"], within=["cluster"]).where("col_x = 'oni_change' and col_y = 'cons'").collect()}
     assert got == {(0, 0, 0): 1, (0, 9, 0): 1, (1, 9, 9): 2}
+
+
+def test_lag_of_a_series_that_follows_the_index(spark):
+    index = [3.0, 1.0, 4.0, 1.5, 9.0, 2.0, 6.0, 5.0]
+    day = lambda month: dt.date(2030 + month // 12, month % 12 + 1, 1 + month % 28)
+    rows = [("w", "ONI", day(10 + i), v) for i, v in enumerate(index)] + [("w", "PRICES", day(12 + i), -2 * v) for i, v in enumerate(index)]
+    rows += [("w", "CONSUMPTION", day(10), 7.0), ("w", "CONSUMPTION", day(11), float("nan")), ("w", "PRICES", None, 1.0), rows[0]]
+    got = {(r.column_name, r.lag): (r.n, r.r, r.peak) for r in lead_lag(spark.createDataFrame(rows, "workbook string, sheet string, date date, value double")).collect()}
+    assert got["cons", 0] == (1, None, 0) and ("cons", 1) not in got
+    assert got["price", 2][0] == 8 and abs(got["price", 2][1] + 1) < 1e-12 and [lag for (_, lag), v in got.items() if v[2]] == [2]
