@@ -112,6 +112,27 @@ def news_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(blank).alias("n_empty")))
 
 
+def words_on_panic_days(heads: DataFrame, flagged: DataFrame) -> DataFrame:
+    """How much panic selling there was on the days whose headlines used a word.
+
+    ``flagged`` has ``date`` and ``panic_day`` per stock.  ``lift`` compares the word's days with all
+    days that have headlines; it is null if those had no panic selling.
+    """
+    share = flagged.groupBy("date").agg(F.avg(F.col("panic_day")).alias("share"))
+    dated = heads.join(share, "date")
+    usual = dated.select("date", "share").distinct().agg(F.avg("share")).first()[0]
+    words = F.array_distinct(F.transform(F.regexp_extract_all("headline", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    return (dated.select("date", "share", F.explode(words).alias("word"))
+            .groupBy("word", "date").agg(F.count("*").alias("n"), F.first("share").alias("share"))
+            .groupBy("word").agg(F.sum("n").alias("n_headlines"), F.count("*").alias("n_days"), F.avg("share").alias("panic_share"))
+            .withColumn("lift", F.col("panic_share") / F.lit(usual or None).cast("double")))
+
+
+def panic_search_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every headline word with the panic selling of its days, to find better search keywords."""
+    return words_on_panic_days(_headlines(spark, tables_dir), panic_days_frame(read_table(spark, tables_dir, "daily_bars")))
+
+
 # ---------------------------------------------------------------- sentiment
 
 def score_headlines(heads: DataFrame, lexicon: DataFrame) -> DataFrame:

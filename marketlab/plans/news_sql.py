@@ -1,5 +1,7 @@
 """Plain-SQL statements of the news jobs (DuckDB dialect), for cross-engine tests."""
 
+from marketlab.plans.bars_sql import PANIC_DAYS_SQL
+
 # Headline rows of usable payloads: status 200, body a JSON object, article with a well-formed seendate.
 HEADLINES_CTE = r"""
 payloads AS (SELECT DISTINCT ON (payload_id) * FROM news_payloads ORDER BY payload_id),
@@ -32,3 +34,13 @@ FROM heads GROUP BY query, date"""
 
 # The streamed headline table ends equal to the batch headline table.
 NEWS_STREAM_HEADLINES_SQL = "WITH " + HEADLINES_CTE + "\nSELECT payload_id, article_index, date, headline FROM heads"
+
+PANIC_SEARCH_WORDS_SQL = f"""
+WITH headlines AS ({NEWS_HEADLINES_SQL}), flagged AS ({PANIC_DAYS_SQL}),
+share AS (SELECT date, avg(panic_day) AS share FROM flagged GROUP BY date),
+dated AS (SELECT date, share, list_distinct([lower(w) FOR w IN regexp_extract_all(headline, '\\p{{L}}+')]) AS words
+          FROM headlines JOIN share USING (date)),
+usual AS (SELECT avg(share) AS usual FROM (SELECT DISTINCT date, share FROM dated)),
+per_day AS (SELECT word, date, count(*) AS n, any_value(share) AS share FROM (SELECT date, share, unnest(words) AS word FROM dated) GROUP BY ALL)
+SELECT word, sum(n)::BIGINT AS n_headlines, count(*)::BIGINT AS n_days, avg(share) AS panic_share, avg(share) / NULLIF(any_value(usual), 0) AS lift
+FROM per_day, usual GROUP BY word"""

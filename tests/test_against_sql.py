@@ -19,6 +19,7 @@ CASES = [
     (labelled.load_labelled_points, labelled_sql.LOAD_LABELLED_POINTS_SQL),
     (labelled.standardize_features, labelled_sql.STANDARDIZE_FEATURES_SQL),
     (labelled.rule_classification_report, labelled_sql.RULE_CLASSIFICATION_REPORT_SQL),
+    (news.panic_search_words, news_sql.PANIC_SEARCH_WORDS_SQL),
     (series.load_workbooks, series_sql.LOAD_WORKBOOKS_SQL),
     (series.series_alignment, series_sql.SERIES_ALIGNMENT_SQL),
     (series.series_missing_counts, series_sql.SERIES_MISSING_COUNTS_SQL),
