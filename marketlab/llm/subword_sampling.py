@@ -7,6 +7,12 @@ turn.  An A-star search finds them without listing paths: the exact sum over all
 finish is the estimate, the noise of a subtree's maximum is drawn top down, and a subtree
 is opened only when its maximum is next.
 
+No piece crosses from a word into the space after it, so a text's lattice is a chain of
+word lattices.  Those of a slice of texts are built together, each different word once, and
+the paths of all its texts grow together, a piece of every word at a time.  The deeper a
+subtree leaves a path, the less likely it is; the search for further subtrees ends where
+even the largest possible noise can't lift one among those still asked for.
+
 ``inclusion`` is the log probability that a path is above the noise of the first one left
 out, which unbiased estimates divide by.  The noise is seeded by the row's key, so a row
 gives the same samples wherever and however often it is processed.
@@ -18,108 +24,272 @@ repeat key and text repeat their samples; an empty table gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
-import random
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlab.llm.text_arrays import mix
 from marketlab.llm.unigram import SPACE, Unigram, default_file, load
 from marketlab.sources.tables import read_table
 
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,inclusion:double>>"
+#: Texts are taken together up to this many bytes; a longer text is taken alone.
+SLICE_BYTES = 2 << 20
+#: Uniform draws stay 2**-53 below 1, so no exponential noise lifts a maximum by more than this.
+MOST_LIFT = 54 * math.log(2)
+#: Pieces of a path whose side branches are looked at together.
+STRETCH = 192
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _uniform(state: np.ndarray) -> np.ndarray:
+    """Draws between 0 and 1, both excluded, one for each 64-bit state."""
+    return ((mix(state) >> np.uint64(12)).astype("f8") + 0.5) * 2.0 ** -52
+
+
+@lru_cache(maxsize=4)
+def _vocabulary(model: Unigram):
+    """An automaton that gives ids, each id's length and score, and which characters have a piece."""
+    finder = ahocorasick.Automaton()
+    length, score = np.zeros(len(model.pieces), "i8"), np.zeros(len(model.pieces))
+    for i, value in model.scores.items():
+        finder.add_word(model.pieces[i], i)
+        length[i], score[i] = len(model.pieces[i]), value
+    finder.make_automaton()
+    covered = np.zeros(0x110000, bool)
+    covered[[ord(c) for c in model.single]] = True
+    return finder, length, score, covered
+
+
+class Lattices:
+    """The pieces (arcs) of many words.  A word is cut from its end, so arcs are grouped by last character.
+
+    ``share`` is the log probability of an arc among those with the same end; ``onward`` is
+    the character that the rest of the word ends with, or -1.
+    """
+
+    def __init__(self, words: list[str], model: Unigram, smoothing: float):
+        finder, length, score, covered = _vocabulary(model)
+        text = "".join(words).replace(" ", SPACE)
+        sizes = np.fromiter(map(len, words), "i8", len(words))
+        self.last = np.cumsum(sizes) - 1
+        first = np.repeat(self.last - sizes + 1, sizes)
+        end, piece = np.fromiter(chain.from_iterable(finder.iter(text)), "i8").reshape(-1, 2).T
+        inside = end - length[piece] + 1 >= first[end]
+        end, piece = end[inside], piece[inside]
+        points = np.frombuffer(text.encode("utf-32-le"), "u4")
+        unknown = np.flatnonzero(~covered[points])
+        others, which = np.unique(points[unknown], return_inverse=True)
+        begin = np.concatenate([end - length[piece] + 1, unknown])
+        weight = np.concatenate([score[piece], np.full(len(unknown), model.unknown_score)]) * smoothing
+        end, code = np.concatenate([end, unknown]), np.concatenate([piece, len(length) + which])
+        order = np.argsort(end, kind="stable")
+        begin, end, weight, self.code = begin[order], end[order], weight[order], code[order]
+        self.onward = np.where(begin > first[end], begin - 1, -1)
+        self.arcs = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(text)))])
+
+        # Sums over all ways to cut what is left of a word, from its first character on.
+        depth = end - first[end]
+        level = np.argsort(depth.astype("u2") if len(depth) and depth.max() < 1 << 16 else depth, kind="stable")
+        ends, onward, weights = end[level], self.onward[level], weight[level]
+        total = np.zeros(len(text) + 1)  # the last one is for nothing left
+        for lo, hi in pairwise(np.concatenate([[0], np.cumsum(np.bincount(depth))])):
+            heads = np.flatnonzero(np.diff(ends[lo:hi], prepend=-1))
+            total[ends[lo:hi][heads]] = np.logaddexp.reduceat(weights[lo:hi] + total[onward[lo:hi]], heads)
+        self.share = weight + total[self.onward] - total[end]
+        self.chance = np.exp(self.share)
+        self.chance[self.arcs[1:] - 1] = 2.0  # what is left of a draw always falls on the last arc
+
+        # The ids of each code: itself, or the bytes of a character without a piece.
+        spelled = [[model.byte_ids[b] for b in chr(c).encode("utf-8", "replace")] if model.byte_ids else [model.unknown_id] for c in others]
+        self.n_ids = np.concatenate([np.ones(len(length), "i8"), np.fromiter(map(len, spelled), "i8", len(spelled))])
+        self.first_id = np.cumsum(self.n_ids) - self.n_ids
+        self.ids = np.concatenate([np.arange(len(length)), np.fromiter(chain.from_iterable(spelled), "i8")]).astype("i4")
+
+    def walk(self, at: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut each word from character ``at`` (-1: nothing left) to its start at random: arcs, and where each word's begin."""
+        size, steps = np.zeros(len(at), "i8"), []
+        alive = np.flatnonzero(at >= 0)
+        at, state = at[alive], state[alive]
+        while len(alive):
+            arc, draw = self.arcs[at], _uniform(state)
+            beyond = np.flatnonzero(draw >= self.chance[arc])
+            while len(beyond):
+                draw[beyond] -= self.chance[arc[beyond]]
+                arc[beyond] += 1
+                beyond = beyond[draw[beyond] >= self.chance[arc[beyond]]]
+            steps.append((alive, arc))
+            size[alive] += 1
+            at = self.onward[arc]
+            more = at >= 0
+            alive, at, state = alive[more], at[more], state[more] + _STEP
+        first = np.concatenate([[0], np.cumsum(size)])
+        arcs = np.empty(first[-1], "i8")
+        for n, (words, arc) in enumerate(steps):
+            arcs[first[words] + n] = arc
+        return arcs, first
+
+    def spell(self, arcs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in reading order of paths laid end to end, and the number of ids of each path."""
+        ends = np.flatnonzero(self.onward[arcs] < 0)  # a word's first piece is its last arc
+        begins = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
+        code = self.code[arcs[np.repeat(begins + ends, ends - begins + 1) - np.arange(len(arcs))]]
+        n = self.n_ids[code]
+        before = np.concatenate([[0], np.cumsum(n)])
+        bounds = before[np.concatenate([[0], np.cumsum(sizes)])]
+        return self.ids[np.repeat(self.first_id[code] - before[:-1], n) + np.arange(before[-1])], np.diff(bounds)
+
+
+class Search:
+    """The open subtrees of one text, best first, and the paths found in it."""
 
+    def __init__(self, key: str, k: int):
+        self.seed = np.uint64(int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "little"))
+        self.drawn, self.k = 0, k
+        self.paths: list[np.ndarray] = []
+        self.chances: list[float] = []
+        # Minus the largest noisy value in a subtree, a number for ties, its log probability,
+        # the path that it leaves, after how many arcs, and its own first arc.
+        self.open = [(math.log(-math.log(self._draws(1)[0])), 0, 0.0, -1, 0, -1)]
 
-def _lattice(text: str, model: Unigram, smoothing: float):
-    """For each position its pieces (end, ids, share of all paths from there, as a log)."""
-    n = len(text)
-    arcs: list[list] = [[] for _ in range(n)]
-    for end, (length, score, i) in model.automaton.iter(text):
-        arcs[end + 1 - length].append((end + 1, (i,), score * smoothing))
-    total = [0.0] * (n + 1)
-    for at in range(n - 1, -1, -1):
-        if text[at] not in model.single:
-            ids = tuple(model.byte_ids[b] for b in text[at].encode("utf-8", "replace")) if model.byte_ids else (model.unknown_id,)
-            arcs[at].append((at + 1, ids, model.unknown_score * smoothing))
-        sums = [score + total[end] for end, _, score in arcs[at]]
-        top = max(sums)
-        total[at] = top + math.log(sum([math.exp(s - top) for s in sums]))
-        arcs[at] = [(end, ids, s - total[at]) for (end, ids, _), s in zip(arcs[at], sums)]
-    return arcs
-
-
-def sample_paths(text: str, k: int, model: Unigram, smoothing: float, key: str) -> list[tuple[list[int], float, float]]:
-    """Up to ``k`` different segmentations: ids, log probability and log inclusion probability."""
-    draw = random.Random(key)
-    arcs = _lattice(text, model, smoothing)
-    n, found = len(text), []
-    # Subtrees: minus the largest noisy value in it, a number for ties, its position, log
-    # probability, and the path to it as nested pairs.
-    open_trees = [(math.log(-math.log(1 - draw.random())), 0, 0, 0.0, None)]
-    made = 1
-    while open_trees and len(found) <= k:
-        minus, _, at, chance, path = heapq.heappop(open_trees)
-        aside = []
-        while at < n:
-            options = arcs[at]
-            pick = 0
-            if len(options) > 1:
-                # The subtree that holds the maximum is any with its own probability.
-                rest = draw.random()
-                for pick, option in enumerate(options):
-                    rest -= math.exp(option[2])
-                    if rest < 0:
-                        break
-                aside += [(chance + o[2], o, path) for j, o in enumerate(options) if j != pick]
-            end, ids, share = options[pick]
-            at, chance, path = end, chance + share, (path, ids)
-        found.append((path, chance, -minus))
-        # The others have maxima below this one.  No more than k can still be asked for.
-        below = []
-        for other, (end, ids, _), before in aside:
-            noise = -math.log(1 - draw.random())
-            below.append((math.log(math.exp(min(other + minus, 700.0)) + noise) - other, other, end, ids, before))
-        for value, other, end, ids, before in heapq.nsmallest(k + 1 - len(found), below, key=lambda x: x[0]):
-            heapq.heappush(open_trees, (value, made, end, other, (before, ids)))
-            made += 1
-    limit = found[k][2] if len(found) > k else -math.inf
-    out = []
-    for path, chance, _ in found[:k]:
-        ids = []
-        while path:
-            path, last = path
-            ids.append(last)
-        over = math.exp(min(chance - limit, 700.0))
-        out.append(([i for part in reversed(ids) for i in part], chance, math.log(-math.expm1(-over)) if over > 0 else chance - limit))
-    return out
-
-
-def _text_samples(text: str | None, k: int, model: Unigram, smoothing: float, key: str) -> list[tuple[list[int], float, float]]:
-    return sample_paths(SPACE + text.replace(" ", SPACE), k, model, smoothing, key) if text else [([], 0.0, 0.0)]
+    def _draws(self, n: int) -> np.ndarray:
+        self.drawn += n
+        return _uniform(mix(self.seed + np.arange(self.drawn - n, self.drawn, dtype="u8") * _STEP))
+
+    def add(self, lattices: Lattices, prefix: np.ndarray, rest: np.ndarray, minus: float, chance: float) -> None:
+        """Take the path ``prefix`` + ``rest`` and open the subtrees that leave it in ``rest``."""
+        path = np.concatenate([prefix, rest])
+        number = len(self.paths)
+        self.paths.append(path)
+        self.chances.append(chance + float(lattices.share[rest].sum()))
+        wanted = self.k + 1 - len(self.paths)
+        for start in range(0, len(rest), STRETCH):
+            # No more than ``wanted`` can still be asked for, and none further on can be among them.
+            if len(self.open) >= wanted and -self.open[-1][0] > chance + MOST_LIFT:
+                break
+            arcs = rest[start:start + STRETCH]
+            before = chance + np.concatenate([[0.0], np.cumsum(lattices.share[arcs])])
+            chance = float(before[-1])
+            # All arcs beside the chosen ones: they have the same end.
+            end = np.searchsorted(lattices.arcs, arcs, "right") - 1
+            n = lattices.arcs[end + 1] - lattices.arcs[end]
+            place = np.repeat(np.arange(len(arcs)), n)
+            beside = np.arange(len(place)) + np.repeat(lattices.arcs[end] - np.cumsum(n) + n, n)
+            other = beside != arcs[place]
+            place, beside = place[other], beside[other]
+            mass = before[place] + lattices.share[beside]
+            # Their maxima lie below this path's value.
+            value = np.log(np.exp(np.minimum(mass + minus, 700.0)) - np.log(self._draws(len(mass)))) - mass
+            best = np.argpartition(value, wanted - 1)[:wanted] if len(value) > wanted else np.arange(len(value))
+            found = [(float(value[i]), (number, start + int(place[i]), int(beside[i])), float(mass[i]), number,
+                      len(prefix) + start + int(place[i]), int(beside[i])) for i in best]
+            self.open = heapq.nsmallest(wanted, self.open + found)
+
+    def inclusion(self) -> list[float]:
+        """The log inclusion probability of each path, given the best subtree left out."""
+        limit = -self.open[0][0] if self.open else -math.inf
+        over = [math.exp(min(c - limit, 700.0)) for c in self.chances]
+        return [math.log(-math.expm1(-o)) if o > 0 else c - limit for o, c in zip(over, self.chances)]
+
+
+def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, smoothing: float) -> tuple[np.ndarray, pa.ListArray, np.ndarray, np.ndarray]:
+    """Up to ``k`` different segmentations of each text, in the order in which they were sampled.
+
+    Returns the number of samples of each text, then, for all samples in turn, their ids, log
+    probabilities and log inclusion probabilities.
+    """
+    number: dict[str, int] = {}
+    cut = [re.findall(" +[^ ]*", " " + text) if text else [] for text in texts]
+    word = np.fromiter((number.setdefault(w, len(number)) for words in cut for w in words), "i8")
+    sizes = np.fromiter(map(len, cut), "i8", len(cut))
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    nth = (np.arange(len(word)) - np.repeat(bounds[:-1], sizes)).astype("u8") * _STEP
+    lattices = Lattices(list(number), model, smoothing)
+    searches = [Search(str(key), k) for key in keys]
+    seeds = np.fromiter((s.seed for s in searches), "u8", len(searches))
+    for turn in range(1, k + 1):
+        at, grown = np.full(len(word), -1), []
+        for search, lo, hi in zip(searches, bounds[:-1], bounds[1:]):
+            if not search.open:
+                continue
+            minus, _, chance, left, n_before, arc = search.open.pop(0)
+            prefix = np.zeros(0, "i8")
+            if left < 0:
+                at[lo:hi] = lattices.last[word[lo:hi]]
+            else:
+                prefix = np.append(search.paths[left][:n_before], arc)
+                here = lo + np.count_nonzero(lattices.onward[prefix[:-1]] < 0)
+                at[here] = lattices.onward[arc]
+                at[here + 1:hi] = lattices.last[word[here + 1:hi]]
+            grown.append((search, prefix, minus, chance, lo, hi))
+        if not grown:
+            break
+        arcs, first = lattices.walk(at, mix(np.repeat(mix(seeds ^ np.uint64(turn)), sizes) + nth))
+        for search, prefix, minus, chance, lo, hi in grown:
+            search.add(lattices, prefix, arcs[first[lo]:first[hi]], minus, chance)
+    paths = [path for s in searches for path in s.paths]
+    ids, n_ids = lattices.spell(np.concatenate([np.zeros(0, "i8"), *paths]), np.fromiter(map(len, paths), "i8", len(paths)))
+    return (np.fromiter((len(s.paths) for s in searches), "i8", len(searches)),
+            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_ids)]).astype("i4")), pa.array(ids)),
+            np.array([c for s in searches for c in s.chances]), np.array([i for s in searches for i in s.inclusion()]))
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of slices of about ``SLICE_BYTES``."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype("i8")) // SLICE_BYTES
+    cuts = np.flatnonzero(np.diff(size, prepend=-1, append=-1)) if len(size) else [0]
+    return ((int(a), int(b - a)) for a, b in pairwise(cuts))
 
 
 def sampled_segmentations(text: Column, key: Column, model_file: str, k: int = 4, smoothing: float = 0.5) -> Column:
     """An array of up to ``k`` segmentations, in the order in which they were sampled."""
+    kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())]))
+
     @F.arrow_udf(SAMPLES)
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        model = load(model_file)
-        rows = []
-        for t, one in zip(texts, keys):
-            paths = _text_samples(t.as_py(), k, model, smoothing, str(one.as_py()))
-            rows.append([{"ids": ids, "log_probability": p, "inclusion": q} for ids, p, q in paths])
-        return pa.array(rows, pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())])))
+        parts = []
+        for start, n in _slices(texts):
+            counts, ids, chance, inclusion = sample_texts(texts.slice(start, n).to_pylist(), keys.slice(start, n).to_pylist(), k, load(model_file), smoothing)
+            samples = pa.StructArray.from_arrays([ids, pa.array(chance), pa.array(inclusion)], fields=list(kind.value_type))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("i4")), samples))
+        return pa.concat_arrays(parts).cast(kind) if parts else pa.array([], kind)
     return sample(text, key)
 
 
+@lru_cache(maxsize=4)
+def _spellings(model: Unigram) -> pa.Array:
+    """The bytes that each id stands for."""
+    raw = {i: bytes([b]) for b, i in enumerate(model.byte_ids or [])}
+    return pa.array([raw.get(i, model.pieces[i].replace(SPACE, " ").encode()) for i in range(len(model.pieces))], pa.binary())
+
+
+def decode_lists(ids: pa.ListArray, model: Unigram) -> pa.Array:
+    """The text of each list of ids; null for null."""
+    if not ids.null_count:
+        try:
+            pieces = pa.ListArray.from_arrays(ids.offsets, _spellings(model).take(ids.values))
+            return pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+        except pa.ArrowInvalid:  # some bytes are no text; they need replacing one by one
+            pass
+    return pa.array([model.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+
+
 def decoded(ids: Column, model_file: str) -> Column:
     """The text of each segmentation."""
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        model = load(model_file)
-        return pa.array([model.decode(i.as_py()) if i.is_valid else None for i in column], pa.string())
+        return decode_lists(column, load(model_file))
     return decode(ids)
 
 
@@ -127,13 +297,14 @@ def _encode_and_decode(model_file: str, k: int, smoothing: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(model_file)
         for batch in batches:
-            # Few texts at a time, as each brings k lists as long as itself.
-            for rows in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
-                out = [(key, nth, ids, p, q, model.decode(ids)) for key, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())
-                       for nth, (ids, p, q) in enumerate(_text_samples(text, k, model, smoothing, str(key)), 1)]
-                kinds = [rows.column(0).type, pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
-                                                 ["doc_id", "sample", "ids", "log_probability", "inclusion", "decoded"])
+            for rows in (batch.slice(*s) for s in _slices(batch.column(1))):
+                keys = rows.column(0)
+                counts, ids, chance, inclusion = sample_texts(rows.column(1).to_pylist(), keys.to_pylist(), k, model, smoothing)
+                nth = np.arange(1, len(ids) + 1) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(np.repeat(np.arange(len(keys)), counts))), pa.array(nth.astype("i4")), ids, pa.array(chance),
+                     pa.array(inclusion), decode_lists(ids, model)],
+                    ["doc_id", "sample", "ids", "log_probability", "inclusion", "decoded"])
     return run
 
 

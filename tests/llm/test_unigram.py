@@ -4,11 +4,12 @@ import math
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from marketlab.llm import token_counts
-from marketlab.llm.subword_sampling import decoded, document_segmentations, sample_paths, sampled_segmentations
+from marketlab.llm.subword_sampling import decoded, document_segmentations, sample_texts, sampled_segmentations
 from marketlab.llm.unigram import SPACE, Unigram
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -43,13 +44,20 @@ def every_path(text, smoothing):
     return {p: s - total for p, s in found.items()}
 
 
-def test_samples_follow_the_distribution():
-    text, k, runs = SPACE + "then", 3, 4000
+def sample_paths(text, k, smoothing, keys):
+    """For each key, the samples of ``text`` as ids, log probability and log inclusion probability."""
+    counts, ids, chance, inclusion = sample_texts([text] * len(keys), keys, k, MODEL, smoothing)
+    rows = iter(zip(ids.to_pylist(), chance, inclusion))
+    return [[next(rows) for _ in range(n)] for n in counts]
+
+
+@pytest.mark.parametrize("word", ["then", "of it"])
+def test_samples_follow_the_distribution(word):
+    text, k, runs = SPACE + word.replace(" ", SPACE), 3, 4000
     chances = every_path(text, 0.3)
     assert len(chances) > 2 * k
     first, estimate = {}, {}
-    for seed in range(runs):
-        samples = sample_paths(text, k, MODEL, 0.3, str(seed))
+    for samples in sample_paths(word, k, 0.3, range(runs)):
         assert len({tuple(s[0]) for s in samples}) == k
         first[tuple(samples[0][0])] = first.get(tuple(samples[0][0]), 0) + 1
         for ids, p, inclusion in samples:
@@ -60,7 +68,7 @@ def test_samples_follow_the_distribution():
         assert abs(first.get(path, 0) / runs - math.exp(p)) < 0.03
         if math.exp(p) > 0.02:
             assert abs(estimate[path] - 1) < 0.25
-    everything = sample_paths(text, 10_000, MODEL, 0.3, "all")
+    everything, = sample_paths(word, 10_000, 0.3, ["all"])
     assert {tuple(s[0]) for s in everything} == set(chances) and all(s[2] == 0 for s in everything)
 
 
@@ -80,3 +88,10 @@ def test_whole_documents_are_encoded_and_decoded(spark, out_dir):
     assert {r.doc_id for r in rows} == set(texts) and all(r.decoded == (texts[r.doc_id] or "") for r in rows)
     whole = [r for r in rows if r.doc_id == len(texts) - 1]
     assert sorted(r.sample for r in whole) == [1, 2, 3, 4] and len({tuple(r.ids) for r in whole}) == 4
+
+
+def test_samples_do_not_depend_on_the_texts_beside_them():
+    alone = [sample_paths(t, 4, 0.5, [i])[0] for i, t in enumerate(TEXTS)]
+    counts, ids, chance, _ = sample_texts(TEXTS, list(range(len(TEXTS))), 4, MODEL, 0.5)
+    assert [s[0] for samples in alone for s in samples] == ids.to_pylist()
+    assert [s[1] for samples in alone for s in samples] == list(chance) and [len(s) for s in alone] == list(counts)
