@@ -25,14 +25,13 @@ repeat key and text repeat their samples; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,18 +57,46 @@ def _uniform(state: np.ndarray) -> np.ndarray:
     return ((mix(state) >> np.uint64(12)).astype("f8") + 0.5) * 2.0 ** -52
 
 
+class Vocabulary:
+    """The pieces as a tree of characters, which finds all of them in a text at once."""
+
+    def __init__(self, model: Unigram):
+        self.length, self.score = np.zeros(len(model.pieces), "i8"), np.zeros(len(model.pieces))
+        self.covered = np.zeros(0x110000, bool)
+        self.covered[[ord(c) for c in model.single]] = True
+        node: dict[tuple[int, int], int] = {}
+        ends = {}
+        for i, value in model.scores.items():
+            self.length[i], self.score[i], at = len(model.pieces[i]), value, 0
+            for c in model.pieces[i]:
+                at = node.setdefault((at, ord(c)), len(node) + 1)
+            ends[at] = i
+        self.piece = np.array([ends.get(n, -1) for n in range(len(node) + 1)])
+        steps = sorted((at << 21 | c, n) for (at, c), n in node.items())
+        self.steps, self.target = np.array(steps, "i8").reshape(-1, 2).T.copy()
+
+    def find(self, points: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Last character and id of all pieces that start anywhere and end by ``last`` of their start."""
+        at, node = np.arange(len(points)), np.zeros(len(points), "i8")
+        ends, pieces, points = [], [], points.astype("i8")
+        while len(at):
+            step = node << 21 | points[at]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = np.flatnonzero(self.steps[place] == step)
+            at, node, last = at[known], self.target[place[known]], last[known]
+            piece = self.piece[node]
+            hit = np.flatnonzero(piece >= 0)
+            ends.append(at[hit])
+            pieces.append(piece[hit])
+            more = np.flatnonzero(at < last)
+            at, node, last = at[more] + 1, node[more], last[more]
+        none = np.zeros(0, "i8")
+        return np.concatenate([none, *ends]), np.concatenate([none, *pieces])
+
+
 @lru_cache(maxsize=4)
-def _vocabulary(model: Unigram):
-    """An automaton that gives ids, each id's length and score, and which characters have a piece."""
-    finder = ahocorasick.Automaton()
-    length, score = np.zeros(len(model.pieces), "i8"), np.zeros(len(model.pieces))
-    for i, value in model.scores.items():
-        finder.add_word(model.pieces[i], i)
-        length[i], score[i] = len(model.pieces[i]), value
-    finder.make_automaton()
-    covered = np.zeros(0x110000, bool)
-    covered[[ord(c) for c in model.single]] = True
-    return finder, length, score, covered
+def _vocabulary(model: Unigram) -> Vocabulary:
+    return Vocabulary(model)
 
 
 class Lattices:
@@ -80,30 +107,29 @@ class Lattices:
     """
 
     def __init__(self, words: list[str], model: Unigram, smoothing: float):
-        finder, length, score, covered = _vocabulary(model)
-        text = "".join(words).replace(" ", SPACE)
+        vocabulary = _vocabulary(model)
+        length = vocabulary.length
+        points = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "u4")
         sizes = np.fromiter(map(len, words), "i8", len(words))
         self.last = np.cumsum(sizes) - 1
         first = np.repeat(self.last - sizes + 1, sizes)
-        end, piece = np.fromiter(chain.from_iterable(finder.iter(text)), "i8").reshape(-1, 2).T
-        inside = end - length[piece] + 1 >= first[end]
-        end, piece = end[inside], piece[inside]
-        points = np.frombuffer(text.encode("utf-32-le"), "u4")
-        unknown = np.flatnonzero(~covered[points])
+        end, piece = vocabulary.find(points, np.repeat(self.last, sizes))
+        unknown = np.flatnonzero(~vocabulary.covered[points])
         others, which = np.unique(points[unknown], return_inverse=True)
         begin = np.concatenate([end - length[piece] + 1, unknown])
-        weight = np.concatenate([score[piece], np.full(len(unknown), model.unknown_score)]) * smoothing
+        weight = np.concatenate([vocabulary.score[piece], np.full(len(unknown), model.unknown_score)]) * smoothing
         end, code = np.concatenate([end, unknown]), np.concatenate([piece, len(length) + which])
         order = np.argsort(end, kind="stable")
         begin, end, weight, self.code = begin[order], end[order], weight[order], code[order]
+        self.end = end
         self.onward = np.where(begin > first[end], begin - 1, -1)
-        self.arcs = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(text)))])
+        self.arcs = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(points)))])
 
         # Sums over all ways to cut what is left of a word, from its first character on.
         depth = end - first[end]
         level = np.argsort(depth.astype("u2") if len(depth) and depth.max() < 1 << 16 else depth, kind="stable")
         ends, onward, weights = end[level], self.onward[level], weight[level]
-        total = np.zeros(len(text) + 1)  # the last one is for nothing left
+        total = np.zeros(len(points) + 1)  # the last one is for nothing left
         for lo, hi in pairwise(np.concatenate([[0], np.cumsum(np.bincount(depth))])):
             heads = np.flatnonzero(np.diff(ends[lo:hi], prepend=-1))
             total[ends[lo:hi][heads]] = np.logaddexp.reduceat(weights[lo:hi] + total[onward[lo:hi]], heads)
@@ -156,45 +182,20 @@ class Search:
 
     def __init__(self, key: str, k: int):
         self.seed = np.uint64(int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "little"))
-        self.drawn, self.k = 0, k
+        self.drawn, self.k = 1, k
         self.paths: list[np.ndarray] = []
         self.chances: list[float] = []
         # Minus the largest noisy value in a subtree, a number for ties, its log probability,
         # the path that it leaves, after how many arcs, and its own first arc.
-        self.open = [(math.log(-math.log(self._draws(1)[0])), 0, 0.0, -1, 0, -1)]
-
-    def _draws(self, n: int) -> np.ndarray:
-        self.drawn += n
-        return _uniform(mix(self.seed + np.arange(self.drawn - n, self.drawn, dtype="u8") * _STEP))
-
-    def add(self, lattices: Lattices, prefix: np.ndarray, rest: np.ndarray, minus: float, chance: float) -> None:
-        """Take the path ``prefix`` + ``rest`` and open the subtrees that leave it in ``rest``."""
-        path = np.concatenate([prefix, rest])
-        number = len(self.paths)
-        self.paths.append(path)
-        self.chances.append(chance + float(lattices.share[rest].sum()))
-        wanted = self.k + 1 - len(self.paths)
-        for start in range(0, len(rest), STRETCH):
-            # No more than ``wanted`` can still be asked for, and none further on can be among them.
-            if len(self.open) >= wanted and -self.open[-1][0] > chance + MOST_LIFT:
-                break
-            arcs = rest[start:start + STRETCH]
-            before = chance + np.concatenate([[0.0], np.cumsum(lattices.share[arcs])])
-            chance = float(before[-1])
-            # All arcs beside the chosen ones: they have the same end.
-            end = np.searchsorted(lattices.arcs, arcs, "right") - 1
-            n = lattices.arcs[end + 1] - lattices.arcs[end]
-            place = np.repeat(np.arange(len(arcs)), n)
-            beside = np.arange(len(place)) + np.repeat(lattices.arcs[end] - np.cumsum(n) + n, n)
-            other = beside != arcs[place]
-            place, beside = place[other], beside[other]
-            mass = before[place] + lattices.share[beside]
-            # Their maxima lie below this path's value.
-            value = np.log(np.exp(np.minimum(mass + minus, 700.0)) - np.log(self._draws(len(mass)))) - mass
-            best = np.argpartition(value, wanted - 1)[:wanted] if len(value) > wanted else np.arange(len(value))
-            found = [(float(value[i]), (number, start + int(place[i]), int(beside[i])), float(mass[i]), number,
-                      len(prefix) + start + int(place[i]), int(beside[i])) for i in best]
-            self.open = heapq.nsmallest(wanted, self.open + found)
+        self.open = [(math.log(-math.log(_uniform(mix(np.full(1, self.seed)))[0])), (), 0.0, -1, 0, -1)]
+
+    def wanted(self) -> int:
+        """How many subtrees can still be asked for, the best one left out included."""
+        return self.k + 1 - len(self.paths)
+
+    def settled(self, chance: float) -> bool:
+        """Whether no subtree of log probability ``chance`` or less can be among the wanted ones."""
+        return len(self.open) >= self.wanted() and -self.open[-1][0] > chance + MOST_LIFT
 
     def inclusion(self) -> list[float]:
         """The log inclusion probability of each path, given the best subtree left out."""
@@ -203,15 +204,48 @@ class Search:
         return [math.log(-math.expm1(-o)) if o > 0 else c - limit for o, c in zip(over, self.chances)]
 
 
+def _open_branches(lattices: Lattices, grown: list[tuple[Search, np.ndarray, int, float, float]]) -> None:
+    """Open the subtrees that leave new paths: for each its search, new arcs, arcs before them, minus its value, log probability."""
+    start = 0
+    while grown := [g for g in grown if start < len(g[1]) and not g[0].settled(g[4])]:
+        parts = [rest[start:start + STRETCH] for _, rest, *_ in grown]
+        sums = [np.cumsum(np.concatenate([[g[4]], lattices.share[part]])) for g, part in zip(grown, parts)]
+        arcs, before = np.concatenate(parts), np.concatenate([x[:-1] for x in sums])
+        # All arcs beside the chosen ones: they have the same end.
+        head = lattices.arcs[lattices.end[arcs]]
+        n = lattices.arcs[lattices.end[arcs] + 1] - head
+        place = np.repeat(np.arange(len(arcs)), n)
+        beside = np.arange(len(place)) + np.repeat(head - np.cumsum(n) + n, n)
+        other = np.flatnonzero(beside != arcs[place])
+        place, beside = place[other], beside[other]
+        mass = before[place] + lattices.share[beside]
+        starts = np.cumsum([0, *map(len, parts)])
+        bounds = np.searchsorted(place, starts)
+        sizes = np.diff(bounds)
+        # Their maxima lie below the path's own value.
+        drawn = np.arange(len(mass)) + np.repeat([g[0].drawn for g in grown] - bounds[:-1], sizes)
+        noise = -np.log(_uniform(mix(np.repeat([g[0].seed for g in grown], sizes) + drawn.astype("u8") * _STEP)))
+        value = np.log(np.exp(np.minimum(mass + np.repeat([g[3] for g in grown], sizes), 700.0)) + noise) - mass
+        for (search, _, n_before, _, _), first, lo, hi in zip(grown, starts, bounds[:-1], bounds[1:]):
+            search.drawn += int(hi - lo)
+            wanted, path = search.wanted(), len(search.paths) - 1
+            best = lo + np.argpartition(value[lo:hi], wanted - 1)[:wanted] if hi - lo > wanted else np.arange(lo, hi)
+            leaves = n_before + start + place[best] - first
+            search.open = sorted(search.open + [(v, (path, at, arc), m, path, at, arc) for v, m, at, arc in zip(
+                value[best].tolist(), mass[best].tolist(), leaves.tolist(), beside[best].tolist())])[:wanted]
+        grown = [(*g[:4], float(x[-1])) for g, x in zip(grown, sums)]
+        start += STRETCH
+
+
 def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, smoothing: float) -> tuple[np.ndarray, pa.ListArray, np.ndarray, np.ndarray]:
     """Up to ``k`` different segmentations of each text, in the order in which they were sampled.
 
     Returns the number of samples of each text, then, for all samples in turn, their ids, log
     probabilities and log inclusion probabilities.
     """
-    number: dict[str, int] = {}
+    number = defaultdict(count().__next__)
     cut = [re.findall(" +[^ ]*", " " + text) if text else [] for text in texts]
-    word = np.fromiter((number.setdefault(w, len(number)) for words in cut for w in words), "i8")
+    word = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), "i8")
     sizes = np.fromiter(map(len, cut), "i8", len(cut))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     nth = (np.arange(len(word)) - np.repeat(bounds[:-1], sizes)).astype("u8") * _STEP
@@ -236,8 +270,13 @@ def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, sm
         if not grown:
             break
         arcs, first = lattices.walk(at, mix(np.repeat(mix(seeds ^ np.uint64(turn)), sizes) + nth))
+        branches = []
         for search, prefix, minus, chance, lo, hi in grown:
-            search.add(lattices, prefix, arcs[first[lo]:first[hi]], minus, chance)
+            rest = arcs[first[lo]:first[hi]]
+            search.paths.append(np.concatenate([prefix, rest]))
+            search.chances.append(chance + float(lattices.share[rest].sum()))
+            branches.append((search, rest, len(prefix), minus, chance))
+        _open_branches(lattices, branches)
     paths = [path for s in searches for path in s.paths]
     ids, n_ids = lattices.spell(np.concatenate([np.zeros(0, "i8"), *paths]), np.fromiter(map(len, paths), "i8", len(paths)))
     return (np.fromiter((len(s.paths) for s in searches), "i8", len(searches)),
