@@ -44,7 +44,7 @@ from marketlab.sources.tables import read_table
 
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,inclusion:double>>"
 #: Texts are taken together up to this many bytes; a longer text is taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Uniform draws stay 2**-53 below 1, so no exponential noise lifts a maximum by more than this.
 MOST_LIFT = 54 * math.log(2)
 #: Pieces of a path whose side branches are looked at together.
