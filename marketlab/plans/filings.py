@@ -14,7 +14,7 @@ than a range join that compares every filing with every bar of its symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.columns import round_half_even, safe_ratio, sign_label
@@ -29,6 +29,7 @@ FILING_COLUMNS = ["symbol", "accession_no", "filing_date", "form_type", "eps"]
 STATS_WINDOW_DAYS = 14
 MOVE_WINDOW_DAYS = 15
 LATEST_LIMIT = 5
+STUDY_DAYS = 15
 
 
 # ---------------------------------------------------------------- parsing
@@ -185,14 +186,16 @@ def pre_event_move(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves.orderBy(F.desc("filing_date"), "symbol", "accession_no")
 
 
+def eps_sign(eps: Column) -> Column:
+    """``negative``, ``nonnegative`` or, without EPS, ``unknown``."""
+    return F.when(eps < 0, F.lit("negative")).when(eps >= 0, F.lit("nonnegative")).otherwise(F.lit("unknown"))
+
+
 def pre_move_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and EPS sign: filings preceded by up and down moves and the mean move."""
     moves = pre_event_move_frame(kept_filings(read_table(spark, tables_dir, "filing_docs")),
                                  read_table(spark, tables_dir, "daily_bars"))
-    eps_sign = (F.when(F.col("eps_diluted") < 0, F.lit("negative"))
-                .when(F.col("eps_diluted") >= 0, F.lit("nonnegative"))
-                .otherwise(F.lit("unknown")))
-    return (moves.withColumn("eps_sign", eps_sign)
+    return (moves.withColumn("eps_sign", eps_sign(F.col("eps_diluted")))
             .groupBy("symbol", "eps_sign")
             .agg(F.count(F.lit(1)).alias("n_filings"),
                  F.count_if(F.col("direction") == "up").alias("n_up"),
@@ -220,6 +223,48 @@ def eps_change_after_move(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "daily_bars")))
 
 
+def abnormal_returns(raw_bars: DataFrame) -> DataFrame:
+    """``symbol, date, nth, abnormal``: each clean bar's number and its return above the mean of all symbols that day."""
+    returns = with_adjusted_return(clean_bars(raw_bars))
+    finite = F.when(F.abs("adj_ret") < float("inf"), F.col("adj_ret"))
+    bars = returns.select("symbol", "date", finite.alias("adj_ret"),
+                          F.row_number().over(Window.partitionBy("symbol").orderBy("date")).alias("nth"))
+    market = bars.groupBy("date").agg(F.avg("adj_ret").alias("market"))
+    return bars.join(market, "date").select("symbol", "date", "nth", (F.col("adj_ret") - F.col("market")).alias("abnormal"))
+
+
+def filing_event_study_frame(filings: DataFrame, raw_bars: DataFrame, days: int = STUDY_DAYS) -> DataFrame:
+    """Mean abnormal return on each trading day around filings, by the sign of their EPS.
+
+    Day 0 is the symbol's first clean bar on or after the filing date.  It is found by one
+    sort of each symbol's bars and filings together; the days around it are then looked up by
+    number, so no filing is compared with all bars of its symbol.
+    """
+    bars = abnormal_returns(raw_bars)
+    both = bars.select("symbol", "date", "nth", F.lit(None).cast("string").alias("eps_sign")).unionByName(
+        filings.select("symbol", F.col("filing_date").alias("date"), F.lit(None).cast("int").alias("nth"),
+                       eps_sign(F.col("eps")).alias("eps_sign")))
+    onward = Window.partitionBy("symbol").orderBy("date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    wanted = (both.withColumn("day_0", F.min("nth").over(onward))
+              .where(F.col("eps_sign").isNotNull() & F.col("day_0").isNotNull())
+              .select("symbol", "eps_sign", "day_0", F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("day"))
+              .withColumn("nth", F.col("day_0") + F.col("day")))
+    n, mean, deviation = F.col("n_filings"), F.col("mean_abnormal"), F.col("deviation")
+    so_far = Window.partitionBy("eps_sign").orderBy("day")
+    return (wanted.join(bars.where(F.col("abnormal").isNotNull()), ["symbol", "nth"])
+            .groupBy("eps_sign", "day")
+            .agg(F.count("abnormal").alias("n_filings"), F.avg("abnormal").alias("mean_abnormal"),
+                 F.stddev_samp("abnormal").alias("deviation"))
+            .select("eps_sign", "day", "n_filings", "mean_abnormal", F.sum(mean).over(so_far).alias("cum_abnormal"),
+                    F.when(deviation > 0, mean / (deviation / F.sqrt(n))).alias("t_stat")))
+
+
+def filing_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether prices move before quarterly reports or after them: market-adjusted returns around filings."""
+    return filing_event_study_frame(kept_filings(read_table(spark, tables_dir, "filing_docs")),
+                                    read_table(spark, tables_dir, "daily_bars"))
+
+
 def filings_without_prices_frame(filings: DataFrame, raw_bars: DataFrame,
                                  days_before: int = MOVE_WINDOW_DAYS) -> DataFrame:
     """Kept filings with no clean bar in the window, and whether the symbol has any bar at all."""

@@ -120,6 +120,26 @@ SELECT symbol, accession_no, filing_date, eps_diluted AS eps, previous_eps, eps_
             WHEN direction = 'down' AND eps_diluted < previous_eps THEN 1 ELSE 0 END AS foreseen
 FROM following WHERE previous_eps IS NOT NULL"""
 
+FILING_EVENT_STUDY_SQL = "WITH " + PARSED_SUBMISSIONS_CTE + "," + CLEAN_BARS_CTE + r""",
+returns AS (
+  SELECT symbol, date, row_number() OVER w AS nth, adj_close / NULLIF(lag(adj_close) OVER w, 0) - 1 AS r
+  FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+finite AS (SELECT symbol, date, nth, CASE WHEN isfinite(r) THEN r END AS r FROM returns),
+abnormal AS (SELECT symbol, date, nth, r - avg(r) OVER (PARTITION BY date) AS a FROM finite),
+starts AS (
+  SELECT CASE WHEN eps < 0 THEN 'negative' WHEN eps >= 0 THEN 'nonnegative' ELSE 'unknown' END AS eps_sign, symbol,
+         (SELECT min(nth) FROM abnormal b WHERE b.symbol = kept.symbol AND b.date >= kept.filing_date) AS day_0
+  FROM kept
+),
+days AS (
+  SELECT eps_sign, CAST(nth - day_0 AS INTEGER) AS day, count(*) AS n_filings, avg(a) AS mean_abnormal, stddev_samp(a) AS sd
+  FROM starts JOIN abnormal USING (symbol) WHERE abs(nth - day_0) <= 15 AND a IS NOT NULL GROUP BY 1, 2
+)
+SELECT eps_sign, day, n_filings, mean_abnormal, sum(mean_abnormal) OVER (PARTITION BY eps_sign ORDER BY day) AS cum_abnormal,
+       CASE WHEN sd > 0 THEN mean_abnormal / (sd / sqrt(n_filings)) END AS t_stat
+FROM days"""
+
 FILINGS_WITHOUT_PRICES_SQL = "WITH " + PARSED_SUBMISSIONS_CTE + "," + CLEAN_BARS_CTE + r"""
 SELECT k.symbol, k.accession_no, k.filing_date,
        EXISTS (SELECT 1 FROM clean c WHERE c.symbol = k.symbol) AS has_any_bars

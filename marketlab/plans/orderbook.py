@@ -49,7 +49,7 @@ FEATURES = ["bid_price_1", "ask_price_1", "bid_size_1", "ask_size_1", "cancellat
 # 4 visible execution, 5 hidden execution, 6 cross trade, 7 trading halt.
 FULL_CANCEL = 3
 HALT = 7
-NEW_ORDER, PARTIAL_CANCEL, EXECUTION = 1, 2, 4
+NEW_ORDER, PARTIAL_CANCEL, EXECUTION, HIDDEN_EXECUTION = 1, 2, 4, 5
 # An empty book level has this price, negative on the bid side.
 EMPTY_PRICE = 9999999999
 BURST_ROWS = 50
@@ -459,6 +459,46 @@ def order_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return store_table(orders, "order_outcomes", ["session_date"], out_dir).select(*orders.columns)
 
 
+def order_withdrawals_frame(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Each order deleted untraded, with the last trade of the other side while it stood in the book.
+
+    A session is dealt into buckets of ``bucket`` positions.  Trades are looked up within a
+    bucket first; the last one before it comes from a table of one row per bucket, so no task
+    sorts a whole session.  An order entered before the session's first message may have met
+    any earlier trade.
+    """
+    kind, seq, direction = F.col("event_type"), F.col("seq"), F.col("direction")
+    events = distinct_events(messages.where(kind.isin(NEW_ORDER, FULL_CANCEL, EXECUTION, HIDDEN_EXECUTION))
+                             .select(*EVENT_KEY, "order_id", "event_type", "time_s", "direction"))
+    withdrawn = (events.where(kind != HIDDEN_EXECUTION).groupBy(*SERIES, "order_id")
+                 .agg(F.max(F.when(kind == FULL_CANCEL, F.struct("seq", "time_s", "direction"))).alias("end"),
+                      F.min(F.when(kind == NEW_ORDER, seq)).alias("entry_seq"), F.count_if(kind == EXECUTION).alias("trades"))
+                 .where((F.col("trades") == 0) & F.col("end").isNotNull())
+                 .select(*SERIES, "order_id", "entry_seq", "end.*"))
+    trade = F.struct("seq", "time_s")
+    trades = events.where(kind.isin(EXECUTION, HIDDEN_EXECUTION)).select(
+        *EVENT_KEY, F.when(direction == 1, trade).alias("buy"), F.when(direction == -1, trade).alias("sell"))
+    rows = withdrawn.unionByName(trades, allowMissingColumns=True).withColumn("bucket", F.floor(seq / bucket))
+
+    before = Window.partitionBy(*SERIES).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*SERIES, "bucket").agg(F.max("buy").alias("buy"), F.max("sell").alias("sell"))
+               .select(*SERIES, "bucket", F.max("buy").over(before).alias("earlier_buy"), F.max("sell").over(before).alias("earlier_sell")))
+    inside = Window.partitionBy(*SERIES, "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last = (rows.withColumn("buy", F.max("buy").over(inside)).withColumn("sell", F.max("sell").over(inside))
+            .where(F.col("order_id").isNotNull()).join(carried, [*SERIES, "bucket"])
+            .withColumn("trade", F.when(direction == 1, F.coalesce("sell", "earlier_sell"))
+                        .when(direction == -1, F.coalesce("buy", "earlier_buy"))))
+    met = F.when(F.col("entry_seq").isNull() | (F.col("trade.seq") > F.col("entry_seq")), F.col("trade"))
+    return last.withColumn("trade", met).select(
+        *SERIES, "order_id", "direction", seq.alias("withdrawn_seq"), F.col("trade.seq").alias("trade_seq"),
+        (F.col("time_s") - F.col("trade.time_s")).alias("since_trade_s"))
+
+
+def order_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders withdrawn untraded beside the trade that they may have lured: the trace that spoofing leaves."""
+    return order_withdrawals_frame(read_table(spark, tables_dir, "order_messages"))
+
+
 # ---------------------------------------------------------------- ingest
 
 def message_validity(messages: DataFrame) -> DataFrame:

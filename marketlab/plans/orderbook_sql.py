@@ -73,6 +73,23 @@ SELECT symbol, session_date, order_id, entered_size, cancelled_size, executed_si
        last_time_s - entry_time_s AS lifetime_s, outcome
 FROM orders"""
 
+ORDER_WITHDRAWALS_SQL = r"""
+WITH events AS (SELECT DISTINCT * FROM order_messages),
+withdrawn AS (
+  SELECT symbol, session_date, order_id, max(seq) FILTER (WHERE event_type = 3) AS withdrawn_seq,
+         arg_max(direction, seq) FILTER (WHERE event_type = 3) AS direction,
+         arg_max(time_s, seq) FILTER (WHERE event_type = 3) AS withdrawn_s,
+         min(seq) FILTER (WHERE event_type = 1) AS entry_seq
+  FROM events WHERE event_type IN (1, 2, 3, 4) GROUP BY ALL
+  HAVING bool_or(event_type = 3) AND NOT bool_or(event_type = 4)
+),
+trades AS (SELECT symbol, session_date, seq, time_s, -direction AS other_side FROM events WHERE event_type IN (4, 5))
+SELECT w.symbol, w.session_date, w.order_id, w.direction, w.withdrawn_seq,
+       CASE WHEN w.entry_seq IS NULL OR t.seq > w.entry_seq THEN t.seq END AS trade_seq,
+       CASE WHEN w.entry_seq IS NULL OR t.seq > w.entry_seq THEN w.withdrawn_s - t.time_s END AS since_trade_s
+FROM withdrawn w ASOF LEFT JOIN trades t
+  ON w.symbol = t.symbol AND w.session_date = t.session_date AND w.direction = t.other_side AND w.withdrawn_seq > t.seq"""
+
 LARGE_PRICE_MOVES_SQL = "WITH " + COUNTED_CTE + r""",
 kept AS (SELECT * FROM aligned WHERE """ + _ALL_PRESENT + r"""),
 moved AS (

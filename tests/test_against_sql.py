@@ -36,12 +36,14 @@ CASES = [
     (filings.pre_event_move, filings_sql.PRE_EVENT_MOVE_SQL),
     (filings.pre_move_summary, filings_sql.PRE_MOVE_SUMMARY_SQL),
     (filings.eps_change_after_move, filings_sql.EPS_CHANGE_AFTER_MOVE_SQL),
+    (filings.filing_event_study, filings_sql.FILING_EVENT_STUDY_SQL),
     (filings.filings_without_prices, filings_sql.FILINGS_WITHOUT_PRICES_SQL),
     (filings.filing_quality_report, filings_sql.FILING_QUALITY_REPORT_SQL),
     (orderbook.spoofing_screen, orderbook_sql.SPOOFING_SCREEN_SQL),
     (orderbook.spoofing_summary, orderbook_sql.SPOOFING_SUMMARY_SQL),
     (orderbook.spoofing_episodes, orderbook_sql.SPOOFING_EPISODES_SQL),
     (orderbook.order_outcomes, orderbook_sql.ORDER_OUTCOMES_SQL),
+    (orderbook.order_withdrawals, orderbook_sql.ORDER_WITHDRAWALS_SQL),
     (orderbook.large_price_moves, orderbook_sql.LARGE_PRICE_MOVES_SQL),
     (orderbook.book_feature_correlation, orderbook_sql.BOOK_FEATURE_CORRELATION_SQL),
     (orderbook.load_order_messages, orderbook_sql.LOAD_ORDER_MESSAGES_SQL),

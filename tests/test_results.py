@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from marketlab.plans import bars, labelled, news, orderbook, series
+from marketlab.plans import bars, filings, labelled, news, orderbook, series
 from marketlab.sources.sinks import read_stored
 from marketlab.sources.tables import SCHEMAS, read_table
 
@@ -134,3 +134,28 @@ def test_sketched_summary_is_near_the_exact_one(spark, sf001):
     for one, other in zip(exact, sketched):
         spread = max(v for v in one[2:] if v is not None) - min(v for v in one[2:] if v is not None)
         assert all(a == b or abs(a - b) <= 0.05 * spread for a, b in zip(one[2:], other[2:]))
+
+
+@pytest.mark.parametrize("bucket", [2, 1000])
+def test_withdrawn_orders_meet_the_last_trade_of_the_other_side(spark, bucket):
+    day = dt.date(2031, 1, 2)
+    # Order 7 stands from 3 to 8; 8 was there before the session; 9 comes after the last trade; 5 is executed.
+    events = [(2, 5, 4, -1), (3, 7, 1, 1), (5, 0, 5, -1), (6, 5, 4, 1), (8, 7, 3, 1), (9, 8, 3, -1), (10, 9, 1, 1), (12, 9, 3, 1)]
+    rows = [("AAAA", day, seq, 100.0 + seq, kind, order, side) for seq, order, kind, side in events]
+    frame = spark.createDataFrame(rows + rows[:5], "symbol string, session_date date, seq long, time_s double, event_type int, order_id long, direction int")
+    got = {r.order_id: tuple(r)[3:] for r in orderbook.order_withdrawals_frame(frame, bucket).collect()}
+    assert got == {7: (1, 8, 5, 3.0), 8: (-1, 9, 6, 3.0), 9: (1, 12, None, None)}
+
+
+def test_event_study_follows_returns_above_the_market(spark):
+    days = [dt.date(2030, 1, d) for d in (1, 2, 3, 6)]
+    closes = {"AAAA": (100.0, 110.0, 110.0, 132.0), "BBBB": (100.0, 100.0, 110.0, 110.0)}
+    raw = spark.createDataFrame([(s, d, c, c, 5) for s, values in closes.items() for d, c in zip(days, values)],
+                                "symbol string, date date, close double, adj_close double, volume long")
+    # The first report comes out on a day without trading, the second after the last bar.
+    reports = spark.createDataFrame([("AAAA", "1", dt.date(2030, 1, 4), "10-Q", -0.5), ("BBBB", "2", dt.date(2030, 2, 1), "10-Q", 1.0)],
+                                    "symbol string, accession_no string, filing_date date, form_type string, eps double")
+    got = {(r.eps_sign, r.day): tuple(r)[2:] for r in filings.filing_event_study_frame(reports, raw, 2).collect()}
+    assert got == {("negative", -2): (1, pytest.approx(0.05), pytest.approx(0.05), None),
+                   ("negative", -1): (1, pytest.approx(-0.05), pytest.approx(0, abs=1e-12), None),
+                   ("negative", 0): (1, pytest.approx(0.1), pytest.approx(0.1), None)}
