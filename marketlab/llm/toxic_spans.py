@@ -9,8 +9,8 @@ occurs in a document marked toxic, if the word is far more frequent in such docu
 chance allows and stands in varied contexts there (copies of one text don't count twice).
 
 Fitting uses a bounded sample: about ``sample`` labelled documents of at most ``LONGEST``
-characters.  Scoring reads whole texts.  Words are taken in chains of up to ``CHAIN``; the
-next chain starts after the last, so every word is tagged.
+characters.  Scoring reads whole texts, each as one chain.  Long chains are worked out in
+stretches of ``STRETCH`` words at once, which their transfer matrices then join.
 
 Defined results for odd input: a null text counts as empty; a text without words gets the
 score that the model gives to no evidence; with no labelled rows every score is 0; an empty
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from marketlab.llm.text_arrays import PUNCTUATION, texts, words
 from marketlab.sources.tables import read_table
 
-CHAIN, LONGEST = 128, 30_000
+STRETCH, LONGEST = 128, 30_000
 
 
 @dataclass
@@ -44,42 +44,67 @@ class Tagger:
     shift: float
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each chain, its first word and its number of words."""
+def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each stretch of a text, its first word, its number of words and its number in the text."""
     counts = np.diff(first)
-    pieces = -(-counts // CHAIN)
+    pieces = -(-counts // STRETCH)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = np.repeat(first[:-1], pieces) + nth * CHAIN
-    return begin, np.minimum(np.repeat(first[1:], pieces) - begin, CHAIN)
+    begin = np.repeat(first[:-1], pieces) + nth * STRETCH
+    return begin, np.minimum(np.repeat(first[1:], pieces) - begin, STRETCH), nth
 
 
-def _forward_backward(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, moves: np.ndarray):
-    """Marginals of the toxic state for all words, and the expected moves between states."""
+def _times(vectors: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    return vectors[:, :1] * matrices[:, 0] + vectors[:, 1:] * matrices[:, 1]
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return vectors / vectors.sum(axis=1, keepdims=True)
+
+
+def _forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray):
+    """Marginals of the toxic state for all words, and the expected moves between states.
+
+    The words of text ``i`` begin at ``first[i]``.
+    """
     marginal = np.zeros(len(scores))
     expected = np.zeros((2, 2))
-    if not len(begin):
+    if not len(scores):
         return marginal, expected
-    order = np.argsort(-size, kind="stable")  # at each step the chains still running come first
-    begin, size = begin[order], size[order]
+    begin, size, nth = _stretches(first)
+    order = np.argsort(-size, kind="stable")  # at each step the stretches still running come first
+    place = np.argsort(order)
+    begin, size, later = begin[order], size[order], nth[order] > 0
     move, weight = np.exp(moves), np.exp(np.clip(scores, -30, 30))
-    ahead = np.zeros((size[0], len(begin), 2))
     running = [int(np.searchsorted(-size, -t, "left")) for t in range(size[0])]
+    # From the state before a stretch to that of each of its words.
+    ahead = np.zeros((size[0], len(begin), 2, 2))
     for t, n in enumerate(running):
-        now = ahead[t - 1, :n] @ move if t else np.ones((n, 2))
-        now[:, 1] *= weight[begin[:n] + t]
-        ahead[t, :n] = now / now.sum(axis=1, keepdims=True)
-    back = np.ones((len(begin), 2))
+        now = (ahead[t - 1, :n].reshape(-1, 2) @ move).reshape(-1, 2, 2) if t else np.where(later[:, None, None], move, np.eye(2))
+        now[:, :, 1] *= weight[begin[:n] + t, None]
+        ahead[t, :n] = now / now.sum(axis=(1, 2), keepdims=True)
+
+    # What each stretch gets from those before and after it in its text.
+    whole = ahead[size - 1, np.arange(len(size))]
+    before, after = np.ones((len(begin), 2)), np.ones((len(begin), 2))
+    by_number = np.split(np.argsort(nth, kind="stable"), np.cumsum(np.bincount(nth))[:-1])[1:]
+    for own in by_number:
+        here, previous = place[own], place[own - 1]
+        before[here] = _scaled(_times(before[previous], whole[previous]))
+    for own in reversed(by_number):
+        here, previous = place[own], place[own - 1]
+        after[previous] = _scaled(_times(after[here], whole[here].transpose(0, 2, 1)))
+
+    back = after
     for t in range(size[0] - 1, -1, -1):
         n = running[t]
-        both = ahead[t, :n] * back[:n]
+        both = _times(before[:n], ahead[t, :n]) * back[:n]
         marginal[begin[:n] + t] = both[:, 1] / both.sum(axis=1)
-        if t:
-            inner = back[:n].copy()
-            inner[:, 1] *= weight[begin[:n] + t]
-            pairs = ahead[t - 1, :n, :, None] * move * inner[:, None, :]
-            expected += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            now = inner @ move.T
-            back[:n] = now / now.sum(axis=1, keepdims=True)
+        inner = back[:n].copy()
+        inner[:, 1] *= weight[begin[:n] + t]
+        pairs = (_times(before[:n], ahead[t - 1, :n]) if t else before)[:, :, None] * move * inner[:, None, :]
+        pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+        expected += (pairs if t else pairs[later]).sum(axis=0)
+        back[:n] = _scaled(inner @ move.T)
     return marginal, expected
 
 
@@ -90,6 +115,29 @@ def _evidence(marginal: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.clip(np.log(-np.expm1(none)) - none, -12, 12)
 
 
+def _calibration(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Scale and shift that turn evidence into log odds: a logistic fit with a weak pull to (1, 0).
+
+    A Newton step that would make the fit worse is halved until it doesn't.
+    """
+    x, start = np.stack([evidence, np.ones(len(toxic))]), np.array([1.0, 0.0])
+
+    def fit(theta):
+        return toxic @ (theta @ x) - np.logaddexp(0, theta @ x).sum() - ((theta - start) ** 2).sum() / 2
+
+    theta = start
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(theta @ x, -30, 30)))
+        slope = x @ (toxic - p) - (theta - start)
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(2), slope)
+        while fit(theta + step) < fit(theta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        theta = theta + step
+        if np.abs(step).max() <= 1e-9:
+            break
+    return float(theta[0]), float(theta[1])
+
+
 def _word_labels(hashes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words are labelled toxic, from the labels of their documents."""
     base = np.clip(toxic.mean(), 1e-3, 0.5)
@@ -123,9 +171,8 @@ def fit_tagger(documents: pa.Array, toxic: np.ndarray, passes: int = 40, rate: f
     known = known[seen > 2]
     place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
     place = np.where(known[place] == hashes, place, len(known)) if len(known) else np.zeros(len(hashes), "i8")
-    begin, size = _chains(first)
     inner = np.ones(len(hashes), bool)
-    inner[begin] = False  # words that follow another in their chain
+    inner[first[:-1][np.diff(first) > 0]] = False  # words that follow another in their text
     follow = np.flatnonzero(inner)
     observed = np.zeros((2, 2))
     np.add.at(observed, (label[follow - 1].astype(int), label[follow].astype(int)), 1)
@@ -133,23 +180,18 @@ def fit_tagger(documents: pa.Array, toxic: np.ndarray, passes: int = 40, rate: f
 
     weights, bias, moves = np.zeros(len(known) + 1), -2.0, np.zeros((2, 2))
     for _ in range(passes if len(hashes) else 0):
-        marginal, expected = _forward_backward(weights[place] + bias, begin, size, moves)
+        marginal, expected = _forward_backward(weights[place] + bias, first, moves)
         miss = label - marginal
         gradient = np.bincount(place, miss, minlength=len(weights)) - 0.01 * weights
         gradient[-1] = 0
         weights += rate * 6 * gradient / (1 + 0.5 * words_seen)
         bias += rate * 4 * miss.sum() / (1 + marginal.sum() + label.sum())
         moves += rate * (observed - expected) / (observed + expected + 5)
-    marginal, _ = _forward_backward(weights[place] + bias, begin, size, moves)
+    marginal, _ = _forward_backward(weights[place] + bias, first, moves)
 
-    # Logistic calibration of the evidence, by Newton steps with a weak pull to (1, 0).
-    x, theta = np.stack([_evidence(marginal, first), np.ones(len(toxic))]), np.array([1.0, 0.0])
-    for _ in range(25 if len(toxic) else 0):
-        p = 1 / (1 + np.exp(-np.clip(theta @ x, -30, 30)))
-        slope = x @ (toxic - p) - (theta - [1.0, 0.0])
-        theta = theta + np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(2), slope)
+    scale, shift = _calibration(_evidence(marginal, first), toxic)
     useful = np.abs(weights[:-1]) > 0.05
-    return Tagger(known[useful], weights[:-1][useful], bias, moves, float(theta[0]), float(theta[1]))
+    return Tagger(known[useful], weights[:-1][useful], bias, moves, scale, shift)
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Tagger | None:
@@ -174,7 +216,7 @@ def toxicity(text: Column, tagger: Tagger | None) -> Column:
             if tagger and len(tagger.known):
                 place = np.minimum(np.searchsorted(tagger.known, hashes), len(tagger.known) - 1)
                 emission += np.where(tagger.known[place] == hashes, tagger.weights[place], 0)
-            marginal, _ = _forward_backward(emission, *_chains(first), tagger.moves if tagger else np.zeros((2, 2)))
+            marginal, _ = _forward_backward(emission, first, tagger.moves if tagger else np.zeros((2, 2)))
             odds = tagger.scale * _evidence(marginal, first) + tagger.shift if tagger else np.full(len(first) - 1, -np.inf)
             scores.append(1 / (1 + np.exp(np.clip(-odds, -700, 700))))
             bad = np.flatnonzero(marginal > 0.5)
