@@ -29,3 +29,10 @@ def test_an_emptied_partition_leaves_the_others_untouched(spark, tmp_path):
     _merge(spark, out_dir, [("BBBB", 5, 9.0), ("AAAA", 2, 7.0)], [("AAAA", 1)])
     assert _rows(spark, out_dir) == [("0700", 1, 1.0), ("AAAA", 2, 7.0), ("BBBB", 5, 9.0)]
     assert spark.read.parquet(f"{out_dir}/merged").where("day is null").count() == 0
+
+
+def test_a_new_table_has_one_file_for_each_small_partition(spark, tmp_path):
+    rows = spark.createDataFrame([(f"S{i % 3}", i, 1.0) for i in range(300)], SCHEMA).repartition(8)
+    merge_into(rows, "merged", ["symbol", "day"], ["symbol"], str(tmp_path))
+    assert [len(list((tmp_path / "merged" / f"symbol=S{i}").glob("*.parquet"))) for i in range(3)] == [1, 1, 1]
+    assert len(_rows(spark, str(tmp_path))) == 300
