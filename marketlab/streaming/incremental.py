@@ -80,6 +80,7 @@ def maintain_headlines(spark: SparkSession, source_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- panic days
 
 PANIC_COLUMNS = ["symbol", "date", "ret", "volume_change", "panic_day"]
+PANIC_KEY = ["year", "symbol", "date"]
 
 
 def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -88,8 +89,9 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
 
     Each micro-batch is merged into the raw and clean bar tables (a restated
     (symbol, date) leaves the clean table); then the flags of every symbol the
-    batch touched are re-derived from its clean history and upserted, so a late
-    bar also fixes the flag of the bar after it.
+    batch touched are re-derived from its clean history and those that changed are
+    upserted, so a late bar also fixes the flag of the bar after it.  A batch has bars
+    of most symbols, but of few years, so these tables are partitioned by year.
     """
     reader = spark.readStream.schema(SCHEMAS["daily_bars"])
     if files_per_batch:
@@ -100,19 +102,21 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
         touched = batch.select("symbol").distinct()
-        bars_plan.merge_daily_bars(spark, batch, out_dir)
-        clean = read_stored(spark, "daily_bars", out_dir, SCHEMAS["daily_bars"], ["symbol"])
+        bars_plan.merge_daily_bars(spark, batch, out_dir, "daily_bars_stream", "year")
+        clean = read_stored(spark, "daily_bars_stream", out_dir, SCHEMAS["daily_bars"], ["year"])
         history = clean.join(touched, "symbol", "left_semi")
-        fresh = cut_lineage(bars_plan.panic_flags(bars_plan.with_returns(history)).select(*PANIC_COLUMNS))
-        stored = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["symbol"])
+        flags = bars_plan.panic_flags(bars_plan.with_returns(history))
+        fresh = cut_lineage(flags.select(*PANIC_COLUMNS, F.year("date").alias("year")))
+        stored = read_stored(spark, "panic_days_stream", out_dir, fresh.schema, ["year"])
         deletes = None
         if stored is not None:
-            deletes = (stored.join(touched, "symbol", "left_semi").select("symbol", "date")
-                       .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti"))
-        merge_into(fresh, "panic_days_stream", ["symbol", "date"], ["symbol"], out_dir, deletes=deletes)
+            known = stored.join(touched, "symbol", "left_semi").select(*fresh.columns)
+            deletes = cut_lineage(known.select(*PANIC_KEY).join(fresh.select(*PANIC_KEY), PANIC_KEY, "left_anti"))
+            fresh = cut_lineage(fresh.subtract(known))
+        merge_into(fresh, "panic_days_stream", PANIC_KEY, ["year"], out_dir, deletes=deletes)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "panic_days", checkpoint), "panic_days")
-    table = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["symbol"])
+    table = read_stored(spark, "panic_days_stream", out_dir, PANIC_SCHEMA, ["year"])
     if table is None:
         return spark.createDataFrame([], PANIC_SCHEMA)
     return table.select(*PANIC_COLUMNS)

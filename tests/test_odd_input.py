@@ -75,6 +75,16 @@ def test_first_batch_of_restated_bars_only(spark, out_dir):
     assert [(r.symbol, r.date.day) for r in run().collect()] == [("0001", 2)]
 
 
+def test_many_symbols_share_the_partitions_of_streamed_flags(spark, out_dir):
+    source, tables = os.path.join(out_dir, "source"), os.path.join(out_dir, "t")
+    rows = [(f"S{i}", dt.date(2030, 1, d), 10.0 - d, 1.0, d) for i in range(20) for d in (1, 2)]
+    spark.createDataFrame(rows, BARS).write.parquet(source)
+    got = incremental.maintain_panic_days(spark, source, tables, os.path.join(out_dir, "c"))
+    assert {(r.symbol, r.date.day, r.panic_day) for r in got.collect()} == {(f"S{i}", 2, 1) for i in range(20)}
+    for name in os.listdir(tables):
+        assert {f for f in os.listdir(os.path.join(tables, name)) if "=" in f} <= {"year=2030"}
+
+
 def test_filing_twice_in_one_batch(spark, out_dir):
     for folder in ("a", "b"):
         path = os.path.join(out_dir, "files", folder, "0005", "10-Q", "77")
