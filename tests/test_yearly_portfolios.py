@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from marketlab.plans import yearly_portfolios
 from marketlab.plans.portfolio import MAX_ASSETS, enumerate_masks
 from marketlab.plans.yearly_portfolios import yearly_portfolios_frame
 
@@ -70,6 +71,14 @@ def test_forty_stocks_and_tiles(spark, out_dir):
     assert costs[0] <= min(costs) + 1e-12
 
 
+def test_many_tiles_need_few_searches(spark, out_dir, monkeypatch):
+    stored, cut = [], yearly_portfolios.cut_lineage
+    monkeypatch.setattr(yearly_portfolios, "cut_lineage", lambda df: stored.append(df) or cut(df))
+    stocks = yearly_portfolios.yearly_returns(spark.createDataFrame(bars(7, 60, 60, 2030), SCHEMA))
+    assert yearly_portfolios.improved_sets(stocks, 1.0, 12).count() == 60
+    assert len(stored) <= 11
+
+
 def test_no_bars_and_too_many_assets(spark, out_dir):
     assert yearly_portfolios_frame(spark.createDataFrame([], SCHEMA), out_dir).isEmpty()
     with pytest.raises(PySparkException, match="more than"):
