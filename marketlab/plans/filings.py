@@ -59,7 +59,12 @@ def parse_submissions(docs: DataFrame) -> DataFrame:
 
 def split_filings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept filings, quarantined candidate files with ``reason``)."""
-    cand = parse_submissions(docs).where(F.col("is_candidate"))
+    return split_parsed(parse_submissions(docs))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_filings`` for submissions that are parsed already."""
+    cand = parsed.where(F.col("is_candidate"))
     reason = (F.when(F.col("filing_date").isNull() & F.col("form_type").isNull(), F.lit("no_date_no_form"))
               .when(F.col("filing_date").isNull(), F.lit("no_date"))
               .when(F.col("form_type").isNull(), F.lit("no_form")))

@@ -27,6 +27,7 @@ from marketlab.sources.tables import SCHEMAS
 
 PANIC_SCHEMA = "symbol string, date date, ret double, volume_change double, panic_day int"
 FILING_SCHEMA = "symbol string, accession_no string, filing_date date, form_type string, eps double"
+FILING_SHARDS = 16
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -138,17 +139,21 @@ def maintain_filings(spark: SparkSession, root: str, out_dir: str | None = None,
     """Parse submissions as they land and upsert the filing table by (symbol, accession_no).
 
     Files without a filed date or form line are upserted into the quarantine by
-    path.  A file that arrives twice is merged twice to the same row.
+    path.  A file that arrives twice is merged twice to the same row.  Symbols share
+    ``FILING_SHARDS`` partitions, so a batch rewrites few files however many it has.
     """
     stream = read_submission_stream(spark, root, files_per_batch)
 
     @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept, bad = filings_plan.split_filings(batch)
+        # Every file is read and parsed once.
+        parsed = cut_lineage(filings_plan.parse_submissions(batch))
+        kept, bad = (rows.withColumn("shard", F.pmod(F.xxhash64("symbol"), F.lit(FILING_SHARDS)).cast("int"))
+                     for rows in filings_plan.split_parsed(parsed))
         # A submission may land in several folders of one batch.
         kept = cut_lineage(kept.dropDuplicates(filings_plan.FILING_KEY))
-        merge_into(kept, "filings_stream", filings_plan.FILING_KEY, ["symbol"], out_dir)
-        merge_into(bad, "filings_stream_quarantine", ["symbol", "path"], ["symbol"], out_dir)
+        merge_into(kept, "filings_stream", ["shard", *filings_plan.FILING_KEY], ["shard"], out_dir)
+        merge_into(bad, "filings_stream_quarantine", ["shard", "symbol", "path"], ["shard"], out_dir)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "filings", checkpoint), "filings")
     table = read_stored(spark, "filings_stream", out_dir, FILING_SCHEMA)
