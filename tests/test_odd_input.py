@@ -5,12 +5,14 @@ import json
 import math
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marketlab.functions.sentiment import is_negation
 from marketlab.operators.kmeans import grouped_kmeans
-from marketlab.operators.silhouette import euclidean_silhouettes
+from marketlab.operators.silhouette import _chunk_scores, euclidean_silhouettes
 from marketlab.plans import bars, filings, news, orderbook
 from marketlab.sources.sinks import read_stored, store_table
 from marketlab.streaming import incremental
@@ -119,6 +121,18 @@ def test_euclidean_silhouette(spark):
     assert abs(part["s"].silhouette - exact) < 0.03
 
 
+def test_large_chunks_of_points_are_scored_in_little_memory():
+    rows = clustered(20_000, 5)
+    points = pa.table({"g": [r[0] for r in rows], "cluster": [r[2] for r in rows], "x": [r[3] for r in rows], "y": [r[4] for r in rows]})
+    known = {c: [list(r[3:]) for r in rows if r[2] == c][:1500] for c in range(3)}
+    references = pa.table({"cluster": list(known), "size": [7000] * 3, "x": list(known.values())})
+    tracemalloc.start()
+    got = _chunk_scores(["g"], ["x", "y"])(points, references).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[0]["n"] == 20_000 and got[0]["clusters"] == 3 and peak < 150e6
+
+
 def test_groups_need_different_numbers_of_passes(spark):
     random.seed(3)
     rows = [("quick", i, float(i % 3 * 100)) for i in range(30)] + [("slow", i, random.random()) for i in range(900)]
