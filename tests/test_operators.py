@@ -16,6 +16,7 @@ from marketlab.operators.split import with_split
 from marketlab.operators.stats import correlation_matrix, describe_columns, standardize
 from marketlab.operators.kmeans import grouped_kmeans
 from marketlab.plans import bars, orderbook, portfolio
+from marketlab.sources.tables import read_table
 
 
 def test_exact_quantile_interpolates(spark):
@@ -61,6 +62,20 @@ def test_rolling_sum_and_lag_match_plain_windows(spark, bucket):
     assert got == want
 
 
+def test_previous_values_cross_buckets_and_gaps(spark):
+    rows = [("a", 1, 10), ("a", 2, None), ("a", 9, 30), ("a", 25, 40), ("a", 26, 50), ("b", 25, 7)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    got = {(r["k"], r["seq"]): r["prev"] for r in previous_value(df, ["k"], "seq", "v", "prev", bucket_size=3).collect()}
+    assert got == {("a", 1): None, ("a", 2): 10, ("a", 9): None, ("a", 25): 30, ("a", 26): 40, ("b", 25): None}
+
+
+def test_deep_book_levels_are_read_but_never_shuffled(spark, odd):
+    tables = [read_table(spark, odd, name) for name in ("order_messages", "book_snapshots")]
+    plan = orderbook.narrow_aligned(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line]
+    assert "ask_price_10" in plan and shuffled and not any("ask_price_10" in line for line in shuffled)
+
+
 def test_panic_example_and_zero_volume(spark):
     # Made-up bars: closes 100, 97, 97, 94 with volumes 1000, 1200, 0, 500.
     rows = [("XX", dt.date(2030, 1, d), c, c, v) for d, c, v in
