@@ -26,11 +26,9 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +70,41 @@ class Vocabulary:
                 at = node.setdefault((at, ord(c)), len(node) + 1)
             ends[at] = i
         self.piece = np.array([ends.get(n, -1) for n in range(len(node) + 1)])
-        steps = sorted((at << 21 | c, n) for (at, c), n in node.items())
-        self.steps, self.target = np.array(steps, "i8").reshape(-1, 2).T.copy()
+        # A step from a node by a character stands at its hash, or in the next free place.
+        bits = max(len(node).bit_length() + 2, 4)
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.steps, self.target = np.full((2, 1 << bits), -1, "i8")
+        steps = np.array([at << 21 | c for at, c in node], "i8")
+        place, left = self._hash(steps), np.arange(len(steps))
+        while len(left):
+            free = left[self.steps[place[left]] < 0]
+            self.steps[place[free]] = steps[free]
+            left = left[self.steps[place[left]] != steps[left]]
+            place[left] = (place[left] + 1) & self.mask
+        self.target[place] = np.arange(1, len(steps) + 1)
+
+    def _hash(self, steps: np.ndarray) -> np.ndarray:
+        return (steps.view("u8") * _STEP >> self.shift).view("i8")
+
+    def _step(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``steps`` exist, and the nodes they lead to."""
+        place = self._hash(steps)
+        found = self.steps[place]
+        others = np.flatnonzero((found != steps) & (found >= 0))
+        while len(others):
+            place[others] = (place[others] + 1) & self.mask
+            found[others] = self.steps[place[others]]
+            others = others[(found[others] != steps[others]) & (found[others] >= 0)]
+        known = np.flatnonzero(found == steps)
+        return known, self.target[place[known]]
 
     def find(self, points: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Last character and id of all pieces that start anywhere and end by ``last`` of their start."""
         at, node = np.arange(len(points)), np.zeros(len(points), "i8")
         ends, pieces, points = [], [], points.astype("i8")
         while len(at):
-            step = node << 21 | points[at]
-            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            known = np.flatnonzero(self.steps[place] == step)
-            at, node, last = at[known], self.target[place[known]], last[known]
+            known, node = self._step(node << 21 | points[at])
+            at, last = at[known], last[known]
             piece = self.piece[node]
             hit = np.flatnonzero(piece >= 0)
             ends.append(at[hit])
@@ -106,11 +127,13 @@ class Lattices:
     the character that the rest of the word ends with, or -1.
     """
 
-    def __init__(self, words: list[str], model: Unigram, smoothing: float):
+    def __init__(self, words: pa.LargeStringArray, model: Unigram, smoothing: float):
         vocabulary = _vocabulary(model)
         length = vocabulary.length
-        points = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "u4")
-        sizes = np.fromiter(map(len, words), "i8", len(words))
+        _, offsets, data = words.buffers()
+        text = str(data[:np.frombuffer(offsets, "i8")[len(words)]], "utf-8") if len(words) else ""
+        points = np.frombuffer(text.replace(" ", SPACE).encode("utf-32-le"), "u4")
+        sizes = pc.utf8_length(words).to_numpy()
         self.last = np.cumsum(sizes) - 1
         first = np.repeat(self.last - sizes + 1, sizes)
         end, piece = vocabulary.find(points, np.repeat(self.last, sizes))
@@ -237,19 +260,34 @@ def _open_branches(lattices: Lattices, grown: list[tuple[Search, np.ndarray, int
         start += STRETCH
 
 
+def _words(texts: list[str | None]) -> tuple[np.ndarray, pa.LargeStringArray, np.ndarray]:
+    """The words of all texts in turn, as places in an array of the different ones, and each text's number of words.
+
+    A text starts with a space more; a word is a run of spaces and what follows up to the next one.
+    """
+    raw = [b" " + text.encode() if text else b"" for text in texts]
+    bounds = np.cumsum([0, *map(len, raw)])
+    data = b"".join(raw)
+    space = np.frombuffer(data, "u1") == 32
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begins)
+    offsets = pa.py_buffer(np.append(starts, len(data)))
+    found = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+    return found.indices.to_numpy().astype("i8"), found.dictionary, np.diff(np.searchsorted(starts, bounds))
+
+
 def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, smoothing: float) -> tuple[np.ndarray, pa.ListArray, np.ndarray, np.ndarray]:
     """Up to ``k`` different segmentations of each text, in the order in which they were sampled.
 
     Returns the number of samples of each text, then, for all samples in turn, their ids, log
     probabilities and log inclusion probabilities.
     """
-    number = defaultdict(count().__next__)
-    cut = [re.findall(" +[^ ]*", " " + text) if text else [] for text in texts]
-    word = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), "i8")
-    sizes = np.fromiter(map(len, cut), "i8", len(cut))
+    word, different, sizes = _words(texts)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     nth = (np.arange(len(word)) - np.repeat(bounds[:-1], sizes)).astype("u8") * _STEP
-    lattices = Lattices(list(number), model, smoothing)
+    lattices = Lattices(different, model, smoothing)
     searches = [Search(str(key), k) for key in keys]
     seeds = np.fromiter((s.seed for s in searches), "u8", len(searches))
     for turn in range(1, k + 1):

@@ -3,13 +3,14 @@
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from marketlab.llm import token_counts
-from marketlab.llm.subword_sampling import decoded, document_segmentations, sample_texts, sampled_segmentations
+from marketlab.llm.subword_sampling import _words, decoded, document_segmentations, sample_texts, sampled_segmentations
 from marketlab.llm.unigram import SPACE, Unigram
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -90,6 +91,14 @@ def test_whole_documents_are_encoded_and_decoded(spark, out_dir):
     assert sorted(r.sample for r in whole) == [1, 2, 3, 4] and len({tuple(r.ids) for r in whole}) == 4
 
 
+def test_words_are_cut_before_runs_of_spaces():
+    texts = [*TEXTS, "", None, "ends  ", " a"]
+    words, different, sizes = _words(texts)
+    cut = [re.findall(" +[^ ]*", " " + t) if t else [] for t in texts]
+    assert different.take(words).to_pylist() == [w for c in cut for w in c] and list(sizes) == list(map(len, cut))
+    assert len(set(different.to_pylist())) == len(different) and not _words([None, ""])[0].size
+
+
 def test_samples_do_not_depend_on_the_texts_beside_them():
     alone = [sample_paths(t, 4, 0.5, [i])[0] for i, t in enumerate(TEXTS)]
     counts, ids, chance, _ = sample_texts(TEXTS, list(range(len(TEXTS))), 4, MODEL, 0.5)
