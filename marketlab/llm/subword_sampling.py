@@ -70,6 +70,8 @@ class Vocabulary:
                 at = node.setdefault((at, ord(c)), len(node) + 1)
             ends[at] = i
         self.piece = np.array([ends.get(n, -1) for n in range(len(node) + 1)])
+        self.root = np.zeros(0x110000, "i8")
+        self.root[[c for at, c in node if not at]] = [n for (at, _), n in node.items() if not at]
         # A step from a node by a character stands at its hash, or in the next free place.
         bits = max(len(node).bit_length() + 2, 4)
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
@@ -98,21 +100,23 @@ class Vocabulary:
         known = np.flatnonzero(found == steps)
         return known, self.target[place[known]]
 
-    def find(self, points: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Last character and id of all pieces that start anywhere and end by ``last`` of their start."""
-        at, node = np.arange(len(points)), np.zeros(len(points), "i8")
-        ends, pieces, points = [], [], points.astype("i8")
+    def find(self, points: np.ndarray, onward: np.ndarray, following: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All pieces by length: for each its last character, its id, and what ``onward`` holds for its first character.
+
+        ``following`` is the place of the character after each one, or -1.
+        """
+        node, points = self.root[points], points.astype("i8")
+        at = np.flatnonzero(node)
+        node, onward = node[at], onward[at]
         while len(at):
-            known, node = self._step(node << 21 | points[at])
-            at, last = at[known], last[known]
             piece = self.piece[node]
             hit = np.flatnonzero(piece >= 0)
-            ends.append(at[hit])
-            pieces.append(piece[hit])
-            more = np.flatnonzero(at < last)
-            at, node, last = at[more] + 1, node[more], last[more]
-        none = np.zeros(0, "i8")
-        return np.concatenate([none, *ends]), np.concatenate([none, *pieces])
+            yield at[hit], piece[hit], onward[hit]
+            at = following[at]
+            more = np.flatnonzero(at >= 0)
+            at, onward = at[more], onward[more]
+            known, node = self._step(node[more] << 21 | points[at])
+            at, onward = at[known], onward[known]
 
 
 @lru_cache(maxsize=4)
@@ -123,48 +127,69 @@ def _vocabulary(model: Unigram) -> Vocabulary:
 class Lattices:
     """The pieces (arcs) of many words.  A word is cut from its end, so arcs are grouped by last character.
 
-    ``share`` is the log probability of an arc among those with the same end; ``onward`` is
-    the character that the rest of the word ends with, or -1.
+    Characters are laid out by their depth in a word: first those that begin one, longest
+    word first, then all second ones.  ``share`` is the log probability of an arc among those
+    with the same end; ``onward`` is the character that the rest of the word ends with, or -1.
     """
 
     def __init__(self, words: pa.LargeStringArray, model: Unigram, smoothing: float):
         vocabulary = _vocabulary(model)
-        length = vocabulary.length
         _, offsets, data = words.buffers()
         text = str(data[:np.frombuffer(offsets, "i8")[len(words)]], "utf-8") if len(words) else ""
         points = np.frombuffer(text.replace(" ", SPACE).encode("utf-32-le"), "u4")
-        sizes = pc.utf8_length(words).to_numpy()
-        self.last = np.cumsum(sizes) - 1
-        first = np.repeat(self.last - sizes + 1, sizes)
-        end, piece = vocabulary.find(points, np.repeat(self.last, sizes))
+        sizes = pc.utf8_length(words).to_numpy().astype("i8")
+        by_size = np.argsort(-sizes, kind="stable")
+        width = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]  # how many words reach each depth
+        level = np.concatenate([[0], np.cumsum(width)])
+        rank = np.arange(len(points)) - np.repeat(level[:-1], width)
+        points = points[(np.cumsum(sizes) - sizes)[by_size][rank] + np.repeat(np.arange(len(width)), width)]
+        self.last = np.empty(len(sizes), "i8")
+        self.last[by_size] = level[sizes[by_size] - 1] + np.arange(len(sizes))
+        before = np.arange(len(points)) - np.repeat(np.concatenate([width[:1], width[:-1]]), width)
+        following = np.arange(len(points)) + np.repeat(width, width)
+        following[self.last] = -1
+
+        found = list(vocabulary.find(points, np.maximum(before, -1), following))
         unknown = np.flatnonzero(~vocabulary.covered[points])
         others, which = np.unique(points[unknown], return_inverse=True)
-        begin = np.concatenate([end - length[piece] + 1, unknown])
-        weight = np.concatenate([vocabulary.score[piece], np.full(len(unknown), model.unknown_score)]) * smoothing
-        end, code = np.concatenate([end, unknown]), np.concatenate([piece, len(length) + which])
-        order = np.argsort(end, kind="stable")
-        begin, end, weight, self.code = begin[order], end[order], weight[order], code[order]
-        self.end = end
-        self.onward = np.where(begin > first[end], begin - 1, -1)
-        self.arcs = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(points)))])
+        length = vocabulary.length
+        n = np.zeros(len(points), "i8")
+        for end, *_ in [*found, (unknown,)]:
+            n[end] += 1  # pieces of one length all end at different characters
+        self.arcs = np.concatenate([[0], np.cumsum(n)])
+        self.end = np.repeat(np.arange(len(points)), n)
+        self.code, self.onward, self.share = np.empty(len(self.end), "i4"), np.empty(len(self.end), "i8"), np.empty(len(self.end))
+        free = self.arcs[:-1].copy()
+        score = vocabulary.score * smoothing
+        for end, piece, onward in found:
+            place = free[end]
+            free[end] = place + 1
+            self.code[place], self.onward[place], self.share[place] = piece, onward, score[piece]
+        place = free[unknown]
+        self.code[place], self.onward[place] = len(length) + which, np.maximum(before[unknown], -1)
+        self.share[place] = model.unknown_score * smoothing
+        self.opens = self.onward < 0  # whether an arc is the first piece of its word
+        self.longest = self.arcs[1:] - 1
 
         # Sums over all ways to cut what is left of a word, from its first character on.
-        depth = end - first[end]
-        level = np.argsort(depth.astype("u2") if len(depth) and depth.max() < 1 << 16 else depth, kind="stable")
-        ends, onward, weights = end[level], self.onward[level], weight[level]
         total = np.zeros(len(points) + 1)  # the last one is for nothing left
-        for lo, hi in pairwise(np.concatenate([[0], np.cumsum(np.bincount(depth))])):
-            heads = np.flatnonzero(np.diff(ends[lo:hi], prepend=-1))
-            total[ends[lo:hi][heads]] = np.logaddexp.reduceat(weights[lo:hi] + total[onward[lo:hi]], heads)
-        self.share = weight + total[self.onward] - total[end]
-        self.chance = np.exp(self.share)
-        self.chance[self.arcs[1:] - 1] = 2.0  # what is left of a draw always falls on the last arc
-
-        # The ids of each code: itself, or the bytes of a character without a piece.
+        for lo, hi in pairwise(level.tolist()):
+            heads = self.arcs[lo:hi + 1]
+            ways = self.share[heads[0]:heads[-1]]
+            ways += total[self.onward[heads[0]:heads[-1]]]
+            total[lo:hi] = np.logaddexp.reduceat(ways, heads[:-1] - heads[0])
+        self.share -= total[self.end]
+        # Where each arc's part of all 63-bit draws begins.  Whole numbers add up the same whatever stands before them.
+        part = (np.exp(self.share) * 2.0 ** 63).astype("u8")
+        self.begin = np.cumsum(part) - part
+        self.begin -= self.begin[self.arcs[:-1]][self.end]
+
+        # Codes from here on are characters without a piece: their bytes have ids.
+        self.pieces = len(length)
         spelled = [[model.byte_ids[b] for b in chr(c).encode("utf-8", "replace")] if model.byte_ids else [model.unknown_id] for c in others]
-        self.n_ids = np.concatenate([np.ones(len(length), "i8"), np.fromiter(map(len, spelled), "i8", len(spelled))])
+        self.n_ids = np.fromiter(map(len, spelled), "i8", len(spelled))
         self.first_id = np.cumsum(self.n_ids) - self.n_ids
-        self.ids = np.concatenate([np.arange(len(length)), np.fromiter(chain.from_iterable(spelled), "i8")]).astype("i4")
+        self.ids = np.fromiter(chain.from_iterable(spelled), "i4")
 
     def walk(self, at: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut each word from character ``at`` (-1: nothing left) to its start at random: arcs, and where each word's begin."""
@@ -172,12 +197,12 @@ class Lattices:
         alive = np.flatnonzero(at >= 0)
         at, state = at[alive], state[alive]
         while len(alive):
-            arc, draw = self.arcs[at], _uniform(state)
-            beyond = np.flatnonzero(draw >= self.chance[arc])
+            # Longer pieces are likelier, so the search for a draw's arc starts from the longest.
+            arc, draw = self.longest[at], mix(state) >> np.uint64(1)
+            beyond = np.flatnonzero(draw < self.begin[arc])
             while len(beyond):
-                draw[beyond] -= self.chance[arc[beyond]]
-                arc[beyond] += 1
-                beyond = beyond[draw[beyond] >= self.chance[arc[beyond]]]
+                arc[beyond] -= 1
+                beyond = beyond[draw[beyond] < self.begin[arc[beyond]]]
             steps.append((alive, arc))
             size[alive] += 1
             at = self.onward[arc]
@@ -191,26 +216,34 @@ class Lattices:
 
     def spell(self, arcs: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids in reading order of paths laid end to end, and the number of ids of each path."""
-        ends = np.flatnonzero(self.onward[arcs] < 0)  # a word's first piece is its last arc
+        ends = np.flatnonzero(self.opens[arcs])  # a word's first piece is its last arc
         begins = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
         code = self.code[arcs[np.repeat(begins + ends, ends - begins + 1) - np.arange(len(arcs))]]
-        n = self.n_ids[code]
-        before = np.concatenate([[0], np.cumsum(n)])
-        bounds = before[np.concatenate([[0], np.cumsum(sizes)])]
-        return self.ids[np.repeat(self.first_id[code] - before[:-1], n) + np.arange(before[-1])], np.diff(bounds)
+        others = np.flatnonzero(code >= self.pieces)
+        which = code[others] - self.pieces
+        n, at = self.n_ids[which], self.first_id[which]
+        n_ids = np.ones(len(code), "i8")
+        n_ids[others] = n
+        before = np.concatenate([[0], np.cumsum(n_ids)])
+        ids, place = np.empty(before[-1], "i4"), before[others]
+        ids[before[:-1]] = code
+        while len(n):
+            ids[place] = self.ids[at]
+            more = n > 1
+            n, at, place = n[more] - 1, at[more] + 1, place[more] + 1
+        return ids, np.diff(before[np.concatenate([[0], np.cumsum(sizes)])])
 
 
 class Search:
     """The open subtrees of one text, best first, and the paths found in it."""
 
-    def __init__(self, key: str, k: int):
-        self.seed = np.uint64(int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "little"))
-        self.drawn, self.k = 1, k
+    def __init__(self, seed: np.uint64, draw: float, k: int):
+        self.seed, self.drawn, self.k = seed, 1, k
         self.paths: list[np.ndarray] = []
         self.chances: list[float] = []
         # Minus the largest noisy value in a subtree, a number for ties, its log probability,
         # the path that it leaves, after how many arcs, and its own first arc.
-        self.open = [(math.log(-math.log(_uniform(mix(np.full(1, self.seed)))[0])), (), 0.0, -1, 0, -1)]
+        self.open = [(math.log(-math.log(draw)), (), 0.0, -1, 0, -1)]
 
     def wanted(self) -> int:
         """How many subtrees can still be asked for, the best one left out included."""
@@ -232,34 +265,53 @@ def _open_branches(lattices: Lattices, grown: list[tuple[Search, np.ndarray, int
     start = 0
     while grown := [g for g in grown if start < len(g[1]) and not g[0].settled(g[4])]:
         parts = [rest[start:start + STRETCH] for _, rest, *_ in grown]
-        sums = [np.cumsum(np.concatenate([[g[4]], lattices.share[part]])) for g, part in zip(grown, parts)]
-        arcs, before = np.concatenate(parts), np.concatenate([x[:-1] for x in sums])
+        arcs, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+        # A row for each path: its log probability before each arc, and after the last.
+        filled = np.arange(np.diff(starts).max()) < np.diff(starts)[:, None]
+        sums = np.zeros((len(parts), filled.shape[1] + 1))
+        sums[:, 0] = [g[4] for g in grown]
+        sums[:, 1:][filled] = lattices.share[arcs]
+        sums = np.cumsum(sums, axis=1)
+        before = sums[:, :-1][filled]
         # All arcs beside the chosen ones: they have the same end.
-        head = lattices.arcs[lattices.end[arcs]]
-        n = lattices.arcs[lattices.end[arcs] + 1] - head
+        end = lattices.end[arcs]
+        head = lattices.arcs[end]
+        n = lattices.arcs[end + 1] - head
         place = np.repeat(np.arange(len(arcs)), n)
-        beside = np.arange(len(place)) + np.repeat(head - np.cumsum(n) + n, n)
+        beside = np.arange(len(place)) + (head - np.cumsum(n) + n)[place]
         other = np.flatnonzero(beside != arcs[place])
         place, beside = place[other], beside[other]
         mass = before[place] + lattices.share[beside]
-        starts = np.cumsum([0, *map(len, parts)])
         bounds = np.searchsorted(place, starts)
         sizes = np.diff(bounds)
         # Their maxima lie below the path's own value.
-        drawn = np.arange(len(mass)) + np.repeat([g[0].drawn for g in grown] - bounds[:-1], sizes)
-        noise = -np.log(_uniform(mix(np.repeat([g[0].seed for g in grown], sizes) + drawn.astype("u8") * _STEP)))
-        value = np.log(np.exp(np.minimum(mass + np.repeat([g[3] for g in grown], sizes), 700.0)) + noise) - mass
-        for (search, _, n_before, _, _), first, lo, hi in zip(grown, starts, bounds[:-1], bounds[1:]):
-            search.drawn += int(hi - lo)
-            wanted, path = search.wanted(), len(search.paths) - 1
-            best = lo + np.argpartition(value[lo:hi], wanted - 1)[:wanted] if hi - lo > wanted else np.arange(lo, hi)
-            leaves = n_before + start + place[best] - first
-            search.open = sorted(search.open + [(v, (path, at, arc), m, path, at, arc) for v, m, at, arc in zip(
-                value[best].tolist(), mass[best].tolist(), leaves.tolist(), beside[best].tolist())])[:wanted]
-        grown = [(*g[:4], float(x[-1])) for g, x in zip(grown, sums)]
+        row = np.repeat(np.arange(len(grown)), sizes)
+        drawn = np.arange(len(mass)) + (np.array([g[0].drawn for g in grown]) - bounds[:-1])[row]
+        noise = -np.log(_uniform(mix(np.array([g[0].seed for g in grown])[row] + drawn.astype("u8") * _STEP)))
+        value = np.log(np.exp(np.minimum(mass + np.array([g[3] for g in grown])[row], 700.0)) + noise) - mass
+        if len(value):
+            # Every search has as many paths by now, so all want as many subtrees.
+            wanted = grown[0][0].wanted()
+            filled = np.arange(sizes.max()) < sizes[:, None]
+            table = np.full(filled.shape, np.inf)
+            table[filled] = value
+            best = np.argpartition(table, wanted - 1, axis=1)[:, :wanted] if table.shape[1] > wanted else np.broadcast_to(np.arange(table.shape[1]), table.shape)
+            which = np.minimum(best + bounds[:-1, None], len(value) - 1)
+            leaves = place[which] + (np.array([g[2] for g in grown]) + start - starts[:-1])[:, None]
+            chosen = zip(*(x.tolist() for x in (np.take_along_axis(table, best, 1), mass[which], leaves, beside[which])))
+            for (search, *_), n_beside, branches in zip(grown, sizes.tolist(), chosen):
+                search.drawn += n_beside
+                path = len(search.paths) - 1
+                search.open = sorted(search.open + [(v, (path, at, arc), m, path, at, arc) for v, m, at, arc in zip(*branches) if v < math.inf])[:wanted]
+        grown = [(*g[:4], x) for g, x in zip(grown, sums[:, -1].tolist())]
         start += STRETCH
 
 
+def _seeds(keys: list) -> np.ndarray:
+    """The seed of each row's noise."""
+    return np.frombuffer(b"".join(hashlib.blake2b(str(key).encode(), digest_size=8).digest() for key in keys), "<u8")
+
+
 def _words(texts: list[str | None]) -> tuple[np.ndarray, pa.LargeStringArray, np.ndarray]:
     """The words of all texts in turn, as places in an array of the different ones, and each text's number of words.
 
@@ -288,8 +340,8 @@ def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, sm
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     nth = (np.arange(len(word)) - np.repeat(bounds[:-1], sizes)).astype("u8") * _STEP
     lattices = Lattices(different, model, smoothing)
-    searches = [Search(str(key), k) for key in keys]
-    seeds = np.fromiter((s.seed for s in searches), "u8", len(searches))
+    seeds = _seeds(keys)
+    searches = [Search(seed, draw, k) for seed, draw in zip(seeds, _uniform(mix(seeds)).tolist())]
     for turn in range(1, k + 1):
         at, grown = np.full(len(word), -1), []
         for search, lo, hi in zip(searches, bounds[:-1], bounds[1:]):
@@ -300,19 +352,21 @@ def sample_texts(texts: list[str | None], keys: list, k: int, model: Unigram, sm
             if left < 0:
                 at[lo:hi] = lattices.last[word[lo:hi]]
             else:
-                prefix = np.append(search.paths[left][:n_before], arc)
-                here = lo + np.count_nonzero(lattices.onward[prefix[:-1]] < 0)
+                prefix = search.paths[left][:n_before + 1].copy()
+                prefix[-1] = arc
+                here = lo + np.count_nonzero(lattices.opens[prefix[:-1]])
                 at[here] = lattices.onward[arc]
                 at[here + 1:hi] = lattices.last[word[here + 1:hi]]
             grown.append((search, prefix, minus, chance, lo, hi))
         if not grown:
             break
         arcs, first = lattices.walk(at, mix(np.repeat(mix(seeds ^ np.uint64(turn)), sizes) + nth))
-        branches = []
+        shares, branches = lattices.share[arcs], []
         for search, prefix, minus, chance, lo, hi in grown:
-            rest = arcs[first[lo]:first[hi]]
+            lo, hi = first[lo], first[hi]
+            rest = arcs[lo:hi]
             search.paths.append(np.concatenate([prefix, rest]))
-            search.chances.append(chance + float(lattices.share[rest].sum()))
+            search.chances.append(chance + float(shares[lo:hi].sum()))
             branches.append((search, rest, len(prefix), minus, chance))
         _open_branches(lattices, branches)
     paths = [path for s in searches for path in s.paths]

@@ -21,9 +21,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C17)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the finishing steps of a common 64-bit hash)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _BYTE = mix(np.arange(1, 257, dtype="u8") * np.uint64(0x9E3779B97F4A7C15))

@@ -5,12 +5,13 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from marketlab.llm import token_counts
-from marketlab.llm.subword_sampling import _words, decoded, document_segmentations, sample_texts, sampled_segmentations
+from marketlab.llm.subword_sampling import Lattices, _words, decoded, document_segmentations, sample_texts, sampled_segmentations
 from marketlab.llm.unigram import SPACE, Unigram
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -104,3 +105,19 @@ def test_samples_do_not_depend_on_the_texts_beside_them():
     counts, ids, chance, _ = sample_texts(TEXTS, list(range(len(TEXTS))), 4, MODEL, 0.5)
     assert [s[0] for samples in alone for s in samples] == ids.to_pylist()
     assert [s[1] for samples in alone for s in samples] == list(chance) and [len(s) for s in alone] == list(counts)
+
+
+def test_paths_are_drawn_by_their_share_starting_from_the_longest_piece():
+    _, different, _ = _words(["then", "of", "日x", "aaaa"])
+    lattices = Lattices(different, MODEL, 0.5)
+    length = {i: len(p) for i, p in MODEL.pieces.items()}
+    for at, (lo, hi) in enumerate(zip(lattices.arcs[:-1], lattices.arcs[1:])):
+        sizes = [length.get(c, 1) for c in lattices.code[lo:hi].tolist()]
+        assert lattices.longest[at] == hi - 1 and sizes == sorted(sizes) and lattices.begin[lo] == 0
+        parts = np.diff(np.append(lattices.begin[lo:hi].astype("f8"), 2.0 ** 63)) / 2.0 ** 63
+        assert np.allclose(parts, np.exp(lattices.share[lo:hi]), atol=1e-12)
+
+
+def test_texts_without_words_have_one_empty_sample():
+    counts, ids, chance, inclusion = sample_texts(["", None], [1, 2], 4, MODEL, 0.5)
+    assert list(counts) == [1, 1] and ids.to_pylist() == [[], []] and list(chance) == [0, 0] and list(inclusion) == [0, 0]
