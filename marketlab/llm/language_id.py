@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.llm.text_arrays import mix
+from marketlab.session import in_small_batches
 from marketlab.sources.tables import read_table
 
 BUCKETS = 1 << 13
 #: Characters of the texts that are turned into vectors together.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 17
 _letters: list[np.ndarray] = []
 
 
@@ -77,9 +78,10 @@ def _vectors(texts: list[str | None], idf: np.ndarray) -> np.ndarray:
 def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, seen = np.zeros(BUCKETS, "i8"), 0
     for batch in batches:
-        for counts in _counts(batch.column(0).to_pylist()):
-            total += counts > 0
-            seen += 1
+        for at in range(0, batch.num_rows, 256):
+            for counts in _counts(batch.column(0).slice(at, 256).to_pylist()):
+                total += counts > 0
+                seen += 1
     # The last bucket holds the number of texts.
     yield pa.RecordBatch.from_arrays([pa.array(range(BUCKETS + 1)), pa.array([*total.tolist(), seen])], ["bucket", "n"])
 
@@ -105,6 +107,7 @@ def _cluster(idf: np.ndarray, k: int, passes: int = 12):
     return run
 
 
+@in_small_batches
 def fit(labelled: DataFrame, clusters: int = 4, sample: int = 1000, slack: float = 0.25) -> Languages:
     """Learn languages from ``text`` and ``lang``.
 

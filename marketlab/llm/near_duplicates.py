@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from marketlab.llm.components import components
 from marketlab.llm.marked_rows import split_by_key
 from marketlab.llm.text_arrays import list_array, mix, shingle_sets
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, in_small_batches
 from marketlab.sources.tables import read_table
 
 #: Counters of shingle frequency, and how many of them travel in one row.
@@ -198,6 +198,7 @@ def _apart(entries: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
             .agg(F.count("*").alias("n"), F.min(F.least("shared_a", "shared_b")).alias("asked")).where("n >= asked").select("a", "b"))
 
 
+@in_small_batches
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, size, component`` per row: the size of its shingle set and the smallest id it is linked to.

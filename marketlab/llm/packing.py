@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlab.session import cut_lineage
+from marketlab.session import cut_lineage, in_small_batches
 from marketlab.sources.tables import read_table
 
 RANKS_FILE, VOCABULARY_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -169,6 +169,7 @@ def _place(table):
     return run
 
 
+@in_small_batches
 def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int = 2,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document: where it starts there, and its place in a sequence."""

@@ -18,6 +18,7 @@ an empty table gives no rows.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -114,9 +115,15 @@ def labelled_candidates(texts: DataFrame) -> DataFrame:
     return candidates(texts, "id").join(texts.select("id", "label"), "id")
 
 
+def _examples(spark: SparkSession) -> DataFrame:
+    """The made-up texts, handed over as Arrow: a list of rows would start Python processes that executors then keep."""
+    rows, schema = made_up_texts()
+    return spark.createDataFrame(pa.table(list(map(pa.array, zip(*rows))), ["id", "text", "label"]), schema)
+
+
 def _judged(docs: DataFrame, labelled: DataFrame | None, id_col: str, text_col: str) -> DataFrame:
     found = cut_lineage(candidates(docs, id_col, text_col))
-    judge = fit_forest(labelled if labelled is not None else labelled_candidates(docs.sparkSession.createDataFrame(*made_up_texts())))
+    judge = fit_forest(labelled if labelled is not None else labelled_candidates(_examples(docs.sparkSession)))
     return judge(found).withColumn("is_secret", F.col("probability") >= 0.5)
 
 

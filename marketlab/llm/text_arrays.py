@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 #: Every ASCII character that is neither letter nor digit; bytes of other characters belong to words.
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+#: Bytes of text whose shingles are hashed together: every byte takes about 50 meanwhile.
+SHINGLED_BYTES = 1 << 17
 _LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], "u1")
 _STEP = np.uint64(0x9E3779B97F4A7C17)
 
@@ -77,7 +79,7 @@ def shingle_sets(column: pa.Array, n_words: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has one hash for all of them; one without words has none.
     """
-    for _, data, offsets in texts(column):
+    for _, data, offsets in texts(column, SHINGLED_BYTES):
         hashes, _, _, first = words(data, offsets)
         runs = hashes
         for k in range(1, n_words):

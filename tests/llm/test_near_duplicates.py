@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from marketlab.llm.components import components
 from marketlab.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from marketlab.llm.text_arrays import shingle_sets
+from marketlab.session import in_small_batches
 
 SCHEMA = "doc_id long, text string, component long"
 
@@ -76,6 +80,26 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    column = pa.array([f"{i} " + "some words of a text " * 150 for i in range(1500)])
+    tracemalloc.start()
+    assert sum(map(len, shingle_sets(column, 5))) == 1500 * 6  # five runs that repeat, and the first
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * column.nbytes
+
+
+def test_python_gets_whole_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    docs = spark.range(3000, numPartitions=1).selectExpr("repeat(cast(id % 10 as string), 5000) as text")
+    largest = lambda rows: rows.mapInArrow(sizes, "n long").agg({"n": "max"}).first()[0]
+    before = largest(docs)
+    assert before > 14e6 and in_small_batches(largest)(docs) < 5e6 and largest(docs) == before
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     got = {r[0]: r[1] for r in components(links).collect()}
