@@ -25,14 +25,17 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, or only links to larger ones."""
+    ends = links.select(F.explode(F.array(*[F.struct(F.col(c).alias("id"), F.lit(int(c == "a")).alias("up"), F.lit(int(c == "b")).alias("down"))
+                                            for c in "ab"])).alias("end")).select("end.*")
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id of ``links`` (columns ``a`` and ``b``) but the smallest of each component."""
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
-        links = cut_lineage(links)
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = seen
-        links = _star(_star(links, True), False)
+    links = cut_lineage(links)
+    while not _are_stars(links):
+        links = cut_lineage(_star(_star(links, True), False))
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
