Read only the partitions that a merge changes

Symptom: spoofing_stream read and shuffled its whole stored history for every batch of new events and snapshots.
Evidence: with 902,544 events and 900,928 snapshots in six batches, it read 34.3 million rows and shuffled 718 MB. Merges joined all stored rows to the batch's dates, and wrote the merged rows once aside before writing them to the table.
Fix: merges and the summary of changed sessions list the batch's partitions first, so that other files aren't opened; merges without deletes write straight to the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1971 -> 2004 s, shuffle 3.94 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 6.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7693 -> 5622 s, shuffle 49.69 -> 23.63 GB, spill 0.00 -> 0.00 GB, read 51.06 -> 35.83 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 1917 -> 1778 s, shuffle 3.94 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 6.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -52,6 +52,19 @@ def read_stored(spark: SparkSession, name: str, out_dir: str | None = None,
     return _without_markers(table, partition_by) if partition_by else table
 
 
+def in_partitions(table: DataFrame, touched: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of stored ``table`` in the partitions that rows of ``touched`` have; no other files are read.
+
+    The partitions are listed for Spark's driver, which knows every folder of a table anyway.
+    """
+    touched = touched.select(*partition_by).distinct()
+    values = touched.collect()
+    for i, name in enumerate(partition_by):
+        table = table.where(F.col(name).isin({row[i] for row in values} - {None}))
+    # With several columns, values that occur only apart from each other have to go.
+    return table.join(touched, list(partition_by), "left_semi") if len(partition_by) > 1 else table
+
+
 def _without_markers(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return table.na.drop("all", subset=[c for c in table.columns if c not in partition_by])
 
@@ -84,7 +97,7 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
             merged = merged.join(deletes.select(*keys).distinct(), keys, "left_anti")
     else:
         batch = batch.select(*existing.columns)
-        kept = existing.join(touched, partition_by, "left_semi").join(batch.select(*keys), keys, "left_anti")
+        kept = in_partitions(existing, touched, partition_by).join(batch.select(*keys), keys, "left_anti")
         if deletes is not None:
             kept = kept.join(deletes.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(batch)
@@ -99,9 +112,10 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
         # Nothing readable is stored yet (at most an empty folder from an empty batch).
         arranged(merged).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    merged = cut_lineage(merged)
+    # A dynamic overwrite replaces partitions when all rows are written, so it may read the same table.
     if deletes is not None:
-        # A dynamic overwrite only replaces partitions that it has rows for.
+        # It only replaces partitions that it has rows for.
+        merged = cut_lineage(merged)
         emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
         merged = merged.unionByName(emptied, allowMissingColumns=True)
     arranged(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

@@ -22,7 +22,7 @@ from marketlab.plans import filings as filings_plan
 from marketlab.plans import news as news_plan
 from marketlab.plans import orderbook as book_plan
 from marketlab.session import checkpoint_dir, cut_lineage, join_path, temporary_cuts
-from marketlab.sources.sinks import merge_into, read_stored
+from marketlab.sources.sinks import in_partitions, merge_into, read_stored
 from marketlab.sources.tables import SCHEMAS
 
 PANIC_SCHEMA = "symbol string, date date, ret double, volume_change double, panic_day int"
@@ -200,13 +200,13 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
                      .select(*book_plan.EVENT_KEY, "snapshot.*").dropDuplicates(book_plan.EVENT_KEY))
         merge_into(new_events, "order_events_stream", book_plan.EVENT_KEY, ["session_date"], out_dir)
         merge_into(new_snaps, "book_snapshots_stream", book_plan.EVENT_KEY, ["session_date"], out_dir)
-        touched = batch.select(*book_plan.SERIES).distinct()
-        stored_events = read_stored(spark, "order_events_stream", out_dir)
-        stored_snaps = read_stored(spark, "book_snapshots_stream", out_dir)
-        if stored_events is None or stored_snaps is None:
+        stored = [read_stored(spark, "order_events_stream", out_dir, new_events.schema),
+                  read_stored(spark, "book_snapshots_stream", out_dir, new_snaps.schema)]
+        if any(rows is None for rows in stored):
             return
-        ev = stored_events.join(touched, book_plan.SERIES, "left_semi")
-        sn = stored_snaps.join(touched, book_plan.SERIES, "left_semi")
+        touched = cut_lineage(batch.select(*book_plan.SERIES).distinct())
+        ev, sn = (in_partitions(rows, touched, ["session_date"]).join(touched, book_plan.SERIES, "left_semi")
+                  for rows in stored)
         summary = cut_lineage(book_plan.spoofing_summary_frame(ev, sn))
         merge_into(summary, "spoofing_summary_stream", book_plan.SERIES, ["session_date"], out_dir)
 
