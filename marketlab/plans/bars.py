Compare and merge panic-day flags in one pass each

Symptom: panic_days_stream read and stored its flags and clean bars several times over for every batch of bars.
Evidence: with 309,286 bars in six batches, it read 20.1 million rows, wrote 8.0 million and shuffled 360 MB. New and stored flags were joined once to find deleted days and again to find changed ones, and each merge with deletes stored the whole merged table aside and read it twice.
Fix: one full join finds changed and deleted flags; a merge with deletes looks for emptied partitions only among those that get no new rows, and writes straight to the table; restated bars and the batch's symbols are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1196 -> 786 s, shuffle 2.89 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.45 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3741 -> 2328 s, shuffle 26.94 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 14.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1259 -> 760 s, shuffle 2.89 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.45 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -103,6 +103,7 @@ def merge_daily_bars(spark: SparkSession, batch: DataFrame, out_dir: str | None
         stored_raw.join(touched, BAR_KEY, "left_semi").select(*raw_batch.columns).unionByName(raw_batch).distinct())
     history = cut_lineage(history)
     clean, conflicts = (rows.withColumn("year", F.year("date")) for rows in split_bars(history))
+    conflicts = cut_lineage(conflicts)  # few rows, which two tables need
     merge_into(history, f"{name}_raw", ["year", *BAR_KEY], ["year"], out_dir)
     merge_into(conflicts, f"{name}_quarantine", ["year", *BAR_KEY], ["year"], out_dir)
     if partition_by == "symbol":

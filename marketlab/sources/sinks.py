@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from marketlab.session import cut_lineage, join_path, output_root, temporary_cuts
+from marketlab.session import join_path, output_root
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -52,24 +52,29 @@ def read_stored(spark: SparkSession, name: str, out_dir: str | None = None,
     return _without_markers(table, partition_by) if partition_by else table
 
 
-def in_partitions(table: DataFrame, touched: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows of stored ``table`` in the partitions that rows of ``touched`` have; no other files are read.
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[tuple]:
+    """The partitions that ``rows`` belong to, for Spark's driver, which knows every folder of a table anyway."""
+    return {tuple(row) for row in rows.select(*partition_by).distinct().collect()}
 
-    The partitions are listed for Spark's driver, which knows every folder of a table anyway.
-    """
-    touched = touched.select(*partition_by).distinct()
-    values = touched.collect()
+
+def _partition_rows(partitions: set[tuple], like: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return like.sparkSession.createDataFrame(list(partitions), StructType([like.schema[c] for c in partition_by]))
+
+
+def in_partitions(table: DataFrame, partitions: set[tuple], partition_by: Sequence[str]) -> DataFrame:
+    """The rows of stored ``table`` in these partitions; no other files are read."""
+    rows = table
     for i, name in enumerate(partition_by):
-        table = table.where(F.col(name).isin({row[i] for row in values} - {None}))
-    # With several columns, values that occur only apart from each other have to go.
-    return table.join(touched, list(partition_by), "left_semi") if len(partition_by) > 1 else table
+        rows = rows.where(F.col(name).isin({values[i] for values in partitions} - {None}))
+    if len(partition_by) > 1:  # values that occur only apart from each other have to go
+        rows = rows.join(_partition_rows(partitions, table, partition_by), list(partition_by), "left_semi")
+    return rows
 
 
 def _without_markers(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return table.na.drop("all", subset=[c for c in table.columns if c not in partition_by])
 
 
-@temporary_cuts()
 def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
                out_dir: str | None = None, deletes: DataFrame | None = None, order: Sequence[str] = ()) -> None:
     """Upsert ``batch`` into stored table ``name`` by ``keys``.
@@ -87,20 +92,6 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
     if not set(partition_by) <= set(keys):
         raise ValueError("partition columns must be part of the merge key")
     existing = read_stored(spark, name, out_dir, batch.schema, partition_by if deletes is not None else None)
-    touched = batch.select(*partition_by)
-    if deletes is not None:
-        touched = touched.unionByName(deletes.select(*partition_by))
-    touched = touched.distinct()
-    if existing is None:
-        merged = batch
-        if deletes is not None:
-            merged = merged.join(deletes.select(*keys).distinct(), keys, "left_anti")
-    else:
-        batch = batch.select(*existing.columns)
-        kept = in_partitions(existing, touched, partition_by).join(batch.select(*keys), keys, "left_anti")
-        if deletes is not None:
-            kept = kept.join(deletes.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(batch)
     path = table_path(spark, name, out_dir)
 
     def arranged(rows: DataFrame) -> DataFrame:
@@ -110,14 +101,23 @@ def merge_into(batch: DataFrame, name: str, keys: Sequence[str], partition_by: S
 
     if existing is None:
         # Nothing readable is stored yet (at most an empty folder from an empty batch).
-        arranged(merged).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        if deletes is not None:
+            batch = batch.join(deletes.select(*keys).distinct(), keys, "left_anti")
+        arranged(batch).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    # A dynamic overwrite replaces partitions when all rows are written, so it may read the same table.
+    batch = batch.select(*existing.columns)
+    touched = partitions_of(batch, partition_by)
+    # Partitions that lose rows and get none.
+    shrunk = partitions_of(deletes, partition_by) - touched if deletes is not None else set()
+    kept = in_partitions(existing, touched | shrunk, partition_by).join(batch.select(*keys), keys, "left_anti")
     if deletes is not None:
-        # It only replaces partitions that it has rows for.
-        merged = cut_lineage(merged)
-        emptied = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti")
-        merged = merged.unionByName(emptied, allowMissingColumns=True)
+        kept = kept.join(deletes.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.unionByName(batch)
+    if shrunk:
+        # A dynamic overwrite only replaces partitions that it has rows for.
+        emptied = shrunk - partitions_of(in_partitions(kept, shrunk, partition_by), partition_by)
+        merged = merged.unionByName(_partition_rows(emptied, batch, partition_by), allowMissingColumns=True)
+    # It replaces them when all rows are written, so these may come from the same table.
     arranged(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

@@ -22,7 +22,7 @@ from marketlab.plans import filings as filings_plan
 from marketlab.plans import news as news_plan
 from marketlab.plans import orderbook as book_plan
 from marketlab.session import checkpoint_dir, cut_lineage, join_path, temporary_cuts
-from marketlab.sources.sinks import in_partitions, merge_into, read_stored
+from marketlab.sources.sinks import in_partitions, merge_into, partitions_of, read_stored
 from marketlab.sources.tables import SCHEMAS
 
 PANIC_SCHEMA = "symbol string, date date, ret double, volume_change double, panic_day int"
@@ -102,18 +102,22 @@ def maintain_panic_days(spark: SparkSession, source_dir: str, out_dir: str | Non
     @temporary_cuts()
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)
-        touched = batch.select("symbol").distinct()
+        touched = cut_lineage(batch.select("symbol").distinct())
         bars_plan.merge_daily_bars(spark, batch, out_dir, "daily_bars_stream", "year")
         clean = read_stored(spark, "daily_bars_stream", out_dir, SCHEMAS["daily_bars"], ["year"])
         history = clean.join(touched, "symbol", "left_semi")
         flags = bars_plan.panic_flags(bars_plan.with_returns(history))
-        fresh = cut_lineage(flags.select(*PANIC_COLUMNS, F.year("date").alias("year")))
+        fresh = flags.select(*PANIC_COLUMNS, F.year("date").alias("year"))
         stored = read_stored(spark, "panic_days_stream", out_dir, fresh.schema, ["year"])
         deletes = None
         if stored is not None:
-            known = stored.join(touched, "symbol", "left_semi").select(*fresh.columns)
-            deletes = cut_lineage(known.select(*PANIC_KEY).join(fresh.select(*PANIC_KEY), PANIC_KEY, "left_anti"))
-            fresh = cut_lineage(fresh.subtract(known))
+            known = stored.join(touched, "symbol", "left_semi")
+            now, before = (rows.select(*PANIC_KEY, F.struct("ret", "volume_change", "panic_day").alias(name))
+                           for rows, name in ((fresh, "now"), (known, "before")))
+            # Both are read once; few flags differ.
+            changed = cut_lineage(now.join(before, PANIC_KEY, "full").where(~F.col("now").eqNullSafe(F.col("before"))))
+            deletes = changed.where("now is null").select(*PANIC_KEY)
+            fresh = changed.where("now is not null").select(*PANIC_KEY, "now.*")
         merge_into(fresh, "panic_days_stream", PANIC_KEY, ["year"], out_dir, deletes=deletes)
 
     run_until_caught_up(stream, handle, _checkpoint_location(spark, "panic_days", checkpoint), "panic_days")
@@ -205,7 +209,8 @@ def maintain_spoofing_summary(spark: SparkSession, events_dir: str, snapshots_di
         if any(rows is None for rows in stored):
             return
         touched = cut_lineage(batch.select(*book_plan.SERIES).distinct())
-        ev, sn = (in_partitions(rows, touched, ["session_date"]).join(touched, book_plan.SERIES, "left_semi")
+        dates = partitions_of(touched, ["session_date"])
+        ev, sn = (in_partitions(rows, dates, ["session_date"]).join(touched, book_plan.SERIES, "left_semi")
                   for rows in stored)
         summary = cut_lineage(book_plan.spoofing_summary_frame(ev, sn))
         merge_into(summary, "spoofing_summary_stream", book_plan.SERIES, ["session_date"], out_dir)
