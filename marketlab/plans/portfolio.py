Sum up portfolio costs for a block of subsets at a time

Symptom: portfolio_selection spent nearly all its CPU time on costs of asset subsets.
Evidence: with 8,000 problems it took 71.6 CPU seconds in tasks; in a second run of 72.7, the stage that scores and ranks took 66. Spark interprets the lambda that went through a problem's terms for every subset.
Fix: terms are rows now, and compiled sums add them up for 32 subsets at once, in the same order, so costs are equal to the last bit. Only the best subsets of each such block are sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 857 -> 347 s, shuffle 0.31 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 561 -> 561 MB; at 6 GB of input CPU 3471 -> 816 s, shuffle 2.52 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 653 -> 653 MB; with hot keys, at 1 GB of input CPU 912 -> 334 s, shuffle 0.31 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 561 -> 561 MB.

@@ -10,9 +10,9 @@ first.
 Exhaustive scoring enumerates the 2^n masks of a problem.  Masks are produced
 in chunks: one small row per (problem, chunk) is shuffled to spread chunks over
 all tasks, and only then expanded into masks, so a problem with many assets
-never lands in one task.  Each mask is scored against the problem's packed
-upper-triangle terms (n(n+1)/2 at most, a few hundred doubles) with a SQL
-higher-order aggregate; no mask-by-cell join is materialised.
+never lands in one task.  Masks are scored a block at a time against the problem's
+packed upper-triangle terms (n(n+1)/2 at most, a few hundred doubles); no
+mask-by-cell join is materialised.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from marketlab.sources.tables import read_table
 
 MAX_ASSETS = 24
 MASK_CHUNK = 4096
+#: Masks in a row whose costs are summed up together; divides ``MASK_CHUNK``.
+MASK_BLOCK = 32
 SPARSE_CUTOFF = 1e-9
 BEST_K = 3
 
@@ -118,26 +120,29 @@ def sparse_cost_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def packed_terms(q: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per valid problem: ``n`` and ``terms``, the non-zero upper-triangle terms with weight.
+    """Per valid problem: ``n`` and ``terms``, the non-zero upper-triangle terms in order of (i, j).
 
-    The weight of an off-diagonal term is 2q (q(i,j) and q(j,i) are equal), so
-    x'Qx is the sum of the weights of terms whose assets are both chosen.
+    A term has ``pair``, the mask of its one or two assets, and the weight ``w``.  The weight of
+    an off-diagonal term is 2q (q(i,j) and q(j,i) are equal), so x'Qx is the sum of the weights
+    of terms whose assets are all chosen.
     """
     w = F.when(F.col("i") == F.col("j"), F.col("q")).otherwise(F.lit(2.0) * F.col("q"))
+    cells = F.sort_array(F.collect_list(F.struct("i", "j", w.alias("w"))))
+
+    def bit(idx):
+        return F.call_function("shiftleft", F.lit(1).cast("long"), idx)
     terms = (q.where((F.col("j") >= F.col("i")) & (F.col("q") != 0))
              .groupBy("problem_id")
-             .agg(F.sort_array(F.collect_list(F.struct("i", "j", w.alias("w")))).alias("terms")))
+             .agg(F.transform(cells, lambda t: F.struct(bit(t["i"]).bitwiseOR(bit(t["j"])).alias("pair"), t["w"].alias("w")))
+                  .alias("terms")))
     return (valid.join(terms, "problem_id", "left")
             .select("problem_id", "n", F.coalesce(F.col("terms"), F.array().cast(terms.schema["terms"].dataType))
                     .alias("terms")))
 
 
-def mask_cost(mask: Column, terms: Column) -> Column:
-    """x'Qx of ``mask`` from packed ``terms`` (see :func:`packed_terms`)."""
-    def chosen(idx):
-        return F.call_function("shiftright", mask, idx).bitwiseAND(F.lit(1)) == 1
-    return F.aggregate(terms, F.lit(0.0),
-                       lambda acc, t: acc + F.when(chosen(t["i"]) & chosen(t["j"]), t["w"]).otherwise(F.lit(0.0)))
+def mask_cost(mask: Column, term: Column) -> Column:
+    """x'Qx of ``mask``: an aggregate over rows that each hold one of the problem's terms (see :func:`packed_terms`)."""
+    return F.sum(F.when(mask.bitwiseAND(term["pair"]) == term["pair"], term["w"]).otherwise(F.lit(0.0)))
 
 
 def mask_bits(mask: Column, n: Column) -> Column:
@@ -150,9 +155,11 @@ def bits_mask(bits: Column) -> Column:
     return F.conv(F.reverse(bits), 2, 10).cast("long")
 
 
-def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: int | None = None) -> DataFrame:
+def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: int | None = None,
+                    step: int = 1) -> DataFrame:
     """Every mask 0 .. 2^n - 1 of each problem, spread over tasks by (problem, chunk).
 
+    With a ``step`` that divides ``chunk``, only every step-th mask, from 0.
     Problems above ``MAX_ASSETS`` assets are refused: exhaustive enumeration is
     only exact up to there, and a candidate table should be scored instead.
     """
@@ -166,7 +173,7 @@ def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: in
               .repartition(parts, "problem_id", "__chunk"))
     lo = F.col("__chunk") * F.lit(chunk)
     hi = F.least(lo + F.lit(chunk - 1), total - 1)
-    return chunks.withColumn("mask", F.explode(F.sequence(lo, hi)))
+    return chunks.withColumn("mask", F.explode(F.sequence(lo, hi, F.lit(step).cast("long"))))
 
 
 def packed_problems(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
@@ -176,12 +183,30 @@ def packed_problems(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> Data
 
 
 def scored_masks(assets: DataFrame, cov: DataFrame, lam: float = 1.0,
-                 packed: DataFrame | None = None) -> DataFrame:
-    """``problem_id, n, __chunk, mask, cost`` for all masks of all valid problems."""
+                 packed: DataFrame | None = None, best: int | None = None) -> DataFrame:
+    """``problem_id, n, __chunk, mask, cost`` for all masks of all valid problems.
+
+    The terms are summed up for a block of masks at a time, by compiled aggregates that stay in
+    the task of their chunk.  A lambda over the terms would be interpreted for every mask.
+    For :func:`top_masks`, ``best`` leaves out masks that ``best`` others of their block undercut,
+    so that few have to be sorted.
+    """
     if packed is None:
         packed = packed_problems(assets, cov, lam)
-    masks = enumerate_masks(packed)
-    return masks.withColumn("cost", mask_cost(F.col("mask"), F.col("terms"))).drop("terms")
+    firsts = enumerate_masks(packed, step=MASK_BLOCK).withColumn("term", F.explode_outer("terms"))
+    blocks = (firsts.groupBy("problem_id", "n", "__chunk", F.col("mask").alias("first"))
+              .agg(*[mask_cost(F.col("mask") + F.lit(k), F.col("term")).alias(f"cost_{k}") for k in range(MASK_BLOCK)]))
+    blocks = blocks.select("problem_id", "n", "__chunk", "first", F.array(*[f"cost_{k}" for k in range(MASK_BLOCK)]).alias("costs"))
+    # A problem of few assets has less than a block, and keeps all masks; NaN is above all costs.
+    total, nan = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n")), F.lit(float("nan"))
+    if best and best <= MASK_BLOCK:
+        limit = F.when(total >= MASK_BLOCK, F.sort_array("costs")[best - 1]).otherwise(nan)
+    else:
+        limit = nan
+    masks = blocks.withColumn("limit", limit).select("*", F.posexplode("costs").alias("place", "cost"))
+    return (masks.withColumn("mask", F.col("first") + F.col("place"))
+            .where((F.col("mask") < total) & (F.col("cost") <= F.col("limit")))
+            .select("problem_id", "n", "__chunk", "mask", "cost"))
 
 
 def score_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +232,7 @@ def top_masks(scored: DataFrame, k: int) -> DataFrame:
 def best_portfolios(spark: SparkSession, tables_dir: str, k: int = BEST_K) -> DataFrame:
     """The ``k`` cheapest asset subsets of every valid problem."""
     scored = scored_masks(read_table(spark, tables_dir, "portfolio_assets"),
-                          read_table(spark, tables_dir, "asset_covariance"))
+                          read_table(spark, tables_dir, "asset_covariance"), best=k)
     return top_masks(scored, k).select("problem_id", "rank", "mask",
                                        mask_bits(F.col("mask"), F.col("n")).alias("bits"), "cost")
 
@@ -219,7 +244,7 @@ def portfolio_selection(spark: SparkSession, tables_dir: str, out_dir: str | Non
     cov = read_table(spark, tables_dir, "asset_covariance")
     status = problem_status(assets, cov)
     store_table(status.where(F.col("status") != "ok"), "portfolio_quarantine", None, out_dir)
-    best = top_masks(scored_masks(assets, cov), 1)
+    best = top_masks(scored_masks(assets, cov, best=1), 1)
     chosen = best.select("problem_id", "mask", mask_bits(F.col("mask"), F.col("n")).alias("bits"), "cost",
                          F.bit_count(F.col("mask")).cast("int").alias("n_chosen"))
     return store_table(chosen, "portfolio_selection", None, out_dir)
@@ -257,8 +282,9 @@ def sample_quality_frame(samples: DataFrame, assets: DataFrame, cov: DataFrame,
     counts = (valid_samples(samples).groupBy("problem_id", "bits").agg(F.count(F.lit(1)).alias("__count"))
               .join(packed, "problem_id", "inner")
               .where(F.length("bits") == F.col("n")))
-    costed = counts.withColumn("cost", mask_cost(bits_mask(F.col("bits")), F.col("terms")))
-    best = (top_masks(scored_masks(assets, cov, lam, packed), 1)
+    costed = (counts.withColumn("term", F.explode_outer("terms")).groupBy("problem_id", "bits", "__count")
+              .agg(mask_cost(bits_mask(F.col("bits")), F.col("term")).alias("cost")))
+    best = (top_masks(scored_masks(assets, cov, lam, packed, best=1), 1)
             .select("problem_id", F.col("cost").alias("best_cost")))
     per = (costed.join(best, "problem_id", "inner")
            .groupBy("problem_id", "best_cost")
