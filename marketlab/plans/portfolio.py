Check portfolio problems once when choosing subsets

Symptom: portfolio_selection read and joined its two tables twice to find out which problems are valid.
Evidence: with 8,000 problems, storing the invalid ones and listing the valid ones each read 845,536 rows and shuffled 16 MB, of 2.1 million rows and 36 MB in all.
Fix: the outcome of the checks is stored for the run, and both steps read it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 857 -> 347 s, shuffle 0.31 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 561 -> 561 MB; at 6 GB of input CPU 3471 -> 816 s, shuffle 2.52 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 653 -> 653 MB; with hot keys, at 1 GB of input CPU 912 -> 334 s, shuffle 0.31 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 561 -> 561 MB.

@@ -77,9 +77,11 @@ def validate_portfolios(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return stored
 
 
-def valid_problems(assets: DataFrame, cov: DataFrame) -> DataFrame:
-    """``problem_id, n`` of every valid problem."""
-    return (problem_status(assets, cov).where(F.col("status") == "ok")
+def valid_problems(assets: DataFrame, cov: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """``problem_id, n`` of every valid problem; ``status`` is that of :func:`problem_status`, when known."""
+    if status is None:
+        status = problem_status(assets, cov)
+    return (status.where(F.col("status") == "ok")
             .select("problem_id", F.col("n_assets").cast("int").alias("n")))
 
 
@@ -176,9 +178,9 @@ def enumerate_masks(problems: DataFrame, chunk: int = MASK_CHUNK, partitions: in
     return chunks.withColumn("mask", F.explode(F.sequence(lo, hi, F.lit(step).cast("long"))))
 
 
-def packed_problems(assets: DataFrame, cov: DataFrame, lam: float = 1.0) -> DataFrame:
+def packed_problems(assets: DataFrame, cov: DataFrame, lam: float = 1.0, status: DataFrame | None = None) -> DataFrame:
     """Per valid problem: ``n`` and packed ``terms``, stored once (one small row per problem)."""
-    valid = cut_lineage(valid_problems(assets, cov))
+    valid = cut_lineage(valid_problems(assets, cov, status))
     return cut_lineage(packed_terms(cost_matrix(assets, cov, lam, valid), valid))
 
 
@@ -242,9 +244,9 @@ def portfolio_selection(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Pick the cheapest subset of every valid problem; quarantine invalid problems; store choices."""
     assets = read_table(spark, tables_dir, "portfolio_assets")
     cov = read_table(spark, tables_dir, "asset_covariance")
-    status = problem_status(assets, cov)
+    status = cut_lineage(problem_status(assets, cov))
     store_table(status.where(F.col("status") != "ok"), "portfolio_quarantine", None, out_dir)
-    best = top_masks(scored_masks(assets, cov, best=1), 1)
+    best = top_masks(scored_masks(assets, cov, packed=packed_problems(assets, cov, status=status), best=1), 1)
     chosen = best.select("problem_id", "mask", mask_bits(F.col("mask"), F.col("n")).alias("bits"), "cost",
                          F.bit_count(F.col("mask")).cast("int").alias("n_chosen"))
     return store_table(chosen, "portfolio_selection", None, out_dir)

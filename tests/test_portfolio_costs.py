@@ -37,3 +37,13 @@ def test_costs_are_sums_in_the_order_of_the_cells(spark):
     ranked = lambda rows, k: sorted((r.problem_id, r["rank"], r.mask, r.cost) for r in portfolio.top_masks(rows, k).collect())
     for k in (1, 3, 40):
         assert ranked(portfolio.scored_masks(*tables, best=k), k) == ranked(scored, k)
+
+
+def test_a_selection_checks_its_problems_once(spark, out_dir, monkeypatch):
+    spark.createDataFrame([(1, 0, 0.5), (2, 1, 0.5)], ASSETS).write.parquet(f"{out_dir}/portfolio_assets.parquet")
+    spark.createDataFrame([(1, 0, 0, 0.1)], CELLS).write.parquet(f"{out_dir}/asset_covariance.parquet")
+    checks, check = [], portfolio.problem_status
+    monkeypatch.setattr(portfolio, "problem_status", lambda *tables: checks.append(1) or check(*tables))
+    assert [(r.problem_id, r.bits) for r in portfolio.portfolio_selection(spark, out_dir, out_dir).collect()] == [(1, "1")]
+    assert [r.problem_id for r in spark.read.parquet(f"{out_dir}/portfolio_quarantine").collect()] == [2]
+    assert len(checks) == 1
